@@ -104,7 +104,7 @@ linked AS (
 ),
 flagged AS (
   SELECT user_id, movie_id, duration_watched, timestamp, prev_timestamp, end_time_seconds, prev_end_time,
-         (start_s - prev_end_time) / 60.0 AS diff_minutes,
+         CAST((start_s - prev_end_time) / 60.0 AS DOUBLE) AS diff_minutes,
          coalesce((start_s - prev_end_time) / 60.0 > 0 AND (start_s - prev_end_time) / 60.0 < 20, false)
            AS is_binge,
          prev_movie, prev_duration

@@ -171,7 +171,7 @@ ERROR_RATE_SQL = (
     + LOG_HEALTH_CTE
     + """
 SELECT valid_lines, errors_503,
-       CASE WHEN valid_lines > 0 THEN ((20000 * errors_503 + valid_lines) // (2 * valid_lines)) / 100.0 END
+       CASE WHEN valid_lines > 0 THEN CAST(((20000 * errors_503 + valid_lines) // (2 * valid_lines)) / 100.0 AS DOUBLE) END
          AS pct_503
 FROM health"""
 )
@@ -181,7 +181,7 @@ LOG_HEALTH_SQL = (
     + LOG_HEALTH_CTE
     + """
 SELECT total_lines, valid_lines, total_lines - valid_lines AS discarded_lines, errors_503,
-       CASE WHEN valid_lines > 0 THEN ((20000 * errors_503 + valid_lines) // (2 * valid_lines)) / 100.0 END
+       CASE WHEN valid_lines > 0 THEN CAST(((20000 * errors_503 + valid_lines) // (2 * valid_lines)) / 100.0 AS DOUBLE) END
          AS pct_503
 FROM health"""
 )

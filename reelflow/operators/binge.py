@@ -19,9 +19,10 @@ from reelflow.functions.timeparse import epoch_seconds
 from reelflow.operators.sequence import (
     HOT_USER_PLAYS,
     SLICE,
-    running_count,
+    UserSequence,
     previous_values,
-    with_user_slices,
+    running_count,
+    user_sequence,
 )
 
 MIN_GAP = 0
@@ -54,14 +55,13 @@ def with_end_time(plays: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def with_prev_start(plays: DataFrame, hot_user_plays: int = HOT_USER_PLAYS) -> DataFrame:
     """Adds ``prev_timestamp``, the start text of the user's previous play."""
-    sliced = with_user_slices(plays, hot_user_plays)
-    return previous_values(sliced, {"prev_timestamp": "timestamp"}).drop(SLICE)
+    return previous_values(user_sequence(plays, hot_user_plays), {"prev_timestamp": "timestamp"}).drop(SLICE)
 
 
 def with_prev_end(timed: DataFrame, hot_user_plays: int = HOT_USER_PLAYS) -> DataFrame:
     """Adds ``prev_end_time``, the end of the play just before in the user's order."""
-    sliced = with_user_slices(timed, hot_user_plays)
-    return previous_values(sliced, {"prev_end_time": "end_time_seconds"}).drop(SLICE)
+    seq = user_sequence(timed, hot_user_plays)
+    return previous_values(seq, {"prev_end_time": "end_time_seconds"}).drop(SLICE)
 
 
 def gap_minutes(start: Column, prev_end: Column) -> Column:
@@ -80,9 +80,9 @@ def binge_flag(gap: Column, min_gap: float = MIN_GAP, max_gap: float = MAX_GAP)
     return F.coalesce((gap > F.lit(min_gap)) & (gap < F.lit(max_gap)), F.lit(False))
 
 
-def _flagged_sliced(
+def _flagged_sequence(
     plays: DataFrame, min_gap: float, max_gap: float, tz: str, hot_user_plays: int
-) -> DataFrame:
+) -> UserSequence:
     start = epoch_seconds(F.col("timestamp"), tz)
     timed = plays.select(
         "user_id",
@@ -91,9 +91,9 @@ def _flagged_sliced(
         "timestamp",
         start.alias("_start"),
     ).withColumn("end_time_seconds", _end_time(F.col("_start"), F.col("duration_watched")))
-    sliced = with_user_slices(timed, hot_user_plays)
+    seq = user_sequence(timed, hot_user_plays)
     linked = previous_values(
-        sliced,
+        seq,
         {
             "prev_timestamp": "timestamp",
             "prev_end_time": "end_time_seconds",
@@ -102,7 +102,7 @@ def _flagged_sliced(
         },
     )
     gap = gap_minutes(F.col("_start"), F.col("prev_end_time"))
-    return linked.select(
+    flagged = linked.select(
         "user_id",
         "movie_id",
         "duration_watched",
@@ -116,6 +116,7 @@ def _flagged_sliced(
         "_prev_movie",
         "_prev_duration",
     )
+    return seq.with_rows(flagged)
 
 
 def flag_binges(
@@ -127,7 +128,7 @@ def flag_binges(
 ) -> DataFrame:
     """Every play with ``prev_timestamp``, ``end_time_seconds``, ``prev_end_time``,
     ``diff_minutes`` and ``is_binge``; repeats kept."""
-    return _flagged_sliced(plays, min_gap, max_gap, tz, hot_user_plays).select(*FLAGGED_COLUMNS)
+    return _flagged_sequence(plays, min_gap, max_gap, tz, hot_user_plays).rows.select(*FLAGGED_COLUMNS)
 
 
 def user_timeline(flagged: DataFrame, user_ids: Iterable[int] = (KIOSK_USER,)) -> DataFrame:
@@ -194,7 +195,7 @@ def binge_sessions(
     of such plays up to it.  The first play of a run has the smallest timestamp
     text of the run, because the order starts with that text.
     """
-    flagged = _flagged_sliced(plays, min_gap, max_gap, tz, hot_user_plays)
+    flagged = _flagged_sequence(plays, min_gap, max_gap, tz, hot_user_plays)
     runs = running_count(
         flagged, ~F.col("is_binge"), "_run", tie_break=("prev_timestamp", "_prev_movie", "_prev_duration")
     )

@@ -28,7 +28,7 @@ def is_valid_line(line: Column, prefixes: Sequence[str] = VALID_PREFIXES) -> Col
     test = F.lit(False)
     for prefix in prefixes:
         test = test | line.startswith(prefix)
-    return test
+    return F.coalesce(test, F.lit(False))
 
 
 def _is_error_hit(line: Column, needle: str) -> Column:

@@ -5,20 +5,21 @@ order (timestamp text, then title, then duration).  A plain window partitioned b
 user sends all plays of a user to one task; a shared kiosk account with a large
 share of all lines would make that task the whole job.
 
-So users with more than ``hot_user_plays`` plays are split into slices by a prefix
-of the timestamp text (to the minute).  A prefix of a string never sorts after the
-prefix of a larger string, so slices follow the user's order, and the window runs
-per (user, slice).  Each slice's last row is then handed to the first row of the
-next slice through a small table with one row per slice of a hot user.  Other users
-form a single slice and never touch that table.
-
-The set of hot users has at most ``plays / hot_user_plays`` rows, which bounds the
-broadcast of it.
+So users with more than ``hot_user_plays`` plays are found first, with one
+aggregate whose result has at most ``plays / hot_user_plays`` rows (the way
+``pivot`` finds its values before planning).  Without such users the order is a
+plain window per user.  Otherwise every user is given a slice key: a prefix of the
+timestamp text (to the minute) for hot users, the empty text for the others.  A
+prefix of a string never sorts after the prefix of a larger string, so slices
+follow the user's order; the window runs per (user, slice), and each slice's last
+row is handed to the first row of the next slice through a small table with one
+row per slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,53 +37,90 @@ PLAY_SEQUENCE = ("timestamp", "movie_id", "duration_watched")
 SLICE = "_slice"
 
 
-def _order() -> list[Column]:
-    return [F.col(c) for c in PLAY_SEQUENCE]
+@dataclass(frozen=True)
+class UserSequence:
+    """Rows with a ``_slice`` column, and whether any user is split in slices."""
 
+    rows: DataFrame
+    sliced: bool
 
-def slice_window(tie_break: Sequence[str] = ()) -> Window:
-    """Window over one (user, slice), in play order, then by ``tie_break`` columns."""
-    return Window.partitionBy("user_id", SLICE).orderBy(*_order(), *[F.col(c) for c in tie_break])
+    def with_rows(self, rows: DataFrame) -> "UserSequence":
+        return UserSequence(rows, self.sliced)
 
 
-def with_user_slices(plays: DataFrame, hot_user_plays: int = HOT_USER_PLAYS) -> DataFrame:
-    """Adds ``_slice``: a timestamp prefix for hot users, the empty text otherwise."""
-    hot = (
-        plays.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_plays"))
-        .where(F.col("_plays") > hot_user_plays)
-        .select("user_id", F.lit(True).alias("_hot"))
-    )
-    flagged = plays.join(F.broadcast(hot), "user_id", "left")
+def _order(tie_break: Sequence[str] = ()) -> list[Column]:
+    return [F.col(c) for c in (*PLAY_SEQUENCE, *tie_break)]
+
+
+def _window(seq: UserSequence, tie_break: Sequence[str] = ()) -> Window:
+    keys = ["user_id", SLICE] if seq.sliced else ["user_id"]
+    return Window.partitionBy(*keys).orderBy(*_order(tie_break))
+
+
+def find_hot_users(plays: DataFrame, hot_user_plays: int = HOT_USER_PLAYS) -> list[int]:
+    """Ids of users with more than ``hot_user_plays`` plays.
+
+    Runs one aggregate (combined per task before the shuffle); the result has at
+    most ``plays / hot_user_plays`` ids.
+    """
+    counts = plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("_plays"))
+    return [r.user_id for r in counts.where(F.col("_plays") > hot_user_plays).select("user_id").collect()]
+
+
+def user_sequence(plays: DataFrame, hot_user_plays: int = HOT_USER_PLAYS) -> UserSequence:
+    """Prepare ``plays`` for per-user ordering, slicing the users that are hot."""
+    hot = find_hot_users(plays, hot_user_plays)
+    if not hot:
+        return UserSequence(plays.withColumn(SLICE, F.lit("")), sliced=False)
+    hot_ids = plays.sparkSession.createDataFrame([(u,) for u in hot], "user_id bigint")
+    flagged = plays.join(F.broadcast(hot_ids.withColumn("_hot", F.lit(True))), "user_id", "left")
     slice_key = F.when(F.col("_hot"), F.substring(F.col("timestamp"), 1, SLICE_PREFIX)).otherwise(F.lit(""))
-    return flagged.select(*plays.columns, slice_key.alias(SLICE))
+    return UserSequence(flagged.select(*plays.columns, slice_key.alias(SLICE)), sliced=True)
 
 
-def previous_values(sliced: DataFrame, carry: Mapping[str, str]) -> DataFrame:
+def _slice_boundaries(staged: DataFrame, value: Column, combine) -> DataFrame:
+    """Per (user, slice) the value carried in from earlier slices, where there is one.
+
+    ``staged`` is a window output with ``_slice_tail``; ``value`` is taken from each
+    slice's last row and ``combine`` turns it into the carried value over the user's
+    slices in order.  The table has one row per slice: one per ordinary user and one
+    per slice of a hot user.
+    """
+    tails = staged.where(F.col("_slice_tail")).select("user_id", SLICE, value.alias("_tail"))
+    over_slices = Window.partitionBy("user_id").orderBy(SLICE)
+    carried = combine(F.col("_tail"), over_slices)
+    return tails.select("user_id", SLICE, carried.alias("_before")).where(F.col("_before").isNotNull())
+
+
+def _previous(tail: Column, over: Window) -> Column:
+    return F.lag(tail).over(over)
+
+
+def _sum_of_earlier(tail: Column, over: Window) -> Column:
+    return F.sum(tail).over(over.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def previous_values(seq: UserSequence, carry: Mapping[str, str]) -> DataFrame:
     """Adds, for each ``new name -> source column`` of ``carry``, the source value of
-    the play just before in the user's order (null for the user's first play)."""
+    the play just before in the user's order (null for the user's first play).
+    The result keeps ``_slice``."""
     names = list(carry)
     sources = [carry[n] for n in names]
-    w = slice_window()
-    staged = sliced.select(
+    w = _window(seq)
+    lags = [F.lag(src).over(w).alias(name) for name, src in zip(names, sources)]
+    if not seq.sliced:
+        return seq.rows.select("*", *lags)
+    staged = seq.rows.select(
         "*",
-        *[F.lag(src).over(w).alias(name) for name, src in zip(names, sources)],
+        *lags,
         (F.row_number().over(w) == 1).alias("_slice_head"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_slice_tail"),
     )
     tail_values = F.struct(*[F.col(src).alias(f"_v{i}") for i, src in enumerate(sources)])
-    tails = (
-        sliced.where(F.col(SLICE) != "")
-        .groupBy("user_id", SLICE)
-        .agg(F.max_by(tail_values, F.struct(*_order())).alias("_tail"))
-    )
-    before = tails.select(
-        "user_id",
-        SLICE,
-        F.lag("_tail").over(Window.partitionBy("user_id").orderBy(SLICE)).alias("_before"),
-    ).where(F.col("_before").isNotNull())
+    before = _slice_boundaries(staged, tail_values, _previous)
     joined = staged.join(before, ["user_id", SLICE], "left")
     return joined.select(
-        *sliced.columns,
+        *seq.rows.columns,
         *[
             F.when(F.col("_slice_head"), F.col("_before").getField(f"_v{i}")).otherwise(F.col(name)).alias(name)
             for i, name in enumerate(names)
@@ -90,7 +128,7 @@ def previous_values(sliced: DataFrame, carry: Mapping[str, str]) -> DataFrame:
     )
 
 
-def running_count(sliced: DataFrame, mark: Column, name: str, tie_break: Sequence[str] = ()) -> DataFrame:
+def running_count(seq: UserSequence, mark: Column, name: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """Adds ``name``: how many plays at or before each play, in the user's order,
     have ``mark`` true.  Slices after the first add the totals of earlier slices.
 
@@ -99,12 +137,13 @@ def running_count(sliced: DataFrame, mark: Column, name: str, tie_break: Sequenc
     plays the one that followed a different play comes first, as it did there.
     """
     hits = F.when(mark, F.lit(1)).otherwise(F.lit(0))
-    upto_here = slice_window(tie_break).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = sliced.select("*", F.sum(hits).over(upto_here).alias("_local"))
-    totals = sliced.where(F.col(SLICE) != "").groupBy("user_id", SLICE).agg(F.sum(hits).alias("_total"))
-    earlier = Window.partitionBy("user_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select("user_id", SLICE, F.sum("_total").over(earlier).alias("_before")).where(
-        F.col("_before").isNotNull()
-    )
+    w = _window(seq, tie_break)
+    local = F.sum(hits).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if not seq.sliced:
+        return seq.rows.select("*", local.alias(name))
+    staged = seq.rows.select("*", local.alias("_local"), F.lead(F.lit(1)).over(w).isNull().alias("_slice_tail"))
+    before = _slice_boundaries(staged, F.col("_local"), _sum_of_earlier)
     joined = staged.join(before, ["user_id", SLICE], "left")
-    return joined.select(*sliced.columns, (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))).alias(name))
+    return joined.select(
+        *seq.rows.columns, (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))).alias(name)
+    )

@@ -52,4 +52,4 @@ def play_fields(line: Column) -> Column:
 
     Null when the line has no space.
     """
-    return F.split(F.regexp_replace(message_of(line), r"\|+\z", ""), PIPE)
+    return F.split(F.rtrim(message_of(line), F.lit("|")), PIPE)

@@ -28,6 +28,13 @@ def fill_genres(catalog: DataFrame, value: str = GENRE_PLACEHOLDER) -> DataFrame
     return catalog.withColumn("genres", F.coalesce(F.col("genres"), F.lit(value)))
 
 
+def unreadable_prices(catalog: DataFrame, column: str = "subscription_price") -> DataFrame:
+    """Rows whose price text is present but does not read as a number, for fixing
+    at the source: ``id, title`` and the price text as written."""
+    text = F.col(column)
+    return catalog.where(text.isNotNull() & price_number(text).isNull()).select("id", "title", column)
+
+
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column_name, null_count`` for each column, from a single aggregate."""
     names = list(columns or df.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.text import play_fields, strict_long
 from reelflow.functions.timeparse import exact_day
 
+INFO_PREFIX = "[INFO]"
 PLAY_MARK = "Play:Movie_"
 PLAY_FIELD_COUNT = 4
 PLAY_ORDER = ("user_id", "timestamp", "movie_id", "duration_watched")
@@ -60,6 +61,21 @@ def parse_plays(info: DataFrame) -> DataFrame:
     )
 
 
+def with_play_flag(lines: DataFrame, name: str = "is_play") -> DataFrame:
+    """Adds ``name``: true for lines that parse into a play, every column kept."""
+    staged = lines.select("*", play_fields(F.col("value")).alias("_fields"))
+    fields = F.col("_fields")
+    flag = (
+        F.col("value").startswith(INFO_PREFIX)
+        & (F.size(fields) == PLAY_FIELD_COUNT)
+        & F.get(fields, 2).startswith(PLAY_MARK)
+        & strict_long(F.replace(F.get(fields, 1), F.lit("User:"), F.lit(""))).isNotNull()
+        & strict_long(F.replace(F.get(fields, 2), F.lit(PLAY_MARK), F.lit(""))).isNotNull()
+        & strict_long(F.replace(F.get(fields, 3), F.lit("Dur:"), F.lit(""))).isNotNull()
+    )
+    return staged.select(*lines.columns, F.coalesce(flag, F.lit(False)).alias(name))
+
+
 def play_title_or_null(info: DataFrame) -> DataFrame:
     """One row per INFO line: its play's ``movie_id``, or null when it is not a play."""
     return _play_candidates(info).select(F.when(_parsed(), F.col("movie_id")).alias("movie_id"))

@@ -54,6 +54,11 @@ def duplicate_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_catalog_ids(clean_price(spark, data_dir))
 
 
+def unreadable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows whose price text is present but unreadable."""
+    return ops.unreadable_prices(raw_catalog(spark, data_dir))
+
+
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalog: numeric prices, genres filled, exact duplicates removed."""
     return ops.clean_catalog(raw_catalog(spark, data_dir))
@@ -202,3 +207,13 @@ SELECT (SELECT count(*) FROM clean_price) AS total_rows,
     + PRICE_DECIMAL_EXPR
     + """) AS DECIMAL(22,2)) FROM catalog) AS total_decimal"""
 )
+
+UNREADABLE_PRICES_SQL = (
+    "WITH "
+    + CATALOG_CTE
+    + """
+SELECT id, title, subscription_price FROM catalog
+WHERE subscription_price IS NOT NULL AND ("""
+    + PRICE_DOUBLE_EXPR
+    + """) IS NULL"""
+)

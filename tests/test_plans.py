@@ -26,7 +26,7 @@ def test_info_filter_reaches_the_scan(spark, data_dir):
 
 def test_the_play_split_is_computed_once_per_line(spark, data_dir):
     plan = load_plays(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("split(regexp_replace") == 1
+    assert plan.count("split(") == 1
 
 
 @pytest.mark.parametrize(

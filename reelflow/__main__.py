@@ -2,7 +2,8 @@
 
 Examples::
 
-    spark-submit -m reelflow log_health --log hdfs:///logs/server --output hdfs:///out/error_counts
+    spark-submit --py-files reelflow.zip reelflow/__main__.py log_health \
+        --log hdfs:///logs/server --output hdfs:///out/error_counts
     python -m reelflow catalog_quality --catalog /data/catalog.csv
     python -m reelflow genre_ranking --log /data/log.txt --catalog /data/catalog.csv
     python -m reelflow binge_report --log /data/log.txt --user 2900000001
@@ -19,6 +20,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelflow.config import RECOMMENDED_CONF
 from reelflow.plans import jobs
 from reelflow.plans.warehouse import export_warehouse, merge_backfill
 from reelflow.operators.logs import info_lines
@@ -95,7 +97,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     if args.job == "binge_report" and not args.user:
         args.user = [jobs.binge_ops.KIOSK_USER]
-    spark = SparkSession.builder.appName(f"reelflow-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"reelflow-{args.job}")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     run(args, spark)
     return 0
 

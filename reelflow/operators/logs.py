@@ -31,7 +31,7 @@ def is_valid_line(line: Column, prefixes: Sequence[str] = VALID_PREFIXES) -> Col
     return F.coalesce(test, F.lit(False))
 
 
-def _is_error_hit(line: Column, needle: str) -> Column:
+def is_error_hit(line: Column, needle: str) -> Column:
     """True for an error line whose message contains ``needle``."""
     return (level_of(line) == F.lit(ERROR_LEVEL)) & F.coalesce(message_of(line).contains(needle), F.lit(False))
 
@@ -115,7 +115,7 @@ def log_health_summary(
     counted = lines.agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(valid).alias("valid_lines"),
-        F.count_if(valid & _is_error_hit(value, needle)).alias("errors_503"),
+        F.count_if(valid & is_error_hit(value, needle)).alias("errors_503"),
     )
     return counted.select(
         "total_lines",

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow import schemas
 from reelflow.functions.text import PIPE
 from reelflow.functions.timeparse import leading_year
 
@@ -131,15 +130,6 @@ def country_year_watch_time(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def country_year_watch_time_of_rows(rows: DataFrame) -> DataFrame:
-    """The same summary over rows that already carry ``year`` and ``country``."""
-    return rows.groupBy("year", "country").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.sum("duration_watched").alias("total_minutes"),
-        F.countDistinct("user_id").alias("viewers"),
-    )
-
-
 def stage_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows at each stage of the genre ranking: ``stage, row_count``.
 
@@ -166,5 +156,3 @@ def stage_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     return counted.unpivot([], ["info_lines", "plays", "catalog", "joined"], "stage", "row_count")
 
-
-WAREHOUSE_COLUMNS = schemas.WAREHOUSE.fieldNames()

@@ -82,7 +82,7 @@ def start_log_health(
     """Keep the log-health summary row of all lines seen so far in ``table``."""
     value = F.col("value")
     valid = log_ops.is_valid_line(value)
-    hit = valid & log_ops._is_error_hit(value, needle)
+    hit = valid & log_ops.is_error_hit(value, needle)
     totals = lines.agg(
         F.count(F.lit(1)).alias("_lines"), F.count_if(valid).alias("_valid"), F.count_if(hit).alias("_hits")
     )

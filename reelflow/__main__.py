@@ -55,7 +55,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         _show("filled catalog", result.filled, args.rows)
     elif args.job == "genre_ranking":
         _need(args, "log", "catalog")
-        result = jobs.run_genre_ranking(read_log_lines(spark, args.log), read_catalog_file(spark, args.catalog))
+        result = jobs.run_genre_ranking(
+            read_log_lines(spark, args.log), read_catalog_file(spark, args.catalog), reuse=True
+        )
         _show("stage row counts", result.stages, 4)
         _show("top genres by minutes watched", result.ranking, args.rows)
     elif args.job == "binge_report":

@@ -76,9 +76,13 @@ def with_play_flag(lines: DataFrame, name: str = "is_play") -> DataFrame:
     return staged.select(*lines.columns, F.coalesce(flag, F.lit(False)).alias(name))
 
 
-def play_title_or_null(info: DataFrame) -> DataFrame:
-    """One row per INFO line: its play's ``movie_id``, or null when it is not a play."""
-    return _play_candidates(info).select(F.when(_parsed(), F.col("movie_id")).alias("movie_id"))
+def play_title_or_null(info: DataFrame, with_minutes: bool = False) -> DataFrame:
+    """One row per INFO line: its play's ``movie_id``, or null when it is not a
+    play; with ``with_minutes`` also the play's ``duration_watched``."""
+    columns = [F.when(_parsed(), F.col("movie_id")).alias("movie_id")]
+    if with_minutes:
+        columns.append(F.when(_parsed(), F.col("duration_watched")).alias("duration_watched"))
+    return _play_candidates(info).select(*columns)
 
 
 def rejected_play_lines(info: DataFrame) -> DataFrame:

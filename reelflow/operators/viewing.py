@@ -71,15 +71,18 @@ def _per_title(frame: DataFrame, **aggregates: Column) -> DataFrame:
     return frame.groupBy("movie_id").agg(*[c.alias(n) for n, c in aggregates.items()])
 
 
-def genre_minutes(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``genres, total_minutes`` as :func:`genre_watch_time` of the exploded join.
-
-    Plays are summed per title first; each title's sum then counts once per matching
-    catalog row and genre piece, which equals summing the exploded join row by row.
-    """
-    titles = _per_title(plays, _minutes=F.sum("duration_watched"))
+def genre_minutes_of_titles(titles: DataFrame, catalog: DataFrame, minutes: str = "_minutes") -> DataFrame:
+    """``genres, total_minutes`` from per-title minute sums (``movie_id`` and
+    ``minutes``): each title's sum counts once per matching catalog row and genre
+    piece, which equals summing the exploded join play by play."""
     joined = titles.join(_catalog_genres(catalog), F.col("movie_id") == F.col("id"), "inner")
-    return joined.groupBy("genres").agg(F.sum("_minutes").alias("total_minutes"))
+    return joined.groupBy("genres").agg(F.sum(minutes).alias("total_minutes"))
+
+
+def genre_minutes(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``genres, total_minutes`` as :func:`genre_watch_time` of the exploded join,
+    with plays summed per title before the join."""
+    return genre_minutes_of_titles(_per_title(plays, _minutes=F.sum("duration_watched")), catalog)
 
 
 def genre_plays_and_minutes(plays: DataFrame, catalog: DataFrame, prefix: str) -> DataFrame:
@@ -130,22 +133,21 @@ def country_year_watch_time(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def stage_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rows at each stage of the genre ranking: ``stage, row_count``.
-
-    ``info_lines``, ``plays``, ``catalog`` and ``joined`` (plays times matching
-    catalog rows), from one pass over the log: INFO lines are counted per parsed
-    title (null for lines that are not plays), catalog rows per id, and the two
-    small tables are matched with a full outer join.
-    """
-    from reelflow.operators.logs import info_lines
+def title_tallies(info: DataFrame) -> DataFrame:
+    """Per parsed title (null for INFO lines that are not plays): ``_lines`` and the
+    plays' ``_minutes``.  One small table from which both the genre ranking and the
+    stage counts follow."""
     from reelflow.operators.plays import play_title_or_null
 
-    per_title = (
-        play_title_or_null(info_lines(lines)).groupBy("movie_id").agg(F.count(F.lit(1)).alias("_lines"))
+    return play_title_or_null(info, with_minutes=True).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("duration_watched").alias("_minutes")
     )
+
+
+def stage_counts_of_titles(tallies: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``stage, row_count`` from :func:`title_tallies` and the catalog records."""
     per_id = catalog.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
-    matched = per_title.join(per_id, F.col("movie_id") == F.col("id"), "full_outer")
+    matched = tallies.join(per_id, F.col("movie_id") == F.col("id"), "full_outer")
     counted = matched.agg(
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("info_lines"),
         F.coalesce(F.sum(F.when(F.col("movie_id").isNotNull(), F.col("_lines"))), F.lit(0))
@@ -156,3 +158,15 @@ def stage_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     return counted.unpivot([], ["info_lines", "plays", "catalog", "joined"], "stage", "row_count")
 
+
+def stage_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows at each stage of the genre ranking: ``stage, row_count``.
+
+    ``info_lines``, ``plays``, ``catalog`` and ``joined`` (plays times matching
+    catalog rows), from one pass over the log: INFO lines are counted per parsed
+    title (null for lines that are not plays), catalog rows per id, and the two
+    small tables are matched with a full outer join.
+    """
+    from reelflow.operators.logs import info_lines
+
+    return stage_counts_of_titles(title_tallies(info_lines(lines)), catalog)

@@ -114,12 +114,20 @@ class GenreRanking:
     stages: DataFrame
 
 
-def run_genre_ranking(lines: DataFrame, catalog: DataFrame, k: int = 10) -> GenreRanking:
-    """Run the genre-ranking job: the top ``k`` genres and the stage row counts."""
-    plays = play_ops.parse_plays(log_ops.info_lines(lines))
+def run_genre_ranking(lines: DataFrame, catalog: DataFrame, k: int = 10, reuse: bool = False) -> GenreRanking:
+    """Run the genre-ranking job: the top ``k`` genres and the stage row counts.
+
+    Both come from one table of per-title line counts and minutes; with ``reuse``
+    it is checkpointed to the shared folder, so the log is read once for both.
+    """
+    tallies = viewing_ops.title_tallies(log_ops.info_lines(lines))
+    if reuse:
+        ensure_checkpoint_dir(lines.sparkSession)
+        tallies = tallies.checkpoint(eager=True)
+    titles = tallies.where(F.col("movie_id").isNotNull())
     return GenreRanking(
-        ranking=viewing_ops.top_genres(viewing_ops.genre_minutes(plays, catalog), k),
-        stages=viewing_ops.stage_counts(lines, catalog),
+        ranking=viewing_ops.top_genres(viewing_ops.genre_minutes_of_titles(titles, catalog), k),
+        stages=viewing_ops.stage_counts_of_titles(tallies, catalog),
     )
 
 

@@ -21,11 +21,16 @@ PLAY_ORDER = ("user_id", "timestamp", "movie_id", "duration_watched")
 
 
 def _play_candidates(lines: DataFrame) -> DataFrame:
-    """Lines with their fields, field count and the three numbers, each parsed once."""
+    """Lines with their field count, play mark, timestamp and the three numbers.
+
+    The split happens once per line, and the results come out of a one-row
+    generator: filters written on them later cannot be pushed below it, so they
+    never copy the parse into the scan.
+    """
     fields = F.col("_fields")
     staged = lines.select("value", play_fields(F.col("value")).alias("_fields"))
-    return staged.select(
-        "value",
+    parsed = F.struct(
+        F.col("value"),
         F.size(fields).alias("_n"),
         F.coalesce(F.get(fields, 2).startswith(PLAY_MARK), F.lit(False)).alias("_is_play"),
         F.get(fields, 0).alias("timestamp"),
@@ -33,6 +38,7 @@ def _play_candidates(lines: DataFrame) -> DataFrame:
         strict_long(F.replace(F.get(fields, 2), F.lit(PLAY_MARK), F.lit(""))).alias("movie_id"),
         strict_long(F.replace(F.get(fields, 3), F.lit("Dur:"), F.lit(""))).alias("duration_watched"),
     )
+    return staged.select(F.inline(F.array(parsed)))
 
 
 def _parsed():
@@ -51,14 +57,7 @@ def parse_plays(info: DataFrame) -> DataFrame:
 
     One row per qualifying line; repeated lines give repeated rows.
     """
-    play = F.struct("user_id", "movie_id", "duration_watched", "timestamp")
-    # A zero-or-one-row generator: the parse above is evaluated once per line and
-    # cannot be copied into a pushed-down filter.
-    return (
-        _play_candidates(info)
-        .select(F.explode(F.when(_parsed(), F.array(play))).alias("p"))
-        .select("p.*")
-    )
+    return _play_candidates(info).where(_parsed()).select("user_id", "movie_id", "duration_watched", "timestamp")
 
 
 def with_play_flag(lines: DataFrame, name: str = "is_play") -> DataFrame:

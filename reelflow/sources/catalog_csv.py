@@ -24,11 +24,11 @@ _FIELDS = "_fields"
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Non-header, non-empty lines with their split fields, computed once per line."""
+    """Non-header, non-empty lines with their split fields, computed once per line
+    and emitted by a one-row generator, so later filters cannot copy the split."""
     value = F.col("value")
-    return lines.where((value != F.lit(HEADER)) & (value != F.lit(""))).select(
-        "value", csv_fields(value).alias(_FIELDS)
-    )
+    record = F.struct(value, csv_fields(value).alias(_FIELDS))
+    return lines.where((value != F.lit(HEADER)) & (value != F.lit(""))).select(F.inline(F.array(record)))
 
 
 def _well_formed(fields: Column) -> Column:
@@ -49,12 +49,7 @@ def read_catalog_csv(lines: DataFrame) -> DataFrame:
         F.get(fields, 0).try_cast("bigint").alias("id"),
         *[F.get(fields, i).alias(name) for i, name in enumerate(schemas.CATALOG_COLUMNS) if i > 0],
     )
-    # A zero-or-one-row generator keeps the split from being copied into a filter.
-    return (
-        _records(lines)
-        .select(F.explode(F.when(_well_formed(fields), F.array(record))).alias("r"))
-        .select("r.*")
-    )
+    return _records(lines).where(_well_formed(fields)).select(record.alias("r")).select("r.*")
 
 
 def malformed_catalog_lines(lines: DataFrame) -> DataFrame:

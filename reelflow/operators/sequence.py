@@ -13,7 +13,7 @@ timestamp text (to the minute) for hot users, the empty text for the others.  A
 prefix of a string never sorts after the prefix of a larger string, so slices
 follow the user's order; the window runs per (user, slice), and each slice's last
 row is handed to the first row of the next slice through a small table with one
-row per slice.
+row per slice of a hot user.
 """
 
 from __future__ import annotations
@@ -83,10 +83,12 @@ def _slice_boundaries(staged: DataFrame, value: Column, combine) -> DataFrame:
 
     ``staged`` is a window output with ``_slice_tail``; ``value`` is taken from each
     slice's last row and ``combine`` turns it into the carried value over the user's
-    slices in order.  The table has one row per slice: one per ordinary user and one
-    per slice of a hot user.
+    slices in order.  Only hot users have more than one slice, so only their rows
+    are kept: the test on the slice key is pushed below the window, and this branch
+    sorts the hot users' plays alone.  The table has one row per slice of a hot user.
     """
-    tails = staged.where(F.col("_slice_tail")).select("user_id", SLICE, value.alias("_tail"))
+    hot_tail = (F.col(SLICE) != F.lit("")) & F.col("_slice_tail")
+    tails = staged.where(hot_tail).select("user_id", SLICE, value.alias("_tail"))
     over_slices = Window.partitionBy("user_id").orderBy(SLICE)
     carried = combine(F.col("_tail"), over_slices)
     return tails.select("user_id", SLICE, carried.alias("_before")).where(F.col("_before").isNotNull())

@@ -165,3 +165,16 @@ def test_sliced_plan_is_used_for_hot_users(spark):
     assert find_hot_users(df, 10_000) == []
     plan = binge.flag_binges(df, hot_user_plays=50)._jdf.queryExecution().executedPlan().toString()
     assert "_slice" in plan
+
+
+def test_gap_quantiles_ranks_on_the_tables(spark, data_root):
+    from reelflow.plans import binge as reports
+
+    folder = f"{data_root}/sf0.01"
+    gaps = sorted(r.diff_minutes for r in reports.flag_binges(spark, folder).collect() if r.diff_minutes is not None)
+    n = len(gaps)
+    row = reports.gap_quantiles(spark, folder).first()
+    for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+        ranks = [i + 1 for i, g in enumerate(gaps) if g == value]
+        assert ranks, value
+        assert min(abs(r - q * n) for r in ranks) <= 0.01 * n

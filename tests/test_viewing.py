@@ -123,3 +123,17 @@ def test_approx_viewers_within_five_percent(spark):
     assert set(got) == set(exact)
     for genre, n in exact.items():
         assert abs(got[genre] - n) <= 0.05 * n
+
+
+def test_approx_viewers_on_the_tables(spark, data_root):
+    from reelflow.plans import viewing as reports
+
+    folder = f"{data_root}/sf0.01"
+    exact = {
+        r.genres: r.n
+        for r in reports.explode_genres(spark, folder).groupBy("genres").agg(F.countDistinct("user_id").alias("n")).collect()
+    }
+    got = {r.genres: r.viewers for r in reports.approx_viewers_by_genre(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for genre, n in exact.items():
+        assert abs(got[genre] - n) <= 0.05 * n, genre

@@ -207,6 +207,15 @@ def binge_sessions(
     return sessions.where(F.col("plays") >= 2).select("user_id", "session_start", "plays", "total_minutes")
 
 
+def title_binge_share(flagged: DataFrame) -> DataFrame:
+    """Per title: ``plays``, ``binge_plays`` and ``binge_share`` (their ratio), to see
+    which titles keep viewers watching one after another."""
+    counts = flagged.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_if(F.col("is_binge")).alias("binge_plays")
+    )
+    return counts.withColumn("binge_share", F.col("binge_plays") / F.col("plays"))
+
+
 def binge_plays(flagged: DataFrame) -> DataFrame:
     """The flagged plays that are binges, as plays."""
     return flagged.where(F.col("is_binge")).select("user_id", "movie_id", "duration_watched", "timestamp")

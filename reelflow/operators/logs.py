@@ -20,6 +20,7 @@ INFO_PREFIX = "[INFO]"
 ERROR_LEVEL = "ERROR"
 DEFAULT_NEEDLE = "503"
 CODE_LABEL = "Code:"
+PATH_LABEL = "Path:"
 UNKNOWN_CODE = "UNKNOWN"
 
 
@@ -79,6 +80,13 @@ def error_code_counts(coded: DataFrame) -> DataFrame:
     return coded.groupBy("code").agg(F.count(F.lit(1)).alias("error_count"))
 
 
+def error_path_counts(coded: DataFrame, label: str = PATH_LABEL, default: str = UNKNOWN_CODE) -> DataFrame:
+    """``error_count`` per (path, code): path is read from the first ``|`` field
+    starting with ``label`` like the code is, so failing endpoints stand out."""
+    path = first_labelled_field(F.col("message"), label, default)
+    return coded.groupBy(path.alias("path"), "code").agg(F.count(F.lit(1)).alias("error_count"))
+
+
 def daily_error_code_counts(coded: DataFrame) -> DataFrame:
     """``error_count`` per (day, code); day is read from the message's first field."""
     day = exact_day(F.substring_index(F.col("message"), "|", 1))

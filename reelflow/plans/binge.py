@@ -72,6 +72,11 @@ def gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.gap_quantiles(flag_binges(spark, data_dir))
 
 
+def title_binge_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: plays, binge plays and their share."""
+    return ops.title_binge_share(flag_binges(spark, data_dir))
+
+
 def binge_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binge plays and their minutes per genre piece of the raw catalog."""
     return viewing_ops.genre_plays_and_minutes(
@@ -205,3 +210,12 @@ FROM (SELECT f.duration_watched, unnest(string_split(c.genres, '|')) AS genres
       WHERE f.is_binge AND c.genres IS NOT NULL)
 GROUP BY genres"""
 )
+
+TITLE_BINGE_SHARE_SQL = (
+    "WITH "
+    + FLAGGED_CTE
+    + """
+SELECT movie_id, count(*) AS plays, count(*) FILTER (WHERE is_binge) AS binge_plays,
+       CAST(count(*) FILTER (WHERE is_binge) AS DOUBLE) / count(*) AS binge_share
+FROM flagged GROUP BY movie_id"""
+)

@@ -55,6 +55,11 @@ def error_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.error_code_counts(ops.coded_errors(log_lines(spark, data_dir)))
 
 
+def error_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error records per request path and code."""
+    return ops.error_path_counts(ops.coded_errors(log_lines(spark, data_dir)))
+
+
 def daily_error_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error records per day and code."""
     return ops.daily_error_code_counts(ops.coded_errors(log_lines(spark, data_dir)))
@@ -189,3 +194,13 @@ FROM health"""
 WRITE_CODE_COUNTS_SQL = (
     "WITH " + CODED_CTE + " SELECT code || ',' || CAST(count(*) AS VARCHAR) AS value FROM coded GROUP BY code"
 )
+
+ERROR_PATH_COUNTS_SQL = (
+    "WITH "
+    + CODED_CTE
+    + """
+SELECT coalesce(replace(list_filter(string_split(message, '|'), lambda f: starts_with(f, 'Path:'))[1], 'Path:', ''),
+                'UNKNOWN') AS path,
+       code, count(*) AS error_count
+FROM coded GROUP BY ALL"""
+)

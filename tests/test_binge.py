@@ -178,3 +178,8 @@ def test_gap_quantiles_ranks_on_the_tables(spark, data_root):
         ranks = [i + 1 for i, g in enumerate(gaps) if g == value]
         assert ranks, value
         assert min(abs(r - q * n) for r in ranks) <= 0.01 * n
+
+
+def test_title_binge_share(spark, edge_plays):
+    rows = {r.movie_id: (r.plays, r.binge_plays, r.binge_share) for r in binge.title_binge_share(binge.flag_binges(edge_plays)).collect()}
+    assert rows == {1: (3, 0, 0.0), 2: (2, 1, 0.5), 3: (2, 1, 0.5), 4: (1, 0, 0.0), 77: (1, 1, 1.0)}

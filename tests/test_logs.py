@@ -125,3 +125,18 @@ def test_code_lines_keep_commas_and_spaces(spark, scratch_dir):
     counts = spark.createDataFrame([(" 503", 2), ("a,b", 1), ("", 4)], "code string, error_count bigint")
     write_code_counts(counts, scratch_dir + "/out")
     assert sorted(r.value for r in read_text_lines(spark, scratch_dir + "/out").collect()) == sorted([",4", " 503,2", "a,b,1"])
+
+
+def test_error_path_counts(spark):
+    df = lines_df(
+        spark,
+        [
+            "[ERROR] t|Code:500|Path:/v1/play|Req:1",
+            "[ERROR] t|Path:/v1/play|Code:500",
+            "[ERROR] t|Code:503|Path: /v1/play",
+            "[ERROR] t|Code:502",
+            "[INFO] t|Path:/v1/play",
+        ],
+    )
+    rows = {(r.path, r.code): r.error_count for r in logs.error_path_counts(logs.coded_errors(df)).collect()}
+    assert rows == {("/v1/play", "500"): 2, (" /v1/play", "503"): 1, ("UNKNOWN", "502"): 1}

@@ -25,8 +25,17 @@ RECOMMENDED_CONF = {
 }
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.conf.get("spark.master", "") or ""
+    return master.startswith("local")
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -40,16 +49,17 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    current = context.getCheckpointDir() if context else None
     if current:
         return current.rstrip("/")
-    if not _is_local(spark):
+    if context is None or not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by all "
             "executors (HDFS, S3, ...) before running this job"
         )
     folder = tempfile.mkdtemp(prefix="reelflow-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     spark.conf.set(CHECKPOINT_DIR_KEY, folder)
     return folder
 
@@ -61,5 +71,6 @@ def fresh_output_dir(spark: SparkSession, purpose: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: register the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/reelflow-checkpoints")
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(f"{work_dir(spark)}/reelflow-checkpoints")

@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="reelflow-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("reelflow-tests")
@@ -16,7 +15,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with a clock change, to show results do not depend on it.
         .config("spark.sql.session.timeZone", "Europe/Madrid")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,7 +1,7 @@
 """Reports give the same rows with ANSI SQL mode on and off.
 
 Every parse uses the ``try_`` forms, so dirty text gives null in both modes
-instead of an error in one of them.
+instead of an error in one of them.  The input lines are made up for the tests.
 """
 
 from collections import Counter

@@ -128,6 +128,7 @@ def _model(rows):
 
 
 def _random_plays(seed, n=400):
+    """Made-up plays with ties, repeats, odd timestamps and negative durations."""
     rng = random.Random(seed)
     out = []
     for _ in range(n):

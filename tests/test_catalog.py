@@ -1,4 +1,4 @@
-"""Catalog reading and quality operators on hand-made CSV lines."""
+"""Catalog reading and quality operators on hand-made CSV lines (made up for the tests)."""
 
 from decimal import Decimal
 

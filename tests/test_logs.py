@@ -1,4 +1,7 @@
-"""Log-health operators on hand-made lines."""
+"""Log-health operators on hand-made lines.
+
+All log lines here are made up for the tests.
+"""
 
 from collections import Counter
 

@@ -100,6 +100,7 @@ def test_binge_counts_stream_with_late_plays(spark, log, scratch_dir):
 
 def test_binge_counts_fall_when_a_late_play_breaks_a_chain(spark, scratch_dir):
     source = f"{scratch_dir}/source"
+    # Made-up plays: a binge chain, then a late play that breaks it.
     first = ["[INFO] 2026-01-05 10:00:00|User:1|Play:Movie_1|Dur:10", "[INFO] 2026-01-05 10:15:00|User:1|Play:Movie_2|Dur:10"]
     late = ["[INFO] 2026-01-05 10:05:00|User:1|Play:Movie_3|Dur:30"]
 

@@ -7,7 +7,8 @@ neither loses nor double-counts a line.
 
 * :func:`start_error_code_counts` - counts per error code (stateful aggregation);
 * :func:`start_log_health` - the log-health summary row (stateful aggregation);
-* :func:`start_genre_watch_time` - minutes per genre against a static catalog;
+* :func:`start_genre_watch_time` - minutes per genre against a static catalog,
+  parsed once when the stream starts;
 * :func:`start_warehouse_export` - appends enriched plays to the partitioned Parquet
   warehouse (the file sink commits each batch exactly once);
 * :func:`start_binge_counts` - binge counts per user, exact even when plays arrive
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelflow import schemas
+from reelflow.config import ensure_checkpoint_dir
 from reelflow.operators import binge as binge_ops
 from reelflow.operators import logs as log_ops
 from reelflow.operators import plays as play_ops
@@ -98,7 +100,7 @@ def start_genre_watch_time(
     """Keep minutes watched per genre piece in ``table``, joining arriving plays to
     a static catalog (a stream-static join: only new plays are joined)."""
     plays = play_ops.parse_plays(log_ops.info_lines(lines))
-    exploded = viewing_ops.explode_genres(viewing_ops.enrich_plays(plays, catalog))
+    exploded = viewing_ops.explode_genres(viewing_ops.enrich_plays(plays, _static(catalog)))
     totals = viewing_ops.genre_watch_time(exploded)
     writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(table))
     return _start(writer, checkpoint, available_now)
@@ -110,13 +112,20 @@ def start_warehouse_export(
     """Append arriving plays, joined to the static catalog and given their year, to
     the Parquet warehouse at ``path`` partitioned by year and country."""
     plays = play_ops.parse_plays(log_ops.info_lines(lines))
-    rows = viewing_ops.with_year(viewing_ops.enrich_plays(plays, catalog))
+    rows = viewing_ops.with_year(viewing_ops.enrich_plays(plays, _static(catalog)))
     writer = rows.writeStream.format("parquet").outputMode("append").partitionBy(*WAREHOUSE_PARTITIONS).option(
         "path", path
     )
     return _start(writer, checkpoint, available_now)
 
 
+def _static(table: DataFrame) -> DataFrame:
+    """Materialise a static side once (in the shared checkpoint folder), so each
+    micro-batch joins the stored rows instead of re-reading and re-parsing them."""
+    ensure_checkpoint_dir(table.sparkSession)
+    return table.checkpoint(eager=True)
+
+
 def _user_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("user_id")), F.lit(buckets)).cast("int")
 

@@ -60,7 +60,7 @@ def _snapshot_writer(table: str, finish=None):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(table)
+        result.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table)
 
     return write
 

@@ -20,17 +20,19 @@ PLAY_FIELD_COUNT = 4
 PLAY_ORDER = ("user_id", "timestamp", "movie_id", "duration_watched")
 
 
-def _play_candidates(lines: DataFrame) -> DataFrame:
-    """Lines with their field count, play mark, timestamp and the three numbers.
+def _play_candidates(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines (and the ``keep`` columns) with their field count, play mark,
+    timestamp and the three numbers.
 
     The split happens once per line, and the results come out of a one-row
     generator: filters written on them later cannot be pushed below it, so they
     never copy the parse into the scan.
     """
     fields = F.col("_fields")
-    staged = lines.select("value", play_fields(F.col("value")).alias("_fields"))
+    staged = lines.select("value", *keep, play_fields(F.col("value")).alias("_fields"))
     parsed = F.struct(
         F.col("value"),
+        *[F.col(c) for c in keep],
         F.size(fields).alias("_n"),
         F.coalesce(F.get(fields, 2).startswith(PLAY_MARK), F.lit(False)).alias("_is_play"),
         F.get(fields, 0).alias("timestamp"),
@@ -62,17 +64,9 @@ def parse_plays(info: DataFrame) -> DataFrame:
 
 def with_play_flag(lines: DataFrame, name: str = "is_play") -> DataFrame:
     """Adds ``name``: true for lines that parse into a play, every column kept."""
-    staged = lines.select("*", play_fields(F.col("value")).alias("_fields"))
-    fields = F.col("_fields")
-    flag = (
-        F.col("value").startswith(INFO_PREFIX)
-        & (F.size(fields) == PLAY_FIELD_COUNT)
-        & F.get(fields, 2).startswith(PLAY_MARK)
-        & strict_long(F.replace(F.get(fields, 1), F.lit("User:"), F.lit(""))).isNotNull()
-        & strict_long(F.replace(F.get(fields, 2), F.lit(PLAY_MARK), F.lit(""))).isNotNull()
-        & strict_long(F.replace(F.get(fields, 3), F.lit("Dur:"), F.lit(""))).isNotNull()
-    )
-    return staged.select(*lines.columns, F.coalesce(flag, F.lit(False)).alias(name))
+    others = tuple(c for c in lines.columns if c != "value")
+    flag = F.col("value").startswith(INFO_PREFIX) & _parsed()
+    return _play_candidates(lines, others).select(*lines.columns, F.coalesce(flag, F.lit(False)).alias(name))
 
 
 def play_title_or_null(info: DataFrame, with_minutes: bool = False) -> DataFrame:

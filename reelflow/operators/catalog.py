@@ -87,6 +87,27 @@ def duplicate_catalog_ids(clean: DataFrame) -> DataFrame:
     return per_id.where(F.col("row_count") > 1)
 
 
+def catalog_version_diff(clean: DataFrame) -> DataFrame:
+    """For ids with conflicting versions, the fields that differ between them: one
+    row per (id, column) with ``distinct_values``, the number of different values
+    among the versions, a missing value counting as one of them."""
+    versions = distinct_rows(clean).where(F.col("id").isNotNull())
+    conflicted = versions.groupBy("id").agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") > 1)
+    fields = [c for c in clean.columns if c != "id"]
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("_value")) for c in fields])
+    )
+    long = versions.join(conflicted.select("id"), "id", "left_semi").select("id", cells.alias("cell")).select(
+        "id", "cell.*"
+    )
+    counted = long.groupBy("id", "column_name").agg(
+        (F.countDistinct("_value") + F.max(F.when(F.col("_value").isNull(), 1).otherwise(0))).alias("distinct_values")
+    )
+    return counted.where(F.col("distinct_values") > 1).select(
+        "id", "column_name", F.col("distinct_values").cast("bigint").alias("distinct_values")
+    )
+
+
 def clean_catalog(catalog: DataFrame, genre_placeholder: str = GENRE_PLACEHOLDER) -> DataFrame:
     """Prices as numbers, missing genres filled, each distinct row once.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.functions.text import first_labelled_field, level_of, message_of
-from reelflow.functions.timeparse import exact_day
+from reelflow.functions.timeparse import exact_day, exact_time
 
 VALID_PREFIXES = ("[INFO]", "[ERROR]")
 INFO_PREFIX = "[INFO]"
@@ -134,6 +134,27 @@ def log_health_summary(
     )
 
 
+def hourly_error_rate(
+    lines: DataFrame, needle: str = DEFAULT_NEEDLE, prefixes: Sequence[str] = VALID_PREFIXES
+) -> DataFrame:
+    """Per hour of the line's timestamp (``day``, ``hour``): valid lines, error
+    records, errors containing ``needle`` and their share of the hour's valid lines.
+
+    The timestamp is the message's first ``|`` field read as an exact UTC time;
+    lines without one form the null hour.  Only valid lines are counted.
+    """
+    value = F.col("value")
+    valid = lines.where(is_valid_line(value, prefixes))
+    text = F.substring_index(message_of(value), "|", 1)
+    hour = F.when(exact_time(text).isNotNull(), F.substring(text, 12, 2).cast("int"))
+    counted = valid.groupBy(exact_day(text).alias("day"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.count_if(level_of(value) == F.lit(ERROR_LEVEL)).alias("error_records"),
+        F.count_if(is_error_hit(value, needle)).alias("errors_503"),
+    )
+    return counted.withColumn("pct_503", percent_of(F.col("errors_503"), F.col("valid_lines")))
+
+
 def line_accounting(lines: DataFrame, prefixes: Sequence[str] = VALID_PREFIXES) -> DataFrame:
     """One row: ``total_lines``, ``valid_lines`` and ``discarded_lines``."""
     return log_health_summary(lines, DEFAULT_NEEDLE, prefixes).select(

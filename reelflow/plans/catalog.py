@@ -59,6 +59,11 @@ def unreadable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.unreadable_prices(raw_catalog(spark, data_dir))
 
 
+def catalog_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that differ between conflicting versions of a catalog id."""
+    return ops.catalog_version_diff(ops.clean_price(raw_catalog(spark, data_dir)))
+
+
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalog: numeric prices, genres filled, exact duplicates removed."""
     return ops.clean_catalog(raw_catalog(spark, data_dir))
@@ -217,3 +222,21 @@ WHERE subscription_price IS NOT NULL AND ("""
     + PRICE_DOUBLE_EXPR
     + """) IS NULL"""
 )
+
+CATALOG_VERSION_DIFF_SQL = (
+    "WITH "
+    + CLEAN_PRICE_CTE
+    + """,
+versions AS (SELECT DISTINCT * FROM clean_price WHERE id IS NOT NULL),
+conflicted AS (SELECT * FROM versions WHERE id IN (SELECT id FROM versions GROUP BY id HAVING count(*) > 1)),
+cells AS (
+  SELECT id, 'title' AS column_name, title AS v FROM conflicted
+  UNION ALL SELECT id, 'genres', genres FROM conflicted
+  UNION ALL SELECT id, 'subscription_price', CAST(subscription_price AS VARCHAR) FROM conflicted
+  UNION ALL SELECT id, 'release_date', release_date FROM conflicted
+  UNION ALL SELECT id, 'country', country FROM conflicted
+)
+SELECT id, column_name, CAST(count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_values
+FROM cells GROUP BY id, column_name
+HAVING count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) > 1"""
+)

@@ -70,6 +70,11 @@ def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.log_level_counts(split_level_message(spark, data_dir))
 
 
+def hourly_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines, error records and 503 errors per hour of the log."""
+    return ops.hourly_error_rate(log_lines(spark, data_dir))
+
+
 def line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, valid and discarded lines."""
     return ops.line_accounting(log_lines(spark, data_dir))
@@ -204,3 +209,26 @@ SELECT coalesce(replace(list_filter(string_split(message, '|'), lambda f: starts
        code, count(*) AS error_count
 FROM coded GROUP BY ALL"""
 )
+
+HOURLY_ERROR_RATE_SQL = (
+    "WITH "
+    + RECORDS_CTE
+    + """,
+stamped AS (
+  SELECT level, message, split_part(message, '|', 1) AS t,
+         regexp_full_match(split_part(message, '|', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           AND try_strptime(split_part(message, '|', 1), '%Y-%m-%d %H:%M:%S') IS NOT NULL AS exact
+  FROM records
+),
+hourly AS (
+  SELECT CASE WHEN exact THEN CAST(substr(t, 1, 10) AS DATE) END AS day,
+         CASE WHEN exact THEN CAST(substr(t, 12, 2) AS INTEGER) END AS hour,
+         count(*) AS valid_lines,
+         count(*) FILTER (WHERE level = 'ERROR') AS error_records,
+         count(*) FILTER (WHERE level = 'ERROR' AND contains(message, '503')) AS errors_503
+  FROM stamped GROUP BY ALL
+)
+SELECT day, hour, valid_lines, error_records, errors_503,
+       CAST(((20000 * errors_503 + valid_lines) // (2 * valid_lines)) / 100.0 AS DOUBLE) AS pct_503
+FROM hourly"""
+)

@@ -117,3 +117,10 @@ def test_catalog_quality_summary(spark, edge):
         "null_genres_after_fill": 0,
         "total_decimal": Decimal("37.46"),
     }
+
+
+def test_catalog_version_diff(spark):
+    lines = EDGE_CATALOG + ["1,Alpha,Action,$14.99,2020-01-01,", "1,Alpha,Action|Drama,$14.99,2020-01-01,ES"]
+    cleaned = catalog.clean_price(read_catalog_csv(lines_df(spark, lines)))
+    rows = sorted(tuple(r) for r in catalog.catalog_version_diff(cleaned).collect())
+    assert rows == [(1, "country", 2), (1, "genres", 2)]

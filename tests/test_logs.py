@@ -143,3 +143,22 @@ def test_error_path_counts(spark):
     )
     rows = {(r.path, r.code): r.error_count for r in logs.error_path_counts(logs.coded_errors(df)).collect()}
     assert rows == {("/v1/play", "500"): 2, (" /v1/play", "503"): 1, ("UNKNOWN", "502"): 1}
+
+
+def test_hourly_error_rate(spark):
+    df = lines_df(
+        spark,
+        [
+            "[ERROR] 2026-01-05 10:59:59|Code:503",
+            "[INFO] 2026-01-05 10:00:00|User:1|Play:Movie_1|Dur:5",
+            "[ERROR] 2026-01-05 11:00:00|Code:500",
+            "[ERROR] 2026-02-30 11:00:00|Code:503",
+            "[WARN] 2026-01-05 10:30:00|slow",
+        ],
+    )
+    rows = {(str(r.day), r.hour): tuple(r)[2:] for r in logs.hourly_error_rate(df).collect()}
+    assert rows == {
+        ("2026-01-05", 10): (2, 1, 1, 50.0),
+        ("2026-01-05", 11): (1, 1, 0, 0.0),
+        ("None", None): (1, 1, 1, 100.0),
+    }

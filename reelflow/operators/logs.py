@@ -109,8 +109,12 @@ def percent_of(part: Column, whole: Column) -> Column:
 
 
 def _int_div(a: Column, b: Column) -> Column:
-    """Integer division of non-negative bigints."""
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
+    """Integer division of non-negative bigints.
+
+    The remainder is removed first, so the decimal quotient is an exact integer
+    even where a double could not hold every integer (beyond 2**53).
+    """
+    return ((a - F.pmod(a, b)).cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("bigint")
 
 
 def log_health_summary(

@@ -58,7 +58,16 @@ def test_error_rate_without_valid_lines_is_null(spark):
 
 @pytest.mark.parametrize(
     "errors, valid, expected",
-    [(1, 8, 12.5), (1, 3, 33.33), (2, 3, 66.67), (1, 16, 6.25), (1, 1600, 0.06), (1, 80000, 0.0)],
+    [
+        (1, 8, 12.5),
+        (1, 3, 33.33),
+        (2, 3, 66.67),
+        (1, 16, 6.25),
+        (1, 1600, 0.06),
+        (1, 80000, 0.0),
+        (450_000_000_000, 1_300_000_000_000, 34.62),
+        (123_456_789_012, 987_654_321_098, 12.5),
+    ],
 )
 def test_percent_rounds_halves_away_from_zero(spark, errors, valid, expected):
     from pyspark.sql import functions as F

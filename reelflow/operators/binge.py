@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.functions.timeparse import epoch_seconds
+from reelflow.functions.totals import checked_sum
 from reelflow.operators.sequence import (
     HOT_USER_PLAYS,
     SLICE,
@@ -162,7 +163,7 @@ def user_watch_summary(flagged: DataFrame) -> DataFrame:
     """Per user: plays, minutes, binge plays, overlaps, first and last start text."""
     return flagged.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.sum("duration_watched").alias("total_minutes"),
+        checked_sum("duration_watched").alias("total_minutes"),
         F.count_if(F.col("is_binge")).alias("binge_plays"),
         F.count_if(F.col("diff_minutes") < 0).alias("overlaps"),
         F.min("timestamp").alias("first_play"),
@@ -202,7 +203,7 @@ def binge_sessions(
     sessions = runs.groupBy("user_id", "_run").agg(
         F.min("timestamp").alias("session_start"),
         F.count(F.lit(1)).alias("plays"),
-        F.sum("duration_watched").alias("total_minutes"),
+        checked_sum("duration_watched").alias("total_minutes"),
     )
     return sessions.where(F.col("plays") >= 2).select("user_id", "session_start", "plays", "total_minutes")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.text import play_fields, strict_long
 from reelflow.functions.timeparse import exact_day
+from reelflow.functions.totals import checked_sum
 
 INFO_PREFIX = "[INFO]"
 PLAY_MARK = "Play:Movie_"
@@ -104,7 +105,7 @@ def preview(df: DataFrame, n: int = 5, order_by=PLAY_ORDER) -> DataFrame:
 def top_titles(plays: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` titles with the most minutes watched; ties go to the smaller id."""
     totals = plays.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("plays"), F.sum("duration_watched").alias("total_minutes")
+        F.count(F.lit(1)).alias("plays"), checked_sum("duration_watched").alias("total_minutes")
     )
     return totals.orderBy(F.desc("total_minutes"), F.asc("movie_id")).limit(k)
 
@@ -117,6 +118,6 @@ def daily_watch_time(plays: DataFrame) -> DataFrame:
     """
     return plays.groupBy(exact_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("plays"),
-        F.sum("duration_watched").alias("total_minutes"),
+        checked_sum("duration_watched").alias("total_minutes"),
         F.countDistinct("user_id").alias("viewers"),
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.text import PIPE
 from reelflow.functions.timeparse import leading_year
+from reelflow.functions.totals import checked_sum
 
 # Sketch size (log2 of buckets) for distinct-viewer estimates: a relative standard
 # error of about 0.8%.
@@ -49,7 +50,7 @@ def explode_genres(df: DataFrame) -> DataFrame:
 
 def genre_watch_time(exploded: DataFrame) -> DataFrame:
     """``total_minutes`` per exact genre piece."""
-    return exploded.groupBy("genres").agg(F.sum("duration_watched").alias("total_minutes"))
+    return exploded.groupBy("genres").agg(checked_sum("duration_watched").alias("total_minutes"))
 
 
 def top_genres(totals: DataFrame, k: int = 10) -> DataFrame:
@@ -76,22 +77,22 @@ def genre_minutes_of_titles(titles: DataFrame, catalog: DataFrame, minutes: str
     ``minutes``): each title's sum counts once per matching catalog row and genre
     piece, which equals summing the exploded join play by play."""
     joined = titles.join(_catalog_genres(catalog), F.col("movie_id") == F.col("id"), "inner")
-    return joined.groupBy("genres").agg(F.sum(minutes).alias("total_minutes"))
+    return joined.groupBy("genres").agg(checked_sum(minutes).alias("total_minutes"))
 
 
 def genre_minutes(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """``genres, total_minutes`` as :func:`genre_watch_time` of the exploded join,
     with plays summed per title before the join."""
-    return genre_minutes_of_titles(_per_title(plays, _minutes=F.sum("duration_watched")), catalog)
+    return genre_minutes_of_titles(_per_title(plays, _minutes=checked_sum("duration_watched")), catalog)
 
 
 def genre_plays_and_minutes(plays: DataFrame, catalog: DataFrame, prefix: str) -> DataFrame:
     """``genres, <prefix>_plays, <prefix>_minutes`` over the exploded join."""
-    titles = _per_title(plays, _plays=F.count(F.lit(1)), _minutes=F.sum("duration_watched"))
+    titles = _per_title(plays, _plays=F.count(F.lit(1)), _minutes=checked_sum("duration_watched"))
     joined = titles.join(_catalog_genres(catalog), F.col("movie_id") == F.col("id"), "inner")
     return joined.groupBy("genres").agg(
         F.sum("_plays").cast("bigint").alias(f"{prefix}_plays"),
-        F.sum("_minutes").alias(f"{prefix}_minutes"),
+        checked_sum("_minutes").alias(f"{prefix}_minutes"),
     )
 
 
@@ -110,7 +111,7 @@ def approx_viewers_by_genre(plays: DataFrame, catalog: DataFrame, lg_k: int = VI
 
 def orphan_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays of titles with no catalog row: ``movie_id, plays, total_minutes``."""
-    titles = _per_title(plays, plays=F.count(F.lit(1)), total_minutes=F.sum("duration_watched"))
+    titles = _per_title(plays, plays=F.count(F.lit(1)), total_minutes=checked_sum("duration_watched"))
     known = catalog.select("id").where(F.col("id").isNotNull())
     return titles.join(known, F.col("movie_id") == F.col("id"), "left_anti")
 
@@ -122,13 +123,13 @@ def country_year_watch_time(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     distinct count exact while the join sees far fewer rows.
     """
     reduced = plays.groupBy("movie_id", leading_year(F.col("timestamp")).cast("int").alias("year"), "user_id").agg(
-        F.count(F.lit(1)).alias("_plays"), F.sum("duration_watched").alias("_minutes")
+        F.count(F.lit(1)).alias("_plays"), checked_sum("duration_watched").alias("_minutes")
     )
     countries = catalog.select("id", "country").where(F.col("id").isNotNull())
     joined = reduced.join(countries, F.col("movie_id") == F.col("id"), "inner")
     return joined.groupBy("year", "country").agg(
         F.sum("_plays").cast("bigint").alias("plays"),
-        F.sum("_minutes").alias("total_minutes"),
+        checked_sum("_minutes").alias("total_minutes"),
         F.countDistinct("user_id").alias("viewers"),
     )
 
@@ -140,7 +141,7 @@ def title_tallies(info: DataFrame) -> DataFrame:
     from reelflow.operators.plays import play_title_or_null
 
     return play_title_or_null(info, with_minutes=True).groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("duration_watched").alias("_minutes")
+        F.count(F.lit(1)).alias("_lines"), checked_sum("duration_watched").alias("_minutes")
     )
 
 

@@ -137,3 +137,19 @@ def test_approx_viewers_on_the_tables(spark, data_root):
     assert set(got) == set(exact)
     for genre, n in exact.items():
         assert abs(got[genre] - n) <= 0.05 * n, genre
+
+
+def test_overflowing_minutes_give_null_totals(spark):
+    # Made-up plays whose minutes are valid 64-bit numbers but sum past the range.
+    big = 9_000_000_000_000_000_000
+    rows = [(1, 1, big, "2026-01-05 10:00:00"), (2, 1, big, "2026-01-05 11:00:00"), (3, 2, 5, "2026-01-05 12:00:00")]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, duration_watched long, timestamp string")
+    cat = spark.createDataFrame([(1, "Drama"), (2, "Drama|Kids")], "id long, genres string")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        got = dict(map(tuple, viewing.genre_minutes(df, cat).collect()))
+        titles = {r.movie_id: r.total_minutes for r in plays.top_titles(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert got == {"Drama": None, "Kids": 5}
+    assert titles == {1: None, 2: 5}

@@ -13,7 +13,7 @@ neither loses nor double-counts a line.
   warehouse (the file sink commits each batch exactly once);
 * :func:`start_binge_counts` - binge counts per user, exact even when plays arrive
   late: each batch appends its plays to a store bucketed by user and recomputes the
-  touched buckets from the store.
+  users it touched from their stored plays.
 
 The aggregating jobs write the current result to a Parquet table after every batch;
 ``read_table`` reads it.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from reelflow import schemas
@@ -142,10 +143,11 @@ def start_binge_counts(
 
     A late play changes its own gap and that of the play after it, so counts are
     not additive.  Every batch (1) writes its plays to ``store``, partitioned by user
-    bucket and batch id (a replayed batch replaces its own files), and (2) recomputes
-    the binge counts of every bucket it touched from all stored plays of that
-    bucket, replacing those buckets of ``table``.  Both steps depend only on the
-    store, so replaying a batch after a failure gives the same table.
+    bucket and batch id (a replayed batch replaces its own files); (2) recomputes
+    the counts of the users it touched from all their stored plays; and (3)
+    replaces the touched buckets of ``table`` with those counts plus the unchanged
+    counts of the bucket's other users.  A replay gives the same table: touched
+    users come from the store, and the other users' counts do not change in a batch.
     """
     plays = play_ops.parse_plays(log_ops.info_lines(lines))
 
@@ -158,15 +160,23 @@ def start_binge_counts(
             .partitionBy("bucket", "batch")
             .parquet(store)
         )
-        touched = spark.read.parquet(store).where(F.col("batch") == F.lit(batch_id)).select("bucket").distinct()
-        stored = spark.read.schema(_STORE_SCHEMA).parquet(store).join(touched, "bucket", "left_semi")
-        counts = binge_ops.binge_counts(binge_ops.flag_binges(stored.drop("bucket", "batch")))
+        stored = spark.read.schema(_STORE_SCHEMA).parquet(store)
+        users = stored.where(F.col("batch") == F.lit(batch_id)).select("user_id", "bucket").distinct()
+        touched = users.select("bucket").distinct()
+        history = stored.join(touched, "bucket", "left_semi").join(users.select("user_id"), "user_id", "left_semi")
+        counts = binge_ops.binge_counts(binge_ops.flag_binges(history.drop("bucket", "batch")))
+        fresh = counts.select("user_id", "binge_count", _user_bucket(buckets).alias("bucket"))
+        kept = _current_counts(spark, table).join(touched, "bucket", "left_semi").join(
+            users.select("user_id"), "user_id", "left_anti"
+        )
         # A marker row per touched bucket makes the rewrite replace buckets whose
         # users no longer have any binge.
         markers = touched.select(
             F.lit(None).cast("bigint").alias("user_id"), F.lit(0).cast("bigint").alias("binge_count"), "bucket"
         )
-        rows = counts.select("user_id", "binge_count", _user_bucket(buckets).alias("bucket")).unionByName(markers)
+        ensure_checkpoint_dir(spark)
+        # The rows are materialised first: the write replaces partitions this plan reads.
+        rows = fresh.unionByName(kept).unionByName(markers).checkpoint(eager=True)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -178,6 +188,15 @@ def start_binge_counts(
     return _start(writer, checkpoint, available_now)
 
 
+def _current_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of the binge count table, markers excluded; empty before the first batch."""
+    schema = "user_id bigint, binge_count bigint, bucket int"
+    try:
+        return spark.read.schema(schema).parquet(table).where(F.col("user_id").isNotNull())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 _STORE_SCHEMA = "user_id bigint, movie_id bigint, duration_watched bigint, timestamp string, bucket int, batch bigint"
 
 

@@ -124,3 +124,23 @@ def test_catalog_version_diff(spark):
     cleaned = catalog.clean_price(read_catalog_csv(lines_df(spark, lines)))
     rows = sorted(tuple(r) for r in catalog.catalog_version_diff(cleaned).collect())
     assert rows == [(1, "country", 2), (1, "genres", 2)]
+
+
+def test_csv_field_edges(spark):
+    lines = [
+        ',"Lead, empty id",Drama,$1.00,2020-01-01,ES',
+        '21,Trailing,Drama,$1.00,2020-01-01,',
+        '22,"A, B","C, D","$1,000.00",2020-01-01,"E, F"',
+        "23,,,,,",
+        "24,Spaces , Drama ,$1.00 , 2020 ,ES ",
+        '25,"Tail",Drama,$1.00,2020-01-01,ES"',
+    ]
+    rows = {r.id: tuple(r)[1:] for r in read_catalog_csv(lines_df(spark, lines)).collect()}
+    assert rows == {
+        None: ("Lead, empty id", "Drama", "$1.00", "2020-01-01", "ES"),
+        21: ("Trailing", "Drama", "$1.00", "2020-01-01", None),
+        22: ("A, B", "C, D", "$1,000.00", "2020-01-01", "E, F"),
+        23: (None, None, None, None, None),
+        24: ("Spaces ", " Drama ", "$1.00 ", " 2020 ", "ES "),
+    }
+    assert [r.value for r in malformed_catalog_lines(lines_df(spark, lines)).collect()] == [lines[5]]

@@ -115,3 +115,15 @@ def test_binge_counts_fall_when_a_late_play_breaks_a_chain(spark, scratch_dir):
     spark.createDataFrame([(v,) for v in late], "value string").write.mode("append").parquet(source)
     start(jobs.read_line_stream(spark, source)).awaitTermination()
     assert jobs.read_binge_counts(spark, f"{scratch_dir}/t").count() == 0
+
+
+def test_streams_read_text_files(spark, scratch_dir):
+    source = f"{scratch_dir}/text"
+    # Made-up log lines, written as plain text files.
+    spark.createDataFrame(
+        [("[ERROR] 2026-01-05 10:00:00|Code:503",), ("[ERROR] 2026-01-05 10:01:00|Code:503",), ("junk",)],
+        "value string",
+    ).coalesce(1).write.text(source)
+    stream = jobs.read_line_stream(spark, source, fmt="text")
+    jobs.start_error_code_counts(stream, f"{scratch_dir}/t", f"{scratch_dir}/c", available_now=True).awaitTermination()
+    assert _rows(jobs.read_table(spark, f"{scratch_dir}/t")) == Counter({("503", 2): 1})

@@ -11,6 +11,13 @@ Examples::
 
 Inputs are text files (any Hadoop path or glob) or Parquet tables of lines (paths
 ending in ``.parquet``).  Results are printed; sinks write to ``--output``.
+
+The ``*_stream`` jobs watch the ``--log`` folder for new files and keep their
+result in ``--output``, with progress in ``--checkpoint``; ``--once`` processes
+what has arrived and stops, and a later run resumes where it stopped::
+
+    python -m reelflow error_code_counts_stream --log /incoming/logs \
+        --output /reports/error_counts --checkpoint /state/error_counts --once
 """
 
 from __future__ import annotations
@@ -27,8 +34,17 @@ from reelflow.operators.logs import info_lines
 from reelflow.operators.plays import parse_plays
 from reelflow.sources.catalog_csv import read_catalog_file
 from reelflow.sources.lines import read_log_lines
+from reelflow.streaming import jobs as streams
 
-JOBS = ("log_health", "catalog_quality", "genre_ranking", "binge_report", "warehouse_export", "backfill_merge")
+BATCH_JOBS = ("log_health", "catalog_quality", "genre_ranking", "binge_report", "warehouse_export", "backfill_merge")
+STREAM_JOBS = (
+    "log_health_stream",
+    "error_code_counts_stream",
+    "genre_watch_time_stream",
+    "warehouse_export_stream",
+    "binge_counts_stream",
+)
+JOBS = BATCH_JOBS + STREAM_JOBS
 
 
 def _show(title: str, df: DataFrame, rows: int) -> None:
@@ -42,9 +58,36 @@ def _need(args: argparse.Namespace, *names: str) -> None:
         raise SystemExit(f"{args.job} needs --{' --'.join(missing)}")
 
 
+def run_stream(args: argparse.Namespace, spark: SparkSession) -> None:
+    """Start the chosen streaming job over log files arriving under ``--log``."""
+    _need(args, "log", "output", "checkpoint")
+    fmt = "parquet" if args.log.rstrip("/").endswith(".parquet") or args.parquet else "text"
+    lines = streams.read_line_stream(spark, args.log, fmt=fmt, files_per_batch=args.files_per_batch)
+    once = args.once
+    if args.job == "log_health_stream":
+        query = streams.start_log_health(lines, args.output, args.checkpoint, args.needle, available_now=once)
+    elif args.job == "error_code_counts_stream":
+        query = streams.start_error_code_counts(lines, args.output, args.checkpoint, available_now=once)
+    elif args.job == "genre_watch_time_stream":
+        _need(args, "catalog")
+        catalog = read_catalog_file(spark, args.catalog)
+        query = streams.start_genre_watch_time(lines, catalog, args.output, args.checkpoint, available_now=once)
+    elif args.job == "warehouse_export_stream":
+        _need(args, "catalog")
+        catalog = read_catalog_file(spark, args.catalog)
+        query = streams.start_warehouse_export(lines, catalog, args.output, args.checkpoint, available_now=once)
+    else:
+        _need(args, "store")
+        query = streams.start_binge_counts(lines, args.output, args.store, args.checkpoint, available_now=once)
+    query.awaitTermination()
+    print(f"--- {args.job} results in {args.output} ---")
+
+
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
     """Run the chosen job with the parsed arguments."""
-    if args.job == "log_health":
+    if args.job in STREAM_JOBS:
+        run_stream(args, spark)
+    elif args.job == "log_health":
         _need(args, "log", "output")
         summary = jobs.run_log_health(read_log_lines(spark, args.log), args.output, args.needle)
         _show("log health", summary, 1)
@@ -92,6 +135,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--needle", default="503", help="text counted in error messages (log_health)")
     p.add_argument("--user", type=int, action="append", help="user ids to list (binge_report)")
     p.add_argument("--rows", type=int, default=10, help="rows to print per result")
+    p.add_argument("--checkpoint", help="checkpoint folder of a streaming job (kept between runs)")
+    p.add_argument("--store", help="play store folder of binge_counts_stream")
+    p.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    p.add_argument("--parquet", action="store_true", help="the --log folder of a stream holds Parquet line tables")
+    p.add_argument("--files-per-batch", type=int, default=None, help="most new files per micro-batch")
     return p
 
 

@@ -1,5 +1,7 @@
 """The jobs launched by name, on text files written by the test."""
 
+import os
+
 from reelflow.__main__ import parser, run
 from reelflow.sources.outputs import read_partitioned_parquet, read_text_lines
 
@@ -38,3 +40,15 @@ def test_jobs_by_name(spark, scratch_dir, capsys):
 
     _run(spark, capsys, "warehouse_export", "--log", log, "--catalog", catalog, "--output", f"{scratch_dir}/wh")
     assert read_partitioned_parquet(spark, f"{scratch_dir}/wh").count() == 9
+
+
+def test_stream_jobs_by_name(spark, scratch_dir, capsys):
+    incoming = f"{scratch_dir}/incoming"
+    os.makedirs(incoming)
+    _write(f"{incoming}/part-1.log", EDGE_LOG[:10])
+    common = ["--log", incoming, "--output", f"{scratch_dir}/counts", "--checkpoint", f"{scratch_dir}/state", "--once"]
+    _run(spark, capsys, "error_code_counts_stream", *common)
+    _write(f"{incoming}/part-2.log", EDGE_LOG[10:])
+    _run(spark, capsys, "error_code_counts_stream", *common)
+    rows = {r.code: r.error_count for r in spark.read.parquet(f"{scratch_dir}/counts").collect()}
+    assert rows == {"503": 1, "500": 1, "502": 1, "UNKNOWN": 1}

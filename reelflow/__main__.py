@@ -52,6 +52,15 @@ def _show(title: str, df: DataFrame, rows: int) -> None:
     df.show(rows, truncate=False)
 
 
+def _report(args: argparse.Namespace, name: str, title: str, df: DataFrame) -> None:
+    """Print a result, and with ``--output`` also store it as Parquet in a subfolder."""
+    if args.output:
+        target = f"{args.output.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(target)
+        print(f"--- {title}: written to {target} ---")
+    _show(title, df, args.rows)
+
+
 def _need(args: argparse.Namespace, *names: str) -> None:
     missing = [n for n in names if not getattr(args, n)]
     if missing:
@@ -94,21 +103,21 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif args.job == "catalog_quality":
         _need(args, "catalog")
         result = jobs.run_catalog_quality(read_log_lines(spark, args.catalog))
-        _show("catalog quality", result.summary, 1)
-        _show("filled catalog", result.filled, args.rows)
+        _report(args, "summary", "catalog quality", result.summary)
+        _report(args, "filled_catalog", "filled catalog", result.filled)
     elif args.job == "genre_ranking":
         _need(args, "log", "catalog")
         result = jobs.run_genre_ranking(
             read_log_lines(spark, args.log), read_catalog_file(spark, args.catalog), reuse=True
         )
-        _show("stage row counts", result.stages, 4)
-        _show("top genres by minutes watched", result.ranking, args.rows)
+        _report(args, "stage_counts", "stage row counts", result.stages)
+        _report(args, "top_genres", "top genres by minutes watched", result.ranking)
     elif args.job == "binge_report":
         _need(args, "log")
         result = jobs.run_binge_report(read_log_lines(spark, args.log), args.user, reuse=True)
-        _show("top bingers", result.ranking, args.rows)
-        _show("timeline", result.timeline, args.rows)
-        _show("overlapping plays", result.overlaps, args.rows)
+        _report(args, "top_bingers", "top bingers", result.ranking)
+        _report(args, "timeline", "timeline", result.timeline)
+        _report(args, "overlapping_plays", "overlapping plays", result.overlaps)
     elif args.job == "warehouse_export":
         _need(args, "log", "catalog", "output")
         plays = parse_plays(info_lines(read_log_lines(spark, args.log)))
@@ -131,7 +140,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--log", help="server log: text files or a Parquet table of lines")
     p.add_argument("--backfill", help="late log lines, same formats as --log")
     p.add_argument("--catalog", help="catalog CSV export: text files or a Parquet table of lines")
-    p.add_argument("--output", help="output folder of a sink job (replaced)")
+    p.add_argument("--output", help="output folder: the sink of a sink job, or where report jobs store results")
     p.add_argument("--needle", default="503", help="text counted in error messages (log_health)")
     p.add_argument("--user", type=int, action="append", help="user ids to list (binge_report)")
     p.add_argument("--rows", type=int, default=10, help="rows to print per result")

@@ -29,8 +29,11 @@ def test_jobs_by_name(spark, scratch_dir, capsys):
         "500,1", "502,1", "503,1", "UNKNOWN,1",
     ]
 
-    out = _run(spark, capsys, "genre_ranking", "--log", log, "--catalog", catalog)
+    out = _run(spark, capsys, "genre_ranking", "--log", log, "--catalog", catalog, "--output", f"{scratch_dir}/gr")
     assert "Drama" in out and "162" in out
+    stored = {r.genres: r.total_minutes for r in spark.read.parquet(f"{scratch_dir}/gr/top_genres").collect()}
+    assert stored == {"Drama": 162, "Action": 137, "Comedy": 20}
+    assert spark.read.parquet(f"{scratch_dir}/gr/stage_counts").count() == 4
 
     out = _run(spark, capsys, "binge_report", "--log", log, "--user", "999")
     assert "2025-01-01 00:00:30" in out

@@ -161,7 +161,11 @@ def start_binge_counts(
             .parquet(store)
         )
         stored = spark.read.schema(_STORE_SCHEMA).parquet(store)
-        users = stored.where(F.col("batch") == F.lit(batch_id)).select("user_id", "bucket").distinct()
+        ensure_checkpoint_dir(spark)
+        # The batch's users (at most its plays) feed four steps; computed once.
+        users = (
+            stored.where(F.col("batch") == F.lit(batch_id)).select("user_id", "bucket").distinct().checkpoint(eager=True)
+        )
         touched = users.select("bucket").distinct()
         history = stored.join(touched, "bucket", "left_semi").join(users.select("user_id"), "user_id", "left_semi")
         counts = binge_ops.binge_counts(binge_ops.flag_binges(history.drop("bucket", "batch")))
@@ -174,7 +178,6 @@ def start_binge_counts(
         markers = touched.select(
             F.lit(None).cast("bigint").alias("user_id"), F.lit(0).cast("bigint").alias("binge_count"), "bucket"
         )
-        ensure_checkpoint_dir(spark)
         # The rows are materialised first: the write replaces partitions this plan reads.
         rows = fresh.unionByName(kept).unionByName(markers).checkpoint(eager=True)
         (

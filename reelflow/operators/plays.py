@@ -98,7 +98,13 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 5, order_by=PLAY_ORDER) -> DataFrame:
-    """The first ``n`` rows in a total, repeatable order (a top-n, not a full sort)."""
+    """The first ``n`` rows in the ``order_by`` order (a top-n, not a full sort).
+
+    The default order is total for plays, so the result is repeatable; with
+    ``order_by=None`` any ``n`` rows are returned.
+    """
+    if order_by is None:
+        return df.limit(n)
     return df.orderBy(*order_by).limit(n)
 
 

@@ -63,3 +63,11 @@ def test_genre_minutes_aggregates_plays_before_the_join(spark, data_dir):
 def test_flagging_needs_no_catalog(spark, data_dir):
     plan = _plan(binge_ops.flag_binges(load_plays(spark, data_dir)))
     assert "catalog_lines" not in plan
+
+
+def test_warehouse_slice_prunes_partitions(spark, data_dir):
+    from reelflow.plans import warehouse
+
+    plan = _plan(warehouse.warehouse_slice(spark, data_dir))
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert "= 2026)" in plan and "= ES)" in plan

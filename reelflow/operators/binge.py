@@ -217,6 +217,16 @@ def title_binge_share(flagged: DataFrame) -> DataFrame:
     return counts.withColumn("binge_share", F.col("binge_plays") / F.col("plays"))
 
 
+def binge_session_lengths(sessions: DataFrame) -> DataFrame:
+    """Per session length in plays: ``sessions``, distinct ``viewers`` and
+    ``total_minutes``, to see how long binges run."""
+    return sessions.groupBy("plays").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.countDistinct("user_id").alias("viewers"),
+        checked_sum("total_minutes").alias("total_minutes"),
+    )
+
+
 def binge_plays(flagged: DataFrame) -> DataFrame:
     """The flagged plays that are binges, as plays."""
     return flagged.where(F.col("is_binge")).select("user_id", "movie_id", "duration_watched", "timestamp")

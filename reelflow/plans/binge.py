@@ -62,6 +62,11 @@ def binge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.binge_sessions(load_plays(spark, data_dir))
 
 
+def binge_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binge sessions, viewers and minutes per session length."""
+    return ops.binge_session_lengths(binge_sessions(spark, data_dir))
+
+
 def user_watch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user plays, minutes, binges, overlaps, first and last start."""
     return ops.user_watch_summary(flag_binges(spark, data_dir))
@@ -219,3 +224,24 @@ SELECT movie_id, count(*) AS plays, count(*) FILTER (WHERE is_binge) AS binge_pl
        CAST(count(*) FILTER (WHERE is_binge) AS DOUBLE) / count(*) AS binge_share
 FROM flagged GROUP BY movie_id"""
 )
+
+BINGE_SESSION_LENGTHS_SQL = (
+    "WITH "
+    + FLAGGED_CTE
+    + """,
+runs AS (
+  SELECT *, sum(CASE WHEN is_binge THEN 0 ELSE 1 END) OVER (
+           PARTITION BY user_id
+           ORDER BY timestamp, movie_id, duration_watched,
+                    prev_timestamp NULLS FIRST, prev_movie NULLS FIRST, prev_duration NULLS FIRST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM flagged
+),
+sessions AS (
+  SELECT user_id, count(*) AS plays, sum(duration_watched) AS total_minutes
+  FROM runs GROUP BY user_id, run HAVING count(*) >= 2
+)
+SELECT plays, count(*) AS sessions, count(DISTINCT user_id) AS viewers,
+       CAST(sum(total_minutes) AS BIGINT) AS total_minutes
+FROM sessions GROUP BY plays"""
+)

@@ -184,3 +184,8 @@ def test_gap_quantiles_ranks_on_the_tables(spark, data_root):
 def test_title_binge_share(spark, edge_plays):
     rows = {r.movie_id: (r.plays, r.binge_plays, r.binge_share) for r in binge.title_binge_share(binge.flag_binges(edge_plays)).collect()}
     assert rows == {1: (3, 0, 0.0), 2: (2, 1, 0.5), 3: (2, 1, 0.5), 4: (1, 0, 0.0), 77: (1, 1, 1.0)}
+
+
+def test_binge_session_lengths(spark, edge_plays):
+    rows = [tuple(r) for r in binge.binge_session_lengths(binge.binge_sessions(edge_plays)).collect()]
+    assert rows == [(2, 3, 2, 95)]

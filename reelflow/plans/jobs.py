@@ -90,6 +90,9 @@ def log_health(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 @dataclass
 class CatalogQuality:
+    """Outputs of the catalog-quality job: the one-row summary and the catalog
+    with numeric prices and filled genres."""
+
     summary: DataFrame
     filled: DataFrame
 
@@ -110,6 +113,8 @@ def catalog_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class GenreRanking:
+    """Outputs of the genre-ranking job: the top genres and the stage row counts."""
+
     ranking: DataFrame
     stages: DataFrame
 
@@ -138,6 +143,9 @@ def genre_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class BingeReport:
+    """Outputs of the binge job: the top bingers, the chosen users' flagged plays
+    in time order, and the plays that overlap the previous one."""
+
     ranking: DataFrame
     timeline: DataFrame
     overlaps: DataFrame

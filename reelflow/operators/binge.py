@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.functions.timeparse import epoch_seconds
+from reelflow.functions.timeparse import epoch_seconds, exact_time
 from reelflow.functions.totals import checked_sum
 from reelflow.operators.sequence import (
     HOT_USER_PLAYS,
@@ -227,6 +227,17 @@ def binge_session_lengths(sessions: DataFrame) -> DataFrame:
     )
 
 
+def binge_hours(flagged: DataFrame) -> DataFrame:
+    """Per hour of the day of the play start (null when the timestamp is not an exact
+    time): ``plays``, ``binge_plays`` and ``binge_share``, to see when viewers binge."""
+    ts = F.col("timestamp")
+    hour = F.when(exact_time(ts).isNotNull(), F.substring(ts, 12, 2).cast("int"))
+    counts = flagged.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_if(F.col("is_binge")).alias("binge_plays")
+    )
+    return counts.withColumn("binge_share", F.col("binge_plays") / F.col("plays"))
+
+
 def binge_plays(flagged: DataFrame) -> DataFrame:
     """The flagged plays that are binges, as plays."""
     return flagged.where(F.col("is_binge")).select("user_id", "movie_id", "duration_watched", "timestamp")

@@ -67,6 +67,11 @@ def binge_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.binge_session_lengths(binge_sessions(spark, data_dir))
 
 
+def binge_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, binge plays and their share per hour of the day."""
+    return ops.binge_hours(flag_binges(spark, data_dir))
+
+
 def user_watch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user plays, minutes, binges, overlaps, first and last start."""
     return ops.user_watch_summary(flag_binges(spark, data_dir))
@@ -245,3 +250,16 @@ SELECT plays, count(*) AS sessions, count(DISTINCT user_id) AS viewers,
        CAST(sum(total_minutes) AS BIGINT) AS total_minutes
 FROM sessions GROUP BY plays"""
 )
+
+BINGE_HOURS_SQL = (
+    "WITH "
+    + FLAGGED_CTE
+    + """
+SELECT CASE WHEN start_hour_ok THEN CAST(substr(timestamp, 12, 2) AS INTEGER) END AS hour,
+       count(*) AS plays, count(*) FILTER (WHERE is_binge) AS binge_plays,
+       CAST(count(*) FILTER (WHERE is_binge) AS DOUBLE) / count(*) AS binge_share
+FROM (SELECT *, ("""
+    + START_SECONDS_EXPR
+    + """) IS NOT NULL AS start_hour_ok FROM flagged)
+GROUP BY ALL"""
+)

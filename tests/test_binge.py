@@ -189,3 +189,8 @@ def test_title_binge_share(spark, edge_plays):
 def test_binge_session_lengths(spark, edge_plays):
     rows = [tuple(r) for r in binge.binge_session_lengths(binge.binge_sessions(edge_plays)).collect()]
     assert rows == [(2, 3, 2, 95)]
+
+
+def test_binge_hours(spark, edge_plays):
+    rows = {r.hour: (r.plays, r.binge_plays) for r in binge.binge_hours(binge.flag_binges(edge_plays)).collect()}
+    assert rows == {18: (2, 1), 19: (2, 0), 20: (1, 1), 23: (1, 0), 0: (2, 1), None: (1, 0)}

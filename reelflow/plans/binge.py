@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.operators import binge as ops
+from reelflow.operators.sequence import HOT_USER_PLAYS
 from reelflow.operators import viewing as viewing_ops
 from reelflow.plans.inputs import plays as load_plays
 from reelflow.plans.inputs import raw_catalog
@@ -32,9 +33,10 @@ def with_gap_minutes(spark: SparkSession, data_dir: str, tz: str = "UTC") -> Dat
     return ops.with_gap_minutes(with_prev_end(spark, data_dir, tz), tz)
 
 
-def flag_binges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every play with its gap and binge flag."""
-    return ops.flag_binges(load_plays(spark, data_dir))
+def flag_binges(spark: SparkSession, data_dir: str, hot_user_plays: int = HOT_USER_PLAYS) -> DataFrame:
+    """Every play with its gap and binge flag; users with more than
+    ``hot_user_plays`` plays are sequenced in slices."""
+    return ops.flag_binges(load_plays(spark, data_dir), hot_user_plays=hot_user_plays)
 
 
 def user_timeline(spark: SparkSession, data_dir: str, user_ids=(ops.KIOSK_USER,)) -> DataFrame:
@@ -57,9 +59,9 @@ def top_bingers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return ops.top_bingers(binge_counts(spark, data_dir), k)
 
 
-def binge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def binge_sessions(spark: SparkSession, data_dir: str, hot_user_plays: int = HOT_USER_PLAYS) -> DataFrame:
     """Runs of consecutive binge plays per user."""
-    return ops.binge_sessions(load_plays(spark, data_dir))
+    return ops.binge_sessions(load_plays(spark, data_dir), hot_user_plays=hot_user_plays)
 
 
 def binge_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,36 +161,39 @@ def start_binge_counts(
             .parquet(store)
         )
         stored = spark.read.schema(_STORE_SCHEMA).parquet(store)
-        ensure_checkpoint_dir(spark)
-        # The batch's users (at most its plays) feed four steps; computed once.
-        users = (
-            stored.where(F.col("batch") == F.lit(batch_id)).select("user_id", "bucket").distinct().checkpoint(eager=True)
-        )
-        touched = users.select("bucket").distinct()
-        history = stored.join(touched, "bucket", "left_semi").join(users.select("user_id"), "user_id", "left_semi")
-        counts = binge_ops.binge_counts(binge_ops.flag_binges(history.drop("bucket", "batch")))
-        fresh = counts.select("user_id", "binge_count", _user_bucket(buckets).alias("bucket"))
-        kept = _current_counts(spark, table).join(touched, "bucket", "left_semi").join(
-            users.select("user_id"), "user_id", "left_anti"
-        )
-        # A marker row per touched bucket makes the rewrite replace buckets whose
-        # users no longer have any binge.
-        markers = touched.select(
-            F.lit(None).cast("bigint").alias("user_id"), F.lit(0).cast("bigint").alias("binge_count"), "bucket"
-        )
-        # The rows are materialised first: the write replaces partitions this plan reads.
-        rows = fresh.unionByName(kept).unionByName(markers).checkpoint(eager=True)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
+        # The batch's users (at most its plays) feed four steps: kept for this
+        # batch only, and recomputed from the store if an executor is lost.
+        users = stored.where(F.col("batch") == F.lit(batch_id)).select("user_id", "bucket").distinct().persist()
+        try:
+            _replace_counts(spark, stored, users, table, buckets)
+        finally:
+            users.unpersist()
 
     writer = plays.writeStream.foreachBatch(update)
     return _start(writer, checkpoint, available_now)
 
 
+def _replace_counts(spark: SparkSession, stored: DataFrame, users: DataFrame, table: str, buckets: int) -> None:
+    """Recompute the counts of ``users`` from ``stored`` and replace their buckets
+    of ``table``, keeping the other users' counts of those buckets."""
+    touched = users.select("bucket").distinct()
+    history = stored.join(touched, "bucket", "left_semi").join(users.select("user_id"), "user_id", "left_semi")
+    counts = binge_ops.binge_counts(binge_ops.flag_binges(history.drop("bucket", "batch")))
+    fresh = counts.select("user_id", "binge_count", _user_bucket(buckets).alias("bucket"))
+    kept = _current_counts(spark, table).join(touched, "bucket", "left_semi").join(
+        users.select("user_id"), "user_id", "left_anti"
+    )
+    # A marker row per touched bucket makes the rewrite replace buckets whose users
+    # no longer have any binge.
+    markers = touched.select(
+        F.lit(None).cast("bigint").alias("user_id"), F.lit(0).cast("bigint").alias("binge_count"), "bucket"
+    )
+    ensure_checkpoint_dir(spark)
+    # The rows are materialised first: the write replaces partitions this plan reads.
+    rows = fresh.unionByName(kept).unionByName(markers).checkpoint(eager=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+
+
 def _current_counts(spark: SparkSession, table: str) -> DataFrame:
     """Rows of the binge count table, markers excluded; empty before the first batch."""
     schema = "user_id bigint, binge_count bigint, bucket int"

@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
+    # Remove checkpoint files once their DataFrames are gone (long-running streams
+    # checkpoint a small table every batch).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

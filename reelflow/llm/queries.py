@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.config import fresh_output_dir
-from reelflow.llm import bpe_codec, language_id, secret_scan, source_mixing, token_counts, warc_archive
+from reelflow.llm import (
+    bpe_codec,
+    language_id,
+    secret_scan,
+    source_mixing,
+    token_counts,
+    topk_search,
+    warc_archive,
+)
 
 HELD_OUT_FOLDS = 5
 TOKEN_LIMIT = 4096
@@ -102,3 +110,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-scored vectors for every hundredth one, searched among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return topk_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reelflow.llm.vector_blocks import block_number, is_finite, matrix, members, pack
 
 SCALE = 1024
-LEVELS = 16
+LEVELS = 32
 QUERY_BLOCK, ROW_BLOCK = 256, 8192
 
 # Beyond this size of a component, scores might leave 64 bits.
@@ -34,6 +34,9 @@ LARGEST = float(1 << 17)
 # Rows left to score exactly, as a multiple of k, at which the search may stop.
 FEW = 8
 
+# Shares of the postings after which the search asks whether it may stop.
+CHECKS = (0.75, 1.0)
+
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -46,54 +49,53 @@ class ImpactIndex:
         self.step = (values.max(axis=0) - self.low) // levels + 1
         level = (values - self.low) // self.step
         dims = values.shape[1]
-        # Postings sorted by dimension, then level: row numbers and where segments start.
+        # Row numbers of each segment, by dimension and then level.
         segment = (np.arange(dims) * levels + level).T.ravel()
         order = np.argsort(segment, kind="stable")
-        self.rows = (order % len(values)).astype(np.int32)
-        self.starts = np.searchsorted(segment[order], np.arange(dims * levels + 1))
+        starts = np.searchsorted(segment[order], np.arange(1, dims * levels))
+        self.segments = np.split(order % len(values), starts)
+        self.sizes = np.array([len(rows) for rows in self.segments])
         self.levels = levels
 
-    def impacts(self, query: np.ndarray) -> tuple[np.ndarray, float]:
-        """Most that each (dimension, level) adds above the dimension's least product,
-        and the sum of these least products."""
-        rising = query > 0
+    def impacts(self, queries: np.ndarray) -> np.ndarray:
+        """Most that each level of each dimension adds above the dimension's least
+        product, by query."""
         edge = np.arange(self.levels) * self.step[:, None]
-        top = np.where(rising[:, None], edge + self.step[:, None] - 1, edge)
-        span = self.step * self.levels - 1
-        worst = np.where(rising, 0, span)
-        return query[:, None] * (top - worst[:, None]), float(query @ (self.low + worst))
+        rising = edge + self.step[:, None] - 1
+        falling = edge - (self.step[:, None] * self.levels - 1)
+        return queries[:, :, None] * np.where(queries[:, :, None] > 0, rising, falling)
+
+    def search(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query the numbers of the rows that can be among its ``k`` best, all of
+        them included.
 
-    def search(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Numbers of the rows that can be among the ``k`` best, all of them included."""
+        The queries go through the index together, segments with the largest impact on
+        any of them first.
+        """
         count = len(self.values)
         if count <= k:
-            return np.arange(count)
-        impact, _ = self.impacts(query)
-        flat = impact.ravel()
-        by_impact = np.argsort(-flat, kind="stable")
-        sizes = np.diff(self.starts)[by_impact]
-        by_impact, sizes = by_impact[sizes > 0], sizes[sizes > 0]
-        hidden = float(np.abs(query) @ (self.step - 1))
-        scores = np.zeros(count)
-        # A check costs about as much as a share of the postings; four are enough.
-        cuts = np.searchsorted(np.cumsum(sizes), np.array([0.5, 0.75, 0.9, 1.0]) * sizes.sum())
+            return [np.arange(count)] * len(queries)
+        impact = self.impacts(queries).astype(float)
+        flat = impact.reshape(len(queries), -1)
+        order = np.argsort(-flat.max(axis=0), kind="stable")
+        order = order[self.sizes[order] > 0]
+        left = np.where(self.sizes > 0, flat, 0.0)
+        hidden = np.abs(queries) @ (self.step - 1).astype(float)
+        scores = np.zeros((count, len(queries)))
+        by_segment = np.ascontiguousarray(flat.T)
         done = 0
-        for cut in np.minimum(cuts + 1, len(by_impact)):
-            taken = by_impact[done:cut]
-            if len(taken):
-                rows = np.concatenate([self.rows[self.starts[s] : self.starts[s + 1]] for s in taken])
-                scores += np.bincount(rows, np.repeat(flat[taken].astype(float), sizes[done:cut]), count)
+        for cut in np.searchsorted(np.cumsum(self.sizes[order]), np.array(CHECKS) * self.sizes.sum()) + 1:
+            for segment in order[done:cut].tolist():
+                scores[self.segments[segment]] += by_segment[segment]
+            left[:, order[done:cut]] = 0.0
             done = cut
-            # The next segment of each dimension bounds what a row without a posting so
-            # far can gain there.
-            left = np.zeros(flat.size)
-            left[by_impact[done:]] = flat[by_impact[done:]]
-            rest = float(left.reshape(impact.shape).max(axis=1).sum())
-            least = np.partition(scores, count - k)[count - k] - hidden
-            possible = np.flatnonzero(scores + rest >= least - 1e-12 * (abs(least) + rest + hidden))
-            if len(possible) <= FEW * k:
+            # What a row can still gain is at most the best segment left in each dimension.
+            rest = left.reshape(impact.shape).max(axis=2).sum(axis=1)
+            least = np.partition(scores, count - k, axis=0)[count - k] - hidden
+            possible = scores + rest >= least - 1e-12 * (np.abs(least) + rest + hidden)
+            if possible.sum() <= FEW * k * len(queries):
                 break
-        return possible
+        return [np.flatnonzero(column) for column in possible.T]
 
 
 def best_of_block(queries: pa.StructArray, rows: pa.StructArray, k: int, scale: int) -> pa.RecordBatch:
@@ -106,9 +108,9 @@ def best_of_block(queries: pa.StructArray, rows: pa.StructArray, k: int, scale:
     asked_ids, row_ids = queries.field("id").to_numpy(), rows.field("id").to_numpy()
     index = ImpactIndex(values)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for query_id, query in zip(asked_ids, asked):
-        own = int((row_ids == query_id).sum())
-        possible = index.search(query, k + own)
+    # A query's own rows are found too and then left out.
+    own = int(np.unique(row_ids[np.isin(row_ids, asked_ids)], return_counts=True)[1].max(initial=0))
+    for query_id, query, possible in zip(asked_ids, asked, index.search(asked, k + own)):
         possible = possible[row_ids[possible] != query_id]
         scores = values[possible] @ query
         best = np.lexsort((row_ids[possible], -scores))[:k]

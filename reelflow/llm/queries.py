@@ -15,10 +15,12 @@ from reelflow.config import fresh_output_dir
 from reelflow.llm import (
     bpe_codec,
     language_id,
+    ngram_join,
     secret_scan,
     source_mixing,
     token_counts,
     topk_search,
+    vector_dedup,
     warc_archive,
 )
 
@@ -116,3 +118,13 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-scored vectors for every hundredth one, searched among all."""
     vectors = _table(spark, data_dir, "embeddings")
     return topk_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of nearly parallel vectors with the same label."""
+    return vector_dedup.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of documents that share most of their five-word n-grams."""
+    return ngram_join.near_duplicate_texts(_table(spark, data_dir, "documents"))

@@ -15,6 +15,7 @@ from reelflow.config import fresh_output_dir
 from reelflow.llm import (
     bpe_codec,
     language_id,
+    line_dedup,
     ngram_join,
     secret_scan,
     source_mixing,
@@ -128,3 +129,9 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of documents that share most of their five-word n-grams."""
     return ngram_join.near_duplicate_texts(_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``documents`` with only the first of all lines that are alike, and the number of
+    lines removed from each."""
+    return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))

@@ -17,14 +17,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.timeparse import epoch_seconds, exact_time
 from reelflow.functions.totals import checked_sum
-from reelflow.operators.sequence import (
-    HOT_USER_PLAYS,
-    SLICE,
-    UserSequence,
-    previous_values,
-    running_count,
-    user_sequence,
-)
+from reelflow.operators.sequence import SLICE, previous_values, running_count, with_slices
 
 MIN_GAP = 0
 MAX_GAP = 20
@@ -54,15 +47,14 @@ def with_end_time(plays: DataFrame, tz: str = "UTC") -> DataFrame:
     return plays.withColumn("end_time_seconds", _end_time(start, F.col("duration_watched")))
 
 
-def with_prev_start(plays: DataFrame, hot_user_plays: int = HOT_USER_PLAYS) -> DataFrame:
+def with_prev_start(plays: DataFrame) -> DataFrame:
     """Adds ``prev_timestamp``, the start text of the user's previous play."""
-    return previous_values(user_sequence(plays, hot_user_plays), {"prev_timestamp": "timestamp"}).drop(SLICE)
+    return previous_values(with_slices(plays), {"prev_timestamp": "timestamp"}).drop(SLICE)
 
 
-def with_prev_end(timed: DataFrame, hot_user_plays: int = HOT_USER_PLAYS) -> DataFrame:
+def with_prev_end(timed: DataFrame) -> DataFrame:
     """Adds ``prev_end_time``, the end of the play just before in the user's order."""
-    seq = user_sequence(timed, hot_user_plays)
-    return previous_values(seq, {"prev_end_time": "end_time_seconds"}).drop(SLICE)
+    return previous_values(with_slices(timed), {"prev_end_time": "end_time_seconds"}).drop(SLICE)
 
 
 def gap_minutes(start: Column, prev_end: Column) -> Column:
@@ -81,9 +73,7 @@ def binge_flag(gap: Column, min_gap: float = MIN_GAP, max_gap: float = MAX_GAP)
     return F.coalesce((gap > F.lit(min_gap)) & (gap < F.lit(max_gap)), F.lit(False))
 
 
-def _flagged_sequence(
-    plays: DataFrame, min_gap: float, max_gap: float, tz: str, hot_user_plays: int
-) -> UserSequence:
+def _flagged_sequence(plays: DataFrame, min_gap: float, max_gap: float, tz: str) -> DataFrame:
     start = epoch_seconds(F.col("timestamp"), tz)
     timed = plays.select(
         "user_id",
@@ -92,9 +82,8 @@ def _flagged_sequence(
         "timestamp",
         start.alias("_start"),
     ).withColumn("end_time_seconds", _end_time(F.col("_start"), F.col("duration_watched")))
-    seq = user_sequence(timed, hot_user_plays)
     linked = previous_values(
-        seq,
+        with_slices(timed),
         {
             "prev_timestamp": "timestamp",
             "prev_end_time": "end_time_seconds",
@@ -103,7 +92,7 @@ def _flagged_sequence(
         },
     )
     gap = gap_minutes(F.col("_start"), F.col("prev_end_time"))
-    flagged = linked.select(
+    return linked.select(
         "user_id",
         "movie_id",
         "duration_watched",
@@ -117,7 +106,6 @@ def _flagged_sequence(
         "_prev_movie",
         "_prev_duration",
     )
-    return seq.with_rows(flagged)
 
 
 def flag_binges(
@@ -125,11 +113,10 @@ def flag_binges(
     min_gap: float = MIN_GAP,
     max_gap: float = MAX_GAP,
     tz: str = "UTC",
-    hot_user_plays: int = HOT_USER_PLAYS,
 ) -> DataFrame:
     """Every play with ``prev_timestamp``, ``end_time_seconds``, ``prev_end_time``,
     ``diff_minutes`` and ``is_binge``; repeats kept."""
-    return _flagged_sequence(plays, min_gap, max_gap, tz, hot_user_plays).rows.select(*FLAGGED_COLUMNS)
+    return _flagged_sequence(plays, min_gap, max_gap, tz).select(*FLAGGED_COLUMNS)
 
 
 def user_timeline(flagged: DataFrame, user_ids: Iterable[int] = (KIOSK_USER,)) -> DataFrame:
@@ -187,7 +174,6 @@ def binge_sessions(
     min_gap: float = MIN_GAP,
     max_gap: float = MAX_GAP,
     tz: str = "UTC",
-    hot_user_plays: int = HOT_USER_PLAYS,
 ) -> DataFrame:
     """Runs of a user's consecutive plays in which every play after the first is a
     binge, two plays or more: ``user_id, session_start, plays, total_minutes``.
@@ -196,7 +182,7 @@ def binge_sessions(
     of such plays up to it.  The first play of a run has the smallest timestamp
     text of the run, because the order starts with that text.
     """
-    flagged = _flagged_sequence(plays, min_gap, max_gap, tz, hot_user_plays)
+    flagged = _flagged_sequence(plays, min_gap, max_gap, tz)
     runs = running_count(
         flagged, ~F.col("is_binge"), "_run", tie_break=("prev_timestamp", "_prev_movie", "_prev_duration")
     )

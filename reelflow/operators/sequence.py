@@ -1,33 +1,22 @@
 """Per-user play order that stays parallel when one user holds much of the data.
 
-Binge detection compares each play with the play just before it in the user's
-order (timestamp text, then title, then duration).  A plain window partitioned by
-user sends all plays of a user to one task; a shared kiosk account with a large
-share of all lines would make that task the whole job.
-
-So users with more than ``hot_user_plays`` plays are found first, with one
-aggregate whose result has at most ``plays / hot_user_plays`` rows (the way
-``pivot`` finds its values before planning).  Without such users the order is a
-plain window per user.  Otherwise every user is given a slice key: a prefix of the
-timestamp text (to the minute) for hot users, the empty text for the others.  A
-prefix of a string never sorts after the prefix of a larger string, so slices
-follow the user's order; the window runs per (user, slice), and each slice's last
-row is handed to the first row of the next slice through a small table with one
-row per slice of a hot user.
+Binge detection compares each play with the play just before it in the user's order
+(timestamp text, then title, then duration).  A plain window per user would sort all
+plays of a shared account in one task, so every user's plays are cut into slices: one
+for each minute of the timestamp text.  A timestamp too short to name a minute, such as
+an unreadable one, is cut by title as well.  Slices follow the user's order, so each is
+sorted on its own, and its last play is handed to the first play of the user's next
+slice.  The table that carries these plays has one row per slice: at most one per minute
+of the log's time span for any user, however many plays there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Plays above which a user's sequence is sliced (about the work one task sorts
-# comfortably).
-HOT_USER_PLAYS = 2_000_000
-
 # Length of the timestamp prefix that names a slice: yyyy-MM-dd HH:mm.
 SLICE_PREFIX = 16
 
@@ -37,61 +26,29 @@ PLAY_SEQUENCE = ("timestamp", "movie_id", "duration_watched")
 SLICE = "_slice"
 
 
-@dataclass(frozen=True)
-class UserSequence:
-    """Rows with a ``_slice`` column, and whether any user is split in slices."""
-
-    rows: DataFrame
-    sliced: bool
-
-    def with_rows(self, rows: DataFrame) -> "UserSequence":
-        return UserSequence(rows, self.sliced)
-
+def with_slices(plays: DataFrame) -> DataFrame:
+    """Adds ``_slice``, whose order agrees with that of the user's plays."""
+    ts = F.col("timestamp")
+    beyond = F.length(ts) > SLICE_PREFIX
+    title = F.when(beyond, F.lit(0).cast("bigint")).otherwise(F.col("movie_id"))
+    # Of two texts with the same prefix, the one that goes on comes later.
+    key = F.struct(F.substring(ts, 1, SLICE_PREFIX).alias("minute"), beyond.alias("beyond"), title.alias("title"))
+    return plays.withColumn(SLICE, key)
 
-def _order(tie_break: Sequence[str] = ()) -> list[Column]:
-    return [F.col(c) for c in (*PLAY_SEQUENCE, *tie_break)]
 
+def _window(tie_break: Sequence[str] = ()) -> Window:
+    return Window.partitionBy("user_id", SLICE).orderBy(*PLAY_SEQUENCE, *tie_break)
 
-def _window(seq: UserSequence, tie_break: Sequence[str] = ()) -> Window:
-    keys = ["user_id", SLICE] if seq.sliced else ["user_id"]
-    return Window.partitionBy(*keys).orderBy(*_order(tie_break))
 
+def _carried(staged: DataFrame, tail: Column, combine) -> DataFrame:
+    """Per (user, slice) the value ``_before`` that earlier slices hand on.
 
-def find_hot_users(plays: DataFrame, hot_user_plays: int = HOT_USER_PLAYS) -> list[int]:
-    """Ids of users with more than ``hot_user_plays`` plays.
-
-    Runs one aggregate (combined per task before the shuffle); the result has at
-    most ``plays / hot_user_plays`` ids.
+    ``tail`` is taken from each slice's last row, and ``combine`` turns it into the
+    carried value over the user's slices in order.
     """
-    counts = plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("_plays"))
-    return [r.user_id for r in counts.where(F.col("_plays") > hot_user_plays).select("user_id").collect()]
-
-
-def user_sequence(plays: DataFrame, hot_user_plays: int = HOT_USER_PLAYS) -> UserSequence:
-    """Prepare ``plays`` for per-user ordering, slicing the users that are hot."""
-    hot = find_hot_users(plays, hot_user_plays)
-    if not hot:
-        return UserSequence(plays.withColumn(SLICE, F.lit("")), sliced=False)
-    hot_ids = plays.sparkSession.createDataFrame([(u,) for u in hot], "user_id bigint")
-    flagged = plays.join(F.broadcast(hot_ids.withColumn("_hot", F.lit(True))), "user_id", "left")
-    slice_key = F.when(F.col("_hot"), F.substring(F.col("timestamp"), 1, SLICE_PREFIX)).otherwise(F.lit(""))
-    return UserSequence(flagged.select(*plays.columns, slice_key.alias(SLICE)), sliced=True)
-
-
-def _slice_boundaries(staged: DataFrame, value: Column, combine) -> DataFrame:
-    """Per (user, slice) the value carried in from earlier slices, where there is one.
-
-    ``staged`` is a window output with ``_slice_tail``; ``value`` is taken from each
-    slice's last row and ``combine`` turns it into the carried value over the user's
-    slices in order.  Only hot users have more than one slice, so only their rows
-    are kept: the test on the slice key is pushed below the window, and this branch
-    sorts the hot users' plays alone.  The table has one row per slice of a hot user.
-    """
-    hot_tail = (F.col(SLICE) != F.lit("")) & F.col("_slice_tail")
-    tails = staged.where(hot_tail).select("user_id", SLICE, value.alias("_tail"))
+    tails = staged.where("_slice_tail").select("user_id", SLICE, tail.alias("_tail"))
     over_slices = Window.partitionBy("user_id").orderBy(SLICE)
-    carried = combine(F.col("_tail"), over_slices)
-    return tails.select("user_id", SLICE, carried.alias("_before")).where(F.col("_before").isNotNull())
+    return tails.select("user_id", SLICE, combine(F.col("_tail"), over_slices).alias("_before"))
 
 
 def _previous(tail: Column, over: Window) -> Column:
@@ -102,50 +59,40 @@ def _sum_of_earlier(tail: Column, over: Window) -> Column:
     return F.sum(tail).over(over.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def previous_values(seq: UserSequence, carry: Mapping[str, str]) -> DataFrame:
-    """Adds, for each ``new name -> source column`` of ``carry``, the source value of
-    the play just before in the user's order (null for the user's first play).
-    The result keeps ``_slice``."""
-    names = list(carry)
-    sources = [carry[n] for n in names]
-    w = _window(seq)
-    lags = [F.lag(src).over(w).alias(name) for name, src in zip(names, sources)]
-    if not seq.sliced:
-        return seq.rows.select("*", *lags)
-    staged = seq.rows.select(
+def previous_values(rows: DataFrame, carry: Mapping[str, str]) -> DataFrame:
+    """Adds to sliced rows, for each ``new name -> source column`` of ``carry``, the source
+    value of the play just before in the user's order (null for the user's first play)."""
+    w = _window()
+    staged = rows.select(
         "*",
-        *lags,
+        *[F.lag(source).over(w).alias(name) for name, source in carry.items()],
         (F.row_number().over(w) == 1).alias("_slice_head"),
         F.lead(F.lit(1)).over(w).isNull().alias("_slice_tail"),
     )
-    tail_values = F.struct(*[F.col(src).alias(f"_v{i}") for i, src in enumerate(sources)])
-    before = _slice_boundaries(staged, tail_values, _previous)
+    # The whole row is carried: both branches then read the same columns and share one shuffle.
+    before = _carried(staged, F.struct(*rows.columns), _previous)
     joined = staged.join(before, ["user_id", SLICE], "left")
     return joined.select(
-        *seq.rows.columns,
+        *rows.columns,
         *[
-            F.when(F.col("_slice_head"), F.col("_before").getField(f"_v{i}")).otherwise(F.col(name)).alias(name)
-            for i, name in enumerate(names)
+            F.when(F.col("_slice_head"), F.col("_before").getField(source)).otherwise(F.col(name)).alias(name)
+            for name, source in carry.items()
         ],
     )
 
 
-def running_count(seq: UserSequence, mark: Column, name: str, tie_break: Sequence[str] = ()) -> DataFrame:
-    """Adds ``name``: how many plays at or before each play, in the user's order,
-    have ``mark`` true.  Slices after the first add the totals of earlier slices.
+def running_count(rows: DataFrame, mark: Column, name: str, tie_break: Sequence[str] = ()) -> DataFrame:
+    """Adds ``name`` to sliced rows: how many plays at or before each play, in the user's
+    order, have ``mark`` true.
 
     Plays equal in the order are ranked by ``tie_break``; when ``mark`` was derived
     from a previous window, pass the previous play's order key, so that among equal
     plays the one that followed a different play comes first, as it did there.
     """
+    w = _window(tie_break)
     hits = F.when(mark, F.lit(1)).otherwise(F.lit(0))
-    w = _window(seq, tie_break)
     local = F.sum(hits).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if not seq.sliced:
-        return seq.rows.select("*", local.alias(name))
-    staged = seq.rows.select("*", local.alias("_local"), F.lead(F.lit(1)).over(w).isNull().alias("_slice_tail"))
-    before = _slice_boundaries(staged, F.col("_local"), _sum_of_earlier)
+    staged = rows.select("*", local.alias("_local"), F.lead(F.lit(1)).over(w).isNull().alias("_slice_tail"))
+    before = _carried(staged, F.col("_local"), _sum_of_earlier)
     joined = staged.join(before, ["user_id", SLICE], "left")
-    return joined.select(
-        *seq.rows.columns, (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))).alias(name)
-    )
+    return joined.select(*rows.columns, (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))).alias(name))

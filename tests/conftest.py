@@ -31,7 +31,3 @@ def data_root() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="reelflow-run-")
-
-
-def lines_df(spark, lines):
-    return spark.createDataFrame([(v,) for v in lines], "value string")

@@ -9,7 +9,7 @@ from collections import Counter
 from reelflow.operators import binge, catalog, logs, plays, viewing
 from reelflow.sources.catalog_csv import read_catalog_csv
 
-from conftest import lines_df
+from frames import lines_df
 from fixtures import DIRTY_CATALOG, DIRTY_PLAY_LINES, EDGE_CATALOG, EDGE_LOG, ODD_VALID_PLAYS
 
 LOG = EDGE_LOG + DIRTY_PLAY_LINES + [line for line, _ in ODD_VALID_PLAYS]

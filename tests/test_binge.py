@@ -1,8 +1,4 @@
-"""Binge detection: hand-checked gaps, and random data against a brute-force model.
-
-The sliced plan (used for users with very many plays) is forced with a tiny
-``hot_user_plays`` and must give exactly the rows of the plain plan.
-"""
+"""Binge detection: hand-checked gaps, and random data against a brute-force model."""
 
 import random
 from collections import Counter, defaultdict
@@ -11,9 +7,8 @@ from datetime import datetime, timezone
 import pytest
 
 from reelflow.operators import binge, logs, plays
-from reelflow.operators.sequence import find_hot_users
 
-from conftest import lines_df
+from frames import lines_df
 from fixtures import EDGE_LOG
 
 PLAY_SCHEMA = "user_id long, movie_id long, duration_watched long, timestamp string"
@@ -135,8 +130,8 @@ def _random_plays(seed, n=400):
         user = rng.choice([1, 2, 3, 7])
         minute = rng.randrange(0, 600)
         ts = f"2026-01-05 {minute // 60 + 6:02d}:{minute % 60:02d}:{rng.choice([0, 0, 30]):02d}"
-        if rng.random() < 0.05:
-            ts = rng.choice(["nope", "2026-01-05", "2026-02-30 10:00:00", "2026-01-05T10:00:00"])
+        if rng.random() < 0.15:
+            ts = rng.choice(["", "nope", "2026-01-05 08:00", "2026-01-05", "2026-02-30 10:00:00", "2026-01-05T10:00:00"])
         row = (user, rng.choice([5, 6, 7]), rng.choice([-5, 0, 3, 10, 15, 30]), ts)
         out.append(row)
         if rng.random() < 0.1:
@@ -149,25 +144,16 @@ def _key(row):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("hot_user_plays", [3, 2_000_000])
-def test_flags_and_sessions_match_the_model(spark, seed, hot_user_plays):
+def test_flags_and_sessions_match_the_model(spark, seed):
     rows = _random_plays(seed)
     df = spark.createDataFrame(rows, PLAY_SCHEMA).repartition(5)
     expected_flags, expected_sessions = _model(rows)
-    flagged = binge.flag_binges(df, hot_user_plays=hot_user_plays)
+    flagged = binge.flag_binges(df)
     assert sorted(map(tuple, flagged.collect()), key=_key) == sorted(expected_flags, key=_key)
-    sessions = binge.binge_sessions(df, hot_user_plays=hot_user_plays)
+    sessions = binge.binge_sessions(df)
     assert Counter(map(tuple, sessions.collect())) == Counter(expected_sessions)
 
 
-def test_sliced_plan_is_used_for_hot_users(spark):
-    df = spark.createDataFrame(_random_plays(4), PLAY_SCHEMA)
-    assert sorted(find_hot_users(df, 50)) == [1, 2, 3, 7]
-    assert find_hot_users(df, 10_000) == []
-    plan = binge.flag_binges(df, hot_user_plays=50)._jdf.queryExecution().executedPlan().toString()
-    assert "_slice" in plan
-
-
 def test_gap_quantiles_ranks_on_the_tables(spark, data_root):
     from reelflow.plans import binge as reports
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import catalog
 from reelflow.sources.catalog_csv import malformed_catalog_lines, read_catalog_csv
 
-from conftest import lines_df
+from frames import lines_df
 from fixtures import DIRTY_CATALOG, EDGE_CATALOG
 
 

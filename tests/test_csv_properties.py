@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from reelflow.sources.catalog_csv import HEADER, malformed_catalog_lines, read_catalog_csv
 
-from conftest import lines_df
+from frames import lines_df
 
 _FIELD = r'(?:"[^"]*"|[^,"]*)'
 _RECORD = re.compile(_FIELD + r"(?:," + _FIELD + r")*")

@@ -11,7 +11,7 @@ from reelflow.operators import logs
 from reelflow.plans import jobs
 from reelflow.sources.outputs import read_text_lines
 
-from conftest import lines_df
+from frames import lines_df
 from fixtures import EDGE_LOG
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from reelflow.operators import logs, plays
 
-from conftest import lines_df
+from frames import lines_df
 
 _INT = re.compile(r"[+-]?[0-9]+")
 

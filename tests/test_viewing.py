@@ -9,7 +9,7 @@ from reelflow.functions.timeparse import leading_year
 from reelflow.operators import logs, plays, viewing
 from reelflow.sources.catalog_csv import read_catalog_csv
 
-from conftest import lines_df
+from frames import lines_df
 from fixtures import EDGE_CATALOG, EDGE_LOG
 
 

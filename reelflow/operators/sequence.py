@@ -27,13 +27,17 @@ SLICE = "_slice"
 
 
 def with_slices(plays: DataFrame) -> DataFrame:
-    """Adds ``_slice``, whose order agrees with that of the user's plays."""
+    """Adds ``_slice``, whose order agrees with that of the user's plays.
+
+    Plays have a user; saying so here gives both readers of the rows the same filter,
+    and with it the same scan and shuffle.
+    """
     ts = F.col("timestamp")
     beyond = F.length(ts) > SLICE_PREFIX
     title = F.when(beyond, F.lit(0).cast("bigint")).otherwise(F.col("movie_id"))
     # Of two texts with the same prefix, the one that goes on comes later.
     key = F.struct(F.substring(ts, 1, SLICE_PREFIX).alias("minute"), beyond.alias("beyond"), title.alias("title"))
-    return plays.withColumn(SLICE, key)
+    return plays.where(F.col("user_id").isNotNull()).withColumn(SLICE, key)
 
 
 def _window(tie_break: Sequence[str] = ()) -> Window:

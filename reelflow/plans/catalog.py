@@ -70,14 +70,14 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Catalog records from CSV lines: header and empty lines skipped; a line is kept
-# when it is a comma-separated list of plain or double-quoted fields, has six
-# fields and an empty or signed 64-bit integer id.
+# when its double quotes match and it has six fields (commas between quotes do not
+# count) and an empty or signed 64-bit integer id.
 CATALOG_CTE = r"""
 catalog_records AS (
   SELECT value,
-         CASE WHEN regexp_full_match(value, '(?:"[^"]*"|[^,"]*)(?:,(?:"[^"]*"|[^,"]*))*')
-              THEN list_transform(regexp_extract_all(',' || value, ',("[^"]*"|[^,"]*)', 1),
-                                  lambda x: nullif(CASE WHEN starts_with(x, '"') THEN substr(x, 2, length(x) - 2)
+         CASE WHEN (length(value) - length(replace(value, '"', ''))) % 2 = 0
+              THEN list_transform(regexp_extract_all(',' || value, ',([^,"]*(?:"[^"]*"[^,"]*)*)', 1),
+                                  lambda x: nullif(CASE WHEN regexp_full_match(x, '"[^"]*"') THEN substr(x, 2, length(x) - 2)
                                                    ELSE x END, ''))
          END AS f
   FROM catalog_lines

@@ -136,9 +136,13 @@ def run_genre_ranking(lines: DataFrame, catalog: DataFrame, k: int = 10, reuse:
     )
 
 
-def genre_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top 10 genres by minutes watched over a data folder."""
-    return run_genre_ranking(log_lines(spark, data_dir), raw_catalog(spark, data_dir)).ranking
+def genre_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The genre-ranking job over a data folder: returns the top 10 genres by minutes
+    watched and writes the row counts of its stages to ``stage_counts`` in ``output_dir``."""
+    target = output_dir or fresh_output_dir(spark, "genre-ranking")
+    result = run_genre_ranking(log_lines(spark, data_dir), raw_catalog(spark, data_dir), reuse=True)
+    result.stages.write.mode("overwrite").parquet(f"{target}/stage_counts")
+    return result.ranking
 
 
 @dataclass
@@ -170,9 +174,15 @@ def run_binge_report(
     )
 
 
-def binge_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top 10 users by binge plays over a data folder."""
-    return run_binge_report(log_lines(spark, data_dir)).ranking
+def binge_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The binge job over a data folder: returns the top 10 users by binge plays and
+    writes the shared account's plays and all overlapping plays to ``timeline`` and
+    ``overlaps`` in ``output_dir``."""
+    target = output_dir or fresh_output_dir(spark, "binge-report")
+    result = run_binge_report(log_lines(spark, data_dir), reuse=True)
+    result.timeline.write.mode("overwrite").parquet(f"{target}/timeline")
+    result.overlaps.write.mode("overwrite").parquet(f"{target}/overlaps")
+    return result.ranking
 
 
 LOG_HEALTH_SQL = _LOG_HEALTH_SQL

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from reelflow import schemas
@@ -114,6 +113,8 @@ def start_warehouse_export(
     the Parquet warehouse at ``path`` partitioned by year and country."""
     plays = play_ops.parse_plays(log_ops.info_lines(lines))
     rows = viewing_ops.with_year(viewing_ops.enrich_plays(plays, _static(catalog)))
+    # One task writes each partition of a batch, so a batch adds one file to it.
+    rows = rows.repartition(*WAREHOUSE_PARTITIONS)
     writer = rows.writeStream.format("parquet").outputMode("append").partitionBy(*WAREHOUSE_PARTITIONS).option(
         "path", path
     )
@@ -143,11 +144,10 @@ def start_binge_counts(
 
     A late play changes its own gap and that of the play after it, so counts are
     not additive.  Every batch (1) writes its plays to ``store``, partitioned by user
-    bucket and batch id (a replayed batch replaces its own files); (2) recomputes
-    the counts of the users it touched from all their stored plays; and (3)
-    replaces the touched buckets of ``table`` with those counts plus the unchanged
-    counts of the bucket's other users.  A replay gives the same table: touched
-    users come from the store, and the other users' counts do not change in a batch.
+    bucket and batch id, and (2) recounts the users it touched from all their stored
+    plays and writes these counts to a partition of its own in ``table``.  Earlier counts
+    are never changed; a user's latest one holds.  A batch that is stopped anywhere and
+    replayed replaces only what it wrote itself.
     """
     plays = play_ops.parse_plays(log_ops.info_lines(lines))
 
@@ -161,46 +161,26 @@ def start_binge_counts(
             .parquet(store)
         )
         stored = spark.read.schema(_STORE_SCHEMA).parquet(store)
-        # The batch's users (at most its plays) feed four steps: kept for this
-        # batch only, and recomputed from the store if an executor is lost.
-        users = stored.where(F.col("batch") == F.lit(batch_id)).select("user_id", "bucket").distinct().persist()
-        try:
-            _replace_counts(spark, stored, users, table, buckets)
-        finally:
-            users.unpersist()
+        (
+            _recount(stored, batch_id)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(table)
+        )
 
     writer = plays.writeStream.foreachBatch(update)
     return _start(writer, checkpoint, available_now)
 
 
-def _replace_counts(spark: SparkSession, stored: DataFrame, users: DataFrame, table: str, buckets: int) -> None:
-    """Recompute the counts of ``users`` from ``stored`` and replace their buckets
-    of ``table``, keeping the other users' counts of those buckets."""
-    touched = users.select("bucket").distinct()
-    history = stored.join(touched, "bucket", "left_semi").join(users.select("user_id"), "user_id", "left_semi")
-    counts = binge_ops.binge_counts(binge_ops.flag_binges(history.drop("bucket", "batch")))
-    fresh = counts.select("user_id", "binge_count", _user_bucket(buckets).alias("bucket"))
-    kept = _current_counts(spark, table).join(touched, "bucket", "left_semi").join(
-        users.select("user_id"), "user_id", "left_anti"
-    )
-    # A marker row per touched bucket makes the rewrite replace buckets whose users
-    # no longer have any binge.
-    markers = touched.select(
-        F.lit(None).cast("bigint").alias("user_id"), F.lit(0).cast("bigint").alias("binge_count"), "bucket"
+def _recount(stored: DataFrame, batch_id: int) -> DataFrame:
+    """Binge counts, zero included, of the users with plays in batch ``batch_id``."""
+    users = stored.where(F.col("batch") == F.lit(batch_id)).select("user_id", "bucket").distinct()
+    history = stored.join(users, ["bucket", "user_id"], "left_semi").drop("bucket", "batch")
+    counts = binge_ops.binge_counts(binge_ops.flag_binges(history))
+    return users.join(counts, "user_id", "left").select(
+        "user_id", F.coalesce("binge_count", F.lit(0)).alias("binge_count"), F.lit(batch_id).cast("bigint").alias("batch")
     )
-    ensure_checkpoint_dir(spark)
-    # The rows are materialised first: the write replaces partitions this plan reads.
-    rows = fresh.unionByName(kept).unionByName(markers).checkpoint(eager=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-
-
-def _current_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of the binge count table, markers excluded; empty before the first batch."""
-    schema = "user_id bigint, binge_count bigint, bucket int"
-    try:
-        return spark.read.schema(schema).parquet(table).where(F.col("user_id").isNotNull())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
 
 
 _STORE_SCHEMA = "user_id bigint, movie_id bigint, duration_watched bigint, timestamp string, bucket int, batch bigint"
@@ -213,9 +193,6 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 def read_binge_counts(spark: SparkSession, table: str) -> DataFrame:
     """The current binge counts per user written by :func:`start_binge_counts`."""
-    return (
-        spark.read.schema("user_id bigint, binge_count bigint, bucket int")
-        .parquet(table)
-        .where(F.col("user_id").isNotNull())
-        .select("user_id", "binge_count")
-    )
+    counts = spark.read.schema("user_id bigint, binge_count bigint, batch bigint").parquet(table)
+    latest = counts.groupBy("user_id").agg(F.max_by("binge_count", "batch").alias("binge_count"))
+    return latest.where(F.col("binge_count") > 0)

@@ -21,24 +21,28 @@ def edge_plays(spark):
 
 def test_gaps_and_bounds(spark, edge_plays):
     rows = {(r.user_id, r.timestamp): r for r in binge.flag_binges(edge_plays).collect()}
-    assert rows[(1, "2025-11-13 18:00:00")].diff_minutes is None
-    assert rows[(1, "2025-11-13 18:00:00")].is_binge is False
-    assert (rows[(1, "2025-11-13 18:50:00")].diff_minutes, rows[(1, "2025-11-13 18:50:00")].is_binge) == (10.0, True)
-    assert (rows[(1, "2025-11-13 19:20:00")].diff_minutes, rows[(1, "2025-11-13 19:20:00")].is_binge) == (0.0, False)
-    assert (rows[(1, "2025-11-13 19:50:00")].diff_minutes, rows[(1, "2025-11-13 19:50:00")].is_binge) == (20.0, False)
-    assert (rows[(1, "2025-11-13 20:19:30")].diff_minutes, rows[(1, "2025-11-13 20:19:30")].is_binge) == (19.5, True)
-    assert (rows[(999, "2025-01-01 00:00:00")].diff_minutes, rows[(999, "2025-01-01 00:00:00")].is_binge) == (-30.0, False)
-    assert rows[(999, "2025-01-01 00:00:30")].diff_minutes == 5.5
-    assert rows[(999, "2025-01-01 00:00:00")].prev_timestamp == "2024-12-31 23:00:00"
+    gaps = {key: (r.diff_minutes, r.is_binge) for key, r in rows.items()}
+    assert gaps == {
+        (1, "2026-02-03 07:15:00"): (None, False),
+        (1, "2026-02-03 07:46:00"): (6.0, True),
+        (1, "2026-02-03 08:30:00"): (0.0, False),
+        (1, "2026-02-03 09:40:00"): (20.0, False),
+        (1, "2026-02-03 10:11:30"): (19.5, True),
+        (2, "nope"): (None, False),
+        (41, "2023-06-17 14:20:00"): (None, False),
+        (41, "2023-06-17 14:55:00"): (-20.0, False),
+        (41, "2023-06-17 14:57:30"): (7.5, True),
+    }
+    assert rows[(41, "2023-06-17 14:55:00")].prev_timestamp == "2023-06-17 14:20:00"
     assert rows[(2, "nope")].end_time_seconds is None
     counts = {r.user_id: r.binge_count for r in binge.binge_counts(binge.flag_binges(edge_plays)).collect()}
-    assert counts == {1: 2, 999: 1}
+    assert counts == {1: 2, 41: 1}
 
 
 def test_end_time_ignores_the_session_zone(spark, edge_plays):
-    row = binge.with_end_time(edge_plays).where("user_id = 1 and movie_id = 1").first()
-    start = datetime(2025, 11, 13, 18, 0, tzinfo=timezone.utc).timestamp()
-    assert row.end_time_seconds == int(start) + 40 * 60
+    row = binge.with_end_time(edge_plays).where("user_id = 1 and movie_id = 2").first()
+    start = datetime(2026, 2, 3, 7, 15, tzinfo=timezone.utc).timestamp()
+    assert row.end_time_seconds == int(start) + 25 * 60
 
 
 def test_end_time_in_another_zone(spark):
@@ -56,24 +60,24 @@ def test_inexact_timestamps_have_no_end(spark, text):
 def test_reports(spark, edge_plays):
     flagged = binge.flag_binges(edge_plays)
     overlaps = [tuple(r) for r in binge.overlapping_plays(flagged).collect()]
-    assert overlaps == [(999, "2025-01-01 00:00:00", -30.0, False)]
-    timeline = [r.timestamp for r in binge.user_timeline(flagged, [999]).collect()]
-    assert timeline == ["2024-12-31 23:00:00", "2025-01-01 00:00:00", "2025-01-01 00:00:30"]
+    assert overlaps == [(41, "2023-06-17 14:55:00", -20.0, False)]
+    timeline = [r.timestamp for r in binge.user_timeline(flagged, [41]).collect()]
+    assert timeline == ["2023-06-17 14:20:00", "2023-06-17 14:55:00", "2023-06-17 14:57:30"]
     top = [tuple(r) for r in binge.top_bingers(binge.binge_counts(flagged), 3).collect()]
-    assert top == [(1, 2), (999, 1)]
+    assert top == [(1, 2), (41, 1)]
     summary = {r.user_id: tuple(r)[1:] for r in binge.user_watch_summary(flagged).collect()}
-    assert summary[1] == (5, 95, 2, 0, "2025-11-13 18:00:00", "2025-11-13 20:19:30")
-    assert summary[999] == (3, 100, 1, 1, "2024-12-31 23:00:00", "2025-01-01 00:00:30")
+    assert summary[1] == (5, 136, 2, 0, "2026-02-03 07:15:00", "2026-02-03 10:11:30")
+    assert summary[41] == (3, 65, 1, 1, "2023-06-17 14:20:00", "2023-06-17 14:57:30")
 
 
 def test_sessions(spark, edge_plays):
     sessions = sorted(tuple(r) for r in binge.binge_sessions(edge_plays).collect())
-    assert sessions == [(1, "2025-11-13 18:00:00", 2, 70), (1, "2025-11-13 19:50:00", 2, 15), (999, "2025-01-01 00:00:00", 2, 10)]
+    assert sessions == [(1, "2026-02-03 07:15:00", 2, 69), (1, "2026-02-03 09:40:00", 2, 17), (41, "2023-06-17 14:55:00", 2, 10)]
 
 
 def test_gap_quantiles(spark, edge_plays):
     row = binge.gap_quantiles(binge.flag_binges(edge_plays)).first()
-    gaps = sorted([10.0, 0.0, 20.0, 19.5, -30.0, 5.5])
+    gaps = sorted([6.0, 0.0, 20.0, 19.5, -20.0, 7.5])
     assert row.p50 in gaps and row.p90 in gaps and row.p99 in gaps
     assert row.p50 <= row.p90 <= row.p99
 
@@ -169,14 +173,30 @@ def test_gap_quantiles_ranks_on_the_tables(spark, data_root):
 
 def test_title_binge_share(spark, edge_plays):
     rows = {r.movie_id: (r.plays, r.binge_plays, r.binge_share) for r in binge.title_binge_share(binge.flag_binges(edge_plays)).collect()}
-    assert rows == {1: (3, 0, 0.0), 2: (2, 1, 0.5), 3: (2, 1, 0.5), 4: (1, 0, 0.0), 77: (1, 1, 1.0)}
+    assert rows == {1: (3, 1, 1 / 3), 2: (2, 1, 0.5), 3: (2, 0, 0.0), 4: (1, 0, 0.0), 77: (1, 1, 1.0)}
 
 
 def test_binge_session_lengths(spark, edge_plays):
     rows = [tuple(r) for r in binge.binge_session_lengths(binge.binge_sessions(edge_plays)).collect()]
-    assert rows == [(2, 3, 2, 95)]
+    assert rows == [(2, 3, 2, 96)]
 
 
 def test_binge_hours(spark, edge_plays):
     rows = {r.hour: (r.plays, r.binge_plays) for r in binge.binge_hours(binge.flag_binges(edge_plays)).collect()}
-    assert rows == {18: (2, 1), 19: (2, 0), 20: (1, 1), 23: (1, 0), 0: (2, 1), None: (1, 0)}
+    assert rows == {7: (2, 1), 8: (1, 0), 9: (1, 0), 10: (1, 1), 14: (3, 1), None: (1, 0)}
+
+
+def test_previous_plays(spark):
+    # Made-up plays of two users; the first play of user 7 has no readable time.
+    rows = [(7, 1, 30, ""), (7, 2, 10, "2026-01-05 10:00:00"), (7, 1, 5, "2026-01-05 10:15:00"), (8, 1, 5, "2026-01-05 10:15:00")]
+    df = spark.createDataFrame(rows, PLAY_SCHEMA)
+    starts = {(r.user_id, r.timestamp): r.prev_timestamp for r in binge.with_prev_start(df).collect()}
+    assert starts == {
+        (7, ""): None,
+        (7, "2026-01-05 10:00:00"): "",
+        (7, "2026-01-05 10:15:00"): "2026-01-05 10:00:00",
+        (8, "2026-01-05 10:15:00"): None,
+    }
+    ends = binge.with_prev_end(binge.with_end_time(df))
+    gaps = {(r.user_id, r.timestamp): r.diff_minutes for r in binge.with_gap_minutes(ends).collect()}
+    assert gaps == {(7, ""): None, (7, "2026-01-05 10:00:00"): None, (7, "2026-01-05 10:15:00"): 5.0, (8, "2026-01-05 10:15:00"): None}

@@ -144,3 +144,12 @@ def test_csv_field_edges(spark):
         24: ("Spaces ", " Drama ", "$1.00 ", " 2020 ", "ES "),
     }
     assert [r.value for r in malformed_catalog_lines(lines_df(spark, lines)).collect()] == [lines[5]]
+
+
+def test_any_line_can_be_judged(spark):
+    # Made-up lines: far too many fields, and quotes inside a field.
+    long = "1" + "," * 100_000
+    quoted = '1,The "Big" One,Drama,$1.00,2020-01-01,ES'
+    lines = lines_df(spark, [long, quoted])
+    assert [r.value for r in malformed_catalog_lines(lines).collect()] == [long]
+    assert [r.title for r in read_catalog_csv(lines).collect()] == ['The "Big" One']

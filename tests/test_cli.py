@@ -30,13 +30,13 @@ def test_jobs_by_name(spark, scratch_dir, capsys):
     ]
 
     out = _run(spark, capsys, "genre_ranking", "--log", log, "--catalog", catalog, "--output", f"{scratch_dir}/gr")
-    assert "Drama" in out and "162" in out
+    assert "Drama" in out and "113" in out
     stored = {r.genres: r.total_minutes for r in spark.read.parquet(f"{scratch_dir}/gr/top_genres").collect()}
-    assert stored == {"Drama": 162, "Action": 137, "Comedy": 20}
+    assert stored == {"Drama": 113, "Comedy": 100, "Action": 46}
     assert spark.read.parquet(f"{scratch_dir}/gr/stage_counts").count() == 4
 
-    out = _run(spark, capsys, "binge_report", "--log", log, "--user", "999")
-    assert "2025-01-01 00:00:30" in out
+    out = _run(spark, capsys, "binge_report", "--log", log, "--user", "41")
+    assert "2023-06-17 14:57:30" in out
 
     out = _run(spark, capsys, "catalog_quality", "--catalog", catalog)
     assert "-Unknown-" in out

@@ -40,10 +40,14 @@ def test_no_python_evaluation(spark, data_dir, report):
         assert node not in plan
 
 
-def test_binge_ranking_shuffles_once(spark, data_dir):
-    # The window's partitioning by user is reused by the per-user count.
-    plan = _plan(binge.top_bingers(spark, data_dir))
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_binge_detection_reads_the_log_once(spark, data_dir):
+    # The plays and what their slices hand on share one scan and shuffle.
+    flagged = binge.flag_binges(spark, data_dir)
+    flagged.count()
+    flagged.collect()
+    final = _plan(flagged).split("Initial Plan")[0]
+    assert final.count("Scan parquet") == 1
+    assert "ReusedExchange" in final
 
 
 def test_forced_broadcast_join(spark, data_dir):

@@ -5,6 +5,7 @@ checkpoint with the rest.  The final tables must equal the batch results.
 """
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,8 @@ def test_warehouse_export_stream(spark, log, catalog, scratch_dir):
     expected = viewing.with_year(viewing.enrich_plays(plays.parse_plays(logs.info_lines(log)), catalog))
     expected = expected.withColumn("country", F.nullif(F.col("country"), F.lit("")))
     assert _rows(read_partitioned_parquet(spark, path, schemas.WAREHOUSE)) == _rows(expected)
+    batches = len([p for p in Path(f"{scratch_dir}/c/commits").iterdir() if p.name.isdigit()])
+    assert all(len(list(folder.glob("*.parquet"))) <= batches for folder in Path(path).glob("year=*/country=*"))
 
 
 def test_binge_counts_stream_with_late_plays(spark, log, scratch_dir):
@@ -117,6 +120,25 @@ def test_binge_counts_fall_when_a_late_play_breaks_a_chain(spark, scratch_dir):
     assert jobs.read_binge_counts(spark, f"{scratch_dir}/t").count() == 0
 
 
+def test_binge_counts_survive_a_stop_inside_the_table_update(spark, log, scratch_dir):
+    def start(stream):
+        return jobs.start_binge_counts(
+            stream, f"{scratch_dir}/t", f"{scratch_dir}/store", f"{scratch_dir}/c", buckets=8, available_now=True
+        )
+
+    _two_runs(spark, log, scratch_dir, start)
+    # As if the last batch had been stopped while its counts were written: neither they
+    # nor the batch's commit are there.
+    last = max(int(p.name) for p in Path(f"{scratch_dir}/c/commits").iterdir() if p.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        Path(f"{scratch_dir}/c/commits/{name}").unlink()
+    for part in Path(f"{scratch_dir}/t/batch={last}").iterdir():
+        part.unlink()
+    start(jobs.read_line_stream(spark, f"{scratch_dir}/source", files_per_batch=1)).awaitTermination()
+    expected = binge.binge_counts(binge.flag_binges(plays.parse_plays(logs.info_lines(log))))
+    assert _rows(jobs.read_binge_counts(spark, f"{scratch_dir}/t")) == _rows(expected)
+
+
 def test_streams_read_text_files(spark, scratch_dir):
     source = f"{scratch_dir}/text"
     # Made-up log lines, written as plain text files.

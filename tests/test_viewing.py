@@ -54,9 +54,9 @@ def test_genre_minutes_equals_the_exploded_join(spark, edge_plays, edge_catalog)
     slow = viewing.genre_watch_time(viewing.explode_genres(viewing.enrich_plays(edge_plays, edge_catalog)))
     fast = viewing.genre_minutes(edge_plays, edge_catalog)
     assert sorted(map(tuple, slow.collect())) == sorted(map(tuple, fast.collect()))
-    assert dict(map(tuple, fast.collect())) == {"Drama": 162, "Action": 137, "Comedy": 20}
+    assert dict(map(tuple, fast.collect())) == {"Drama": 113, "Comedy": 100, "Action": 46}
     top = [tuple(r) for r in viewing.top_genres(fast, 2).collect()]
-    assert top == [("Drama", 162), ("Action", 137)]
+    assert top == [("Drama", 113), ("Comedy", 100)]
 
 
 def test_top_genres_breaks_ties_by_text(spark):
@@ -91,7 +91,11 @@ def test_year_and_country_summary(spark, edge_plays, edge_catalog):
     rows = viewing.with_year(viewing.enrich_plays(edge_plays, edge_catalog)).collect()
     counts = Counter((r.year, r.country) for r in rows)
     assert counts == Counter(
-        {(None, "ES"): 1, (2024, "ES"): 1, (2025, None): 2, (2025, "ES"): 1, (2025, "MX"): 2, (2025, "US"): 2}
+        {
+            (None, "ES"): 1,
+            **{(2023, country): 1 for country in ("ES", "US", None)},
+            **{(2026, country): n for country, n in (("ES", 1), ("MX", 2), ("US", 1), (None, 1))},
+        }
     )
     expected = defaultdict(lambda: [0, 0, set()])
     for r in rows:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pre-tokens remembered per Python worker, and the longest one that is remembered.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 200_000
 CACHED_CHARS = 32
 
 # Characters U+0100 to U+01FF stand for the bytes; none of them is white space.
@@ -87,32 +87,36 @@ class PackedIds(dict):
         return packed
 
 
-class ByteBpe:
-    """Encoder and decoder of one vocabulary."""
+class Encoder:
+    """Texts to packed ids."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         import regex
 
-        ranks = read_ranks(rank_file)
         self.split = regex.compile(pattern)
-        self.packed = PackedIds(ranks)
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
+        self.packed = PackedIds(read_ranks(rank_file))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         return b"".join(map(self.packed.__getitem__, self.split.findall(text)))
 
+
+class Decoder:
+    """Packed ids to the bytes they stand for."""
+
+    def __init__(self, rank_file: bytes):
+        self.token_bytes = {rank: token for token, rank in read_ranks(rank_file).items()}
+
     def decode(self, ids: bytes | None) -> bytes:
         if not ids:
             return b""
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
-def _codec(rank_file: bytes, pattern: str) -> ByteBpe:
-    """One codec per Python worker, so that its remembered pre-tokens serve all tasks."""
-    return ByteBpe(rank_file, pattern)
+# One per Python worker, so that remembered pre-tokens serve all its tasks.
+_encoder = lru_cache(maxsize=1)(Encoder)
+_decoder = lru_cache(maxsize=1)(Decoder)
 
 
 def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
@@ -120,20 +124,20 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
 
     @F.pandas_udf("binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(rank_file, pattern)
+        encoder = _encoder(rank_file, pattern)
         for texts in batches:
-            yield pd.Series([codec.encode(t) for t in texts], dtype=object)
+            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
 
     return run(text)
 
 
-def decode(ids: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes (binary) that packed token ids stand for."""
 
     @F.pandas_udf("binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(rank_file, pattern)
+        decoder = _decoder(rank_file)
         for packed in batches:
-            yield pd.Series([codec.decode(i) for i in packed], dtype=object)
+            yield pd.Series([decoder.decode(i) for i in packed], dtype=object)
 
     return run(ids)

@@ -37,12 +37,12 @@ def test_token_counts_equal_the_library():
 
 def test_byte_bpe_equals_the_library_and_decodes():
     content = tokenizer_file("byte_bpe_50k.tiktoken")
-    codec = bpe_codec.ByteBpe(content)
+    encoder, decoder = bpe_codec.Encoder(content), bpe_codec.Decoder(content)
     library = tiktoken.Encoding("test", pat_str=bpe_codec.SPLIT_PATTERN, mergeable_ranks=bpe_codec.read_ranks(content), special_tokens={})
     for text in ODD_TEXTS[1:] + _random_texts(2000):
-        ids = codec.encode(text)
+        ids = encoder.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert codec.decode(ids) == text.encode()
+        assert decoder.decode(ids) == text.encode()
 
 
 def test_columns_take_nulls_and_empty_tables(spark):

@@ -114,9 +114,15 @@ class Decoder:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-# One per Python worker, so that remembered pre-tokens serve all its tasks.
-_encoder = lru_cache(maxsize=1)(Encoder)
-_decoder = lru_cache(maxsize=1)(Decoder)
+@lru_cache(maxsize=1)
+def _encoder(rank_file: bytes, pattern: str) -> Encoder:
+    """One encoder per Python worker, so that remembered pre-tokens serve all its tasks."""
+    return Encoder(rank_file, pattern)
+
+
+@lru_cache(maxsize=1)
+def _decoder(rank_file: bytes) -> Decoder:
+    return Decoder(rank_file)
 
 
 def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 # How the vocabulary's training text was split into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,6 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHE_SIZE = 200_000
 CACHED_CHARS = 32
 
+# Rows turned into Python objects at a time.
+ROWS = 256
+
 # Characters U+0100 to U+01FF stand for the bytes; none of them is white space.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
 TO_CHARS = {b: c for b, c in enumerate(BYTE_CHARS)}
@@ -125,25 +128,28 @@ def _decoder(rank_file: bytes) -> Decoder:
     return Decoder(rank_file)
 
 
-def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """Packed token ids (binary) of each whole text."""
+def _replace_column(table: DataFrame, old: str | None, source: str, new: str, make: Callable) -> DataFrame:
+    """``table`` with the binary column ``new``, computed from ``source`` a few rows at a
+    time, and without ``old``."""
+    kept = [c for c in table.columns if c != old]
+    schema = T.StructType([*(table.schema[c] for c in kept), T.StructField(new, T.BinaryType())])
 
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(rank_file, pattern)
-        for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        convert = make()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                made = pa.array([convert(value) for value in part.column(source).to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), made], names=[*kept, new])
 
-    return run(text)
+    return table.mapInArrow(run, schema)
 
 
-def decode(ids: Column, rank_file: bytes) -> Column:
-    """The bytes (binary) that packed token ids stand for."""
+def encode(documents: DataFrame, rank_file: bytes, text: str = "text", ids: str = "ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``documents`` with the packed token ids of each whole text in place of the text."""
+    return _replace_column(documents, text, text, ids, lambda: _encoder(rank_file, pattern).encode)
 
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = _decoder(rank_file)
-        for packed in batches:
-            yield pd.Series([decoder.decode(i) for i in packed], dtype=object)
 
-    return run(ids)
+def decode(documents: DataFrame, rank_file: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``documents`` with the bytes that the packed token ids in ``ids`` stand for."""
+    return _replace_column(documents, None, ids, decoded, lambda: _decoder(rank_file).decode)

@@ -54,8 +54,7 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     documents = _table(spark, data_dir, "documents")
-    encoded = documents.select("doc_id", bpe_codec.encode(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe_codec.decode(F.col("ids"), ranks))
+    decoded = bpe_codec.decode(bpe_codec.encode(documents.select("doc_id", "text"), ranks), ranks)
     return decoded.select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),

@@ -48,10 +48,9 @@ def test_byte_bpe_equals_the_library_and_decodes():
 def test_columns_take_nulls_and_empty_tables(spark):
     df = spark.createDataFrame([(t,) for t in ODD_TEXTS], "text string")
     ranks, model = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
-    rows = df.select(
-        "text", token_counts.token_count(F.col("text"), model).alias("n"), bpe_codec.encode(F.col("text"), ranks).alias("ids")
-    ).withColumn("back", bpe_codec.decode(F.col("ids"), ranks)).collect()
-    assert [bytes(r.back) for r in rows] == [(t or "").encode() for t in ODD_TEXTS]
+    counted = df.withColumn("n", token_counts.token_count(F.col("text"), model))
+    rows = bpe_codec.decode(bpe_codec.encode(counted, ranks), ranks).collect()
+    assert [bytes(r.decoded) for r in rows] == [(t or "").encode() for t in ODD_TEXTS]
     assert rows[0].n == rows[1].n == 0
     assert df.limit(0).select(secret_scan.find_secrets(F.col("text"))).count() == 0
 

@@ -52,9 +52,10 @@ def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Per document its packed token ids, their number, and whether they decode to it."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = docs.select("doc_id", "source", "text", bpe_codec.encode(F.col("text"), ranks).alias("ids"))
-    same = bpe_codec.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", same.alias("decodes"))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    decoded = bpe_codec.decode(bpe_codec.encode(docs.select("doc_id", "source", "text", digest.alias("digest")), ranks), ranks)
+    same = F.sha2("decoded", 256) == F.col("digest")
+    return decoded.select("doc_id", "source", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", same.alias("decodes"))
 
 
 STAGES = [

@@ -36,6 +36,9 @@ ARCHIVE_BYTES = 1 << 30
 # Records no further apart than the gap are fetched together, up to the size of a read.
 READ_GAP, READ_BYTES = 64 << 10, 8 << 20
 
+# Bytes of records that one task reads.
+TASK_BYTES = 16 << 20
+
 INDEX = pa.schema(
     [
         ("page_id", pa.int64()),
@@ -221,5 +224,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             archive.close()
 
     places = index.select("file", "offset", "length")
-    ordered = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is small, the records are not: tasks are cut by what they will read.
+    size = places.agg(F.sum("length")).first()[0] or 0
+    ordered = places.repartitionByRange(size // TASK_BYTES + 1, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, RECORD_DDL)

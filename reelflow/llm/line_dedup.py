@@ -2,10 +2,11 @@
 
 A line is normalised to its words in lower case and gets a 64-bit SimHash of them: lines
 with mostly the same words differ in few bits.  If two hashes differ in at most three
-bits, at least two of five blocks of bits are equal, so lines are brought together by
-each choice of two blocks.  In such a group, ordered by hash, every line is paired with
-the first one and those just before it; the number of pairs grows with the lines, however
-many are alike.  Pairs whose edit similarity, counted in words, suffices are linked.
+bits, at least two of five blocks of bits are equal, so hashes are brought together by
+each choice of two blocks, and all pairs in such a group that are close enough are found.
+Pairs of lines whose edit similarity, counted in words, suffices are linked.  Lines with
+the same SimHash are compared with the first of them, which stands for them in all other
+comparisons.
 
 Of each connected group of lines only the first occurrence stays, by document id and
 then by place.  Lines without words always stay.  Only hashes are shuffled to find the
@@ -20,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.components import connected_components
@@ -31,8 +32,11 @@ from reelflow.llm.text_arrays import mix, slices, word_hashes
 DISTANCE = 3
 BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
 
-# Lines just before a line in its group with which it is paired.
-NEIGHBOURS = 2
+# Hashes compared one by one with all others of their group; larger groups are split.
+LARGE_GROUP = 1 << 12
+
+# Hashes compared in one go, besides a group that is larger by itself.
+HASHES_AT_ONCE = 1 << 18
 
 SIMILARITY = 0.8
 
@@ -77,26 +81,73 @@ def edit_similarity(left: list[str], right: list[str]) -> float:
     return 1 - int(row[-1]) / longest
 
 
-def _blocks(simhash: Column) -> list[Column]:
-    """A key for each choice of two blocks of bits."""
+def _block_masks() -> list[int]:
+    """The bits, as signed 64-bit values, of each choice of two blocks."""
     masks = [((1 << high) - (1 << low)) for low, high in zip(BLOCK_EDGES, BLOCK_EDGES[1:])]
     chosen = [a | b for a, b in combinations(masks, 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in chosen]
-    return [F.xxhash64(F.lit(k), simhash.bitwiseAND(F.lit(m))) for k, m in enumerate(signed)]
+    return [m - (1 << 64) if m >> 63 else m for m in chosen]
+
+
+def close_pairs(hashes: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of different hashes of a group (a run of equal values in ``groups``) that
+    differ in at most ``DISTANCE`` bits; a pair may come more than once."""
+    starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+    sizes = np.diff(np.append(starts, len(groups)))
+    behind = np.repeat(starts + sizes, sizes) - np.arange(len(groups))
+    at, step = np.flatnonzero(np.repeat(sizes <= LARGE_GROUP, sizes)), 1
+    while len(at := at[behind[at] > step]):
+        apart = np.bitwise_count(hashes[at] ^ hashes[at + step])
+        near = at[(apart > 0) & (apart <= DISTANCE)]
+        yield hashes[near], hashes[near + step]
+        step += 1
+    for start, size in zip(starts[sizes > LARGE_GROUP], sizes[sizes > LARGE_GROUP]):
+        # Of one part more than bits may differ, close hashes have at least one in common.
+        large = np.unique(hashes[start : start + size])
+        varying = int(np.bitwise_or.reduce(large ^ large[0]))
+        bits = [1 << k for k in range(64) if varying >> k & 1]
+        for part in range(DISTANCE + 1):
+            value = large & np.uint64(sum(bits[part :: DISTANCE + 1]))
+            order = np.argsort(value)
+            if bits:
+                yield from close_pairs(large[order], value[order])
+
+
+def _close_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of close hashes from rows (mask, simhash) in order of the masked hash."""
+
+    def found(mask: np.ndarray, simhash: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for left, right in close_pairs(simhash, mix(mask) ^ (simhash & mask)):
+            if len(left):
+                ends = np.minimum(left, right), np.maximum(left, right)
+                yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in ends], names=["low", "high"])
+
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append([batch.column(c).to_numpy().view(np.uint64) for c in ("mask", "simhash")])
+        size += batch.num_rows
+        if size >= HASHES_AT_ONCE:
+            mask, simhash = map(np.concatenate, zip(*waiting))
+            # The last group may go on in the next batch.
+            ended = np.flatnonzero((mask != mask[-1]) | ((simhash & mask) != (simhash[-1] & mask[-1])))
+            cut = ended[-1] + 1 if len(ended) else 0
+            yield from found(mask[:cut], simhash[:cut]) if cut else ()
+            waiting, size = [[mask[cut:], simhash[cut:]]], 0
+    if waiting:
+        mask, simhash = map(np.concatenate, zip(*waiting))
+        if len(mask):
+            yield from found(mask, simhash)
 
 
 def _pairs(lines: DataFrame) -> DataFrame:
     """``left, right``: lines that may be alike."""
-    # Lines with the same SimHash are paired with the first of them, which stands for them.
     leaders = stored(lines.groupBy("simhash").agg(F.min("line").alias("leader"), F.count(F.lit(1)).alias("n")), "simhashes")
     same = lines.join(leaders.where("n > 1").drop("n"), "simhash").where("line != leader").select(F.col("leader").alias("left"), F.col("line").alias("right"))
-    rows = leaders.select("simhash", "leader", F.explode(F.array(*_blocks(F.col("simhash")))).alias("key"))
-    group = Window.partitionBy("key").orderBy("simhash")
-    entry = F.struct("simhash", "leader")
-    others = F.array(F.first(entry).over(group), *[F.lag(entry, k).over(group) for k in range(1, NEIGHBOURS + 1)])
-    met = rows.select("simhash", "leader", others.alias("others")).select("simhash", "leader", F.inline("others").alias("other", "left"))
-    close = met.where((F.col("simhash") != F.col("other")) & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))) <= DISTANCE))
-    return same.unionByName(close.select("left", F.col("leader").alias("right"))).distinct()
+    rows = leaders.select("simhash", F.explode(F.array(*map(F.lit, _block_masks()))).alias("mask"))
+    group = [F.col("mask"), F.col("simhash").bitwiseAND(F.col("mask"))]
+    close = rows.select("mask", "simhash").repartition(*group).sortWithinPartitions(*group).mapInArrow(_close_hashes, "low long, high long")
+    close = stored(close.distinct(), "close-hashes")
+    low, high = (leaders.select(F.col("simhash").alias(end), F.col("leader").alias(side)) for end, side in (("low", "left"), ("high", "right")))
+    return same.unionByName(close.join(low, "low").join(high, "high").select("left", "right"))
 
 
 def _linked(rows: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:

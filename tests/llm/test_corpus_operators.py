@@ -105,6 +105,37 @@ def test_repeated_lines_go(spark):
     assert got[3] == ("", 1) and got[4] == (None, 0) and got[5] == ("", 0)
 
 
+@pytest.mark.parametrize("large_group", [4, 1 << 12])
+def test_close_hashes_equal_brute_force(monkeypatch, large_group):
+    monkeypatch.setattr(line_dedup, "LARGE_GROUP", large_group)
+    rng = random.Random(9)
+    hashes = [rng.getrandbits(64) for _ in range(20)]
+    for flips in (1, 2, 3, 4):
+        hashes += [h ^ sum(1 << b for b in rng.sample(range(64), flips)) for h in hashes[:20]]
+    hashes += hashes[:3]
+    groups = sorted(rng.randrange(3) for _ in hashes)
+    expected = {
+        frozenset((a, b))
+        for (a, g), (b, h) in combinations(zip(hashes, groups), 2)
+        if g == h and 0 < (a ^ b).bit_count() <= line_dedup.DISTANCE
+    }
+    got = line_dedup.close_pairs(np.array(hashes, np.uint64), np.array(groups))
+    assert {frozenset(map(int, p)) for left, right in got for p in zip(left, right)} == expected and len(expected) > 20
+
+
+def test_close_hashes_meet_whatever_bits_differ(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HASHES_AT_ONCE", 50)
+    rng = random.Random(10)
+    signed = lambda h: h - (1 << 64) if h >> 63 else h
+    rows = []
+    for k in range(0, 400, 2):
+        h = rng.getrandbits(64)
+        rows += [(k, signed(h)), (k + 1, signed(h ^ sum(1 << b for b in rng.sample(range(64), 3))))]
+    lines = spark.createDataFrame(rows, "line long, simhash long")
+    assert {tuple(sorted(p)) for p in line_dedup._pairs(lines).collect()} == {(k, k + 1) for k in range(0, 400, 2)}
+    assert line_dedup._pairs(lines.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize(("left", "right", "expected"), [("a b c d", "a x c d", 0.75), ("a b", "b a", 0.0), ("a b c", "b c", 2 / 3), ("", "", 1.0), ("a x b y c", "a b c", 0.6)])
 def test_edit_similarity(left, right, expected):
     assert line_dedup.edit_similarity(left.split(), right.split()) == pytest.approx(expected)

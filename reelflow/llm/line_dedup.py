@@ -40,6 +40,10 @@ HASHES_AT_ONCE = 1 << 18
 
 SIMILARITY = 0.8
 
+# Edits up to which lines are compared along diagonals, at a cost that grows with the
+# square of the edits; beyond it every word is compared with every other.
+FEW_EDITS = 32
+
 LINE_DDL = "id long, text_print long, place int, line long, simhash long"
 
 
@@ -81,6 +85,28 @@ def edit_similarity(left: list[str], right: list[str]) -> float:
     return 1 - int(row[-1]) / longest
 
 
+def alike(left: list[str], right: list[str], similarity: float) -> bool:
+    """Whether ``edit_similarity`` is at least ``similarity``, quick for few edits."""
+    n, m = len(left), len(right)
+    longest = max(n, m, 1)
+    # The furthest word of ``left`` that so many edits reach, by diagonal.
+    reached: dict[int, int] = {}
+    for edits in range(FEW_EDITS + 1):
+        if 1 - edits / longest < similarity:
+            return False
+        now = {}
+        for d in range(max(-n, -edits), min(m, edits) + 1):
+            at = max(reached.get(d, -1) + 1, reached.get(d - 1, -1), reached.get(d + 1, -1) + 1) if edits else 0
+            at = min(at, n, m - d)
+            while at < n and at + d < m and left[at] == right[at + d]:
+                at += 1
+            now[d] = at
+        if now.get(m - n) == n:
+            return True
+        reached = now
+    return edit_similarity(left, right) >= similarity
+
+
 def _block_masks() -> list[int]:
     """The bits, as signed 64-bit values, of each choice of two blocks."""
     masks = [((1 << high) - (1 << low)) for low, high in zip(BLOCK_EDGES, BLOCK_EDGES[1:])]
@@ -162,7 +188,7 @@ def _linked(rows: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([edit_similarity(a.lower().split(), b.lower().split()) >= similarity for a, b in zip(left, right)], dtype=bool)
+        return pd.Series([alike(a.lower().split(), b.lower().split(), similarity) for a, b in zip(left, right)], dtype=bool)
 
     both = pairs.join(texts.toDF("left", "left_words"), "left").join(texts.toDF("right", "right_words"), "right")
     return both.where(similar("left_words", "right_words")).select("left", "right")

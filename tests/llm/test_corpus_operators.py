@@ -141,6 +141,19 @@ def test_edit_similarity(left, right, expected):
     assert line_dedup.edit_similarity(left.split(), right.split()) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("few", [0, 2, 32])
+def test_quick_comparison_equals_edit_similarity(monkeypatch, few):
+    monkeypatch.setattr(line_dedup, "FEW_EDITS", few)
+    rng = random.Random(11)
+    for _ in range(3000):
+        left = rng.choices("abcd", k=rng.randrange(12))
+        right = [w for w in left if rng.random() < 0.9]
+        for _ in range(rng.randrange(4)):
+            right.insert(rng.randrange(len(right) + 1), rng.choice("abcd"))
+        for similarity in (0.5, 0.8, 1.0):
+            assert line_dedup.alike(left, right, similarity) == (line_dedup.edit_similarity(left, right) >= similarity)
+
+
 def test_mixture_follows_the_rates(spark):
     rows = [(i, "x" * 10, "big" if i % 10 else "small", i) for i in range(4000)] + [(9000, None, None, 1)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, _rate long")

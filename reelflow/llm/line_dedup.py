@@ -15,6 +15,7 @@ repeats, and of the texts only the paired lines are compared.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -89,6 +90,10 @@ def alike(left: list[str], right: list[str], similarity: float) -> bool:
     """Whether ``edit_similarity`` is at least ``similarity``, quick for few edits."""
     n, m = len(left), len(right)
     longest = max(n, m, 1)
+    # Every word of the longer line without a partner in the other needs an edit.
+    shared = (Counter(left) & Counter(right)).total()
+    if 1 - (max(n, m) - shared) / longest < similarity:
+        return False
     # The furthest word of ``left`` that so many edits reach, by diagonal.
     reached: dict[int, int] = {}
     for edits in range(FEW_EDITS + 1):

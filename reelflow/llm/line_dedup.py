@@ -4,6 +4,11 @@ A line is normalised to its words in lower case and gets a 64-bit SimHash of the
 with mostly the same words differ in few bits.  If two hashes differ in at most three
 bits, at least two of five blocks of bits are equal, so hashes are brought together by
 each choice of two blocks, and all pairs in such a group that are close enough are found.
+
+Lines with more changes still share short runs of words: each edit breaks at most three
+of the runs of three words.  Of these runs about ``RUNS`` are chosen by their hash, the
+same ones in lines of the same length, and lines that share one are brought together.
+
 Pairs of lines whose edit similarity, counted in words, suffices are linked.  Lines with
 the same SimHash are compared with the first of them, which stands for them in all other
 comparisons.
@@ -22,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm.components import connected_components
@@ -41,16 +46,25 @@ HASHES_AT_ONCE = 1 << 18
 
 SIMILARITY = 0.8
 
+# Runs of words chosen of each line.  Lines at the threshold have two fifths of their runs
+# of three words in common at least, so about one pair in a hundred shares no chosen run
+# at worst.  In lines of few words one edit can break all of them; they have shorter ones too.
+RUNS = 12
+FEW_WORDS = 9
+
+# Columns that tell for each of 256 groups of words whether a line has an odd number of them.
+ODD = ("odd0", "odd1", "odd2", "odd3")
+
 # Edits up to which lines are compared along diagonals, at a cost that grows with the
 # square of the edits; beyond it every word is compared with every other.
 FEW_EDITS = 32
 
-LINE_DDL = "id long, text_print long, place int, line long, simhash long"
+LINE_DDL = "id long, text_print long, place int, line long, simhash long, words int, flips int, odd0 long, odd1 long, odd2 long, odd3 long, runs array<long>"
 
 
-def line_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of the lines that have words, a hash of all words in order, and the SimHash."""
-    words, owner = word_hashes(lines)
+def line_hashes(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the word hashes of lines: numbers of the lines that have words, a hash of all
+    words in order, and the SimHash."""
     if not len(words):
         return owner, words, words
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -63,6 +77,43 @@ def line_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner[starts], line, simhash
 
 
+def odd_words(words: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
+    """For each line with words the groups of words, of 256, that it has an odd number of.
+    Replacing a word changes two of them at most."""
+    if not len(words):
+        return [words] * len(ODD)
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    bit = np.uint64(1) << (words & np.uint64(63))
+    part = (words >> np.uint64(6)) % np.uint64(len(ODD))
+    return [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), starts) for k in range(len(ODD))]
+
+
+def chosen_runs(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the chosen runs of words, and the number of the line of each, in order."""
+    found = []
+    short = np.bincount(owner)[owner] <= FEW_WORDS if len(owner) else owner.astype(bool)
+    for width, there in ((2, short), (3, np.ones(len(owner), bool))):
+        at = np.flatnonzero((owner[: 1 - width] == owner[width - 1 :]) & there[: 1 - width])
+        if not len(at):
+            continue
+        runs, line = np.full(len(at), width, np.uint64), owner[at]
+        for k in range(width):
+            runs = mix(runs + words[at + k])
+        # The second, third ... time that a run occurs in a line counts as another run.
+        own = runs ^ mix(line.astype(np.uint64) + np.uint64(1))
+        order = np.argsort(own)
+        starts = np.flatnonzero(np.append(True, own[order][1:] != own[order][:-1]))
+        times = np.arange(len(at)) - np.repeat(starts, np.diff(np.append(starts, len(at))))
+        runs[order] = mix(runs[order] + times.astype(np.uint64))
+        chosen = (runs >> np.uint64(11)) * 2.0**-53 * np.bincount(line)[line] < RUNS
+        found.append((runs[chosen], line[chosen]))
+    if not found:
+        return words[:0], owner[:0]
+    runs, line = map(np.concatenate, zip(*found))
+    order = np.argsort(line, kind="stable")
+    return runs[order], line[order]
+
+
 def edit_similarity(left: list[str], right: list[str]) -> float:
     """One less the share of words to insert, delete or replace."""
     longest = max(len(left), len(right))
@@ -181,9 +232,31 @@ def _pairs(lines: DataFrame) -> DataFrame:
     return same.unionByName(close.join(low, "low").join(high, "high").select("left", "right"))
 
 
-def _linked(rows: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _shared_runs(occurrences: DataFrame) -> DataFrame:
+    """``run, line, first``: lines that share a run with others, and the first of those."""
+    runs = occurrences.select("line", F.explode("runs").alias("run"))
+    group = Window.partitionBy("run")
+    ends = runs.select("run", "line", F.min("line").over(group).alias("first"), F.max("line").over(group).alias("last"))
+    return ends.where("first != last").drop("last")
+
+
+def _differences(left: str, right: str) -> Column:
+    """Groups of words that only one of two lines has an odd number of."""
+    return sum((F.bit_count(F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}"))) for c in ODD), F.lit(0))
+
+
+def _likely(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose numbers of words allow them to be alike."""
+    for side in ("left", "right"):
+        pairs = pairs.join(lines.select(F.col("line").alias(side), F.struct("words", "flips", *ODD).alias(f"{side}_has")), side)
+    sized = F.least("left_has.words", "right_has.words") >= similarity * F.greatest("left_has.words", "right_has.words") - 1e-9
+    near = _differences("left_has", "right_has") <= F.greatest("left_has.flips", "right_has.flips")
+    return pairs.where(sized & near).select("left", "right")
+
+
+def _linked(rows: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs of lines that are similar enough, word by word."""
-    pairs = stored(_pairs(lines), "line-pairs")
+    pairs = stored(pairs.distinct(), "line-pairs")
     named = pairs.select(F.explode(F.array("left", "right")).alias("line")).distinct()
     places = lines.join(named, "line").groupBy("own.id", "own.text_print").agg(F.collect_list(F.struct("line", "own.place")).alias("wanted"))
     found = rows.join(stored(places, "paired-lines"), ["id", "text_print"])
@@ -211,17 +284,34 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, id_col:
             for group in slices(batch.column("text").to_pylist()):
                 split = [t.split("\n") for t in group]
                 counts = np.array([len(s) for s in split])
-                at, line, simhash = line_hashes([x for s in split for x in s])
+                texts = [x for s in split for x in s]
+                words, word_owner = word_hashes(texts)
+                at, line, simhash = line_hashes(words, word_owner)
+                # Copies in one slice have the same runs, which are needed once.
+                fresh = np.zeros(len(texts), bool)
+                fresh[at[np.unique(line, return_index=True)[1]]] = True
+                runs, run_owner = chosen_runs(words[fresh[word_owner]], word_owner[fresh[word_owner]])
+                ends = np.append(np.searchsorted(run_owner, at), len(runs)).astype(np.int32)
+                sizes = np.array([len(texts[k].lower().split()) for k in at], np.int32)
+                most = np.maximum(sizes, np.bincount(word_owner, minlength=len(texts))[at])
+                flips = (2 * (1 - similarity) * most + 1e-6).astype(np.int32)
+                odd = [c.view(np.int64) for c in odd_words(words, word_owner)]
                 owner = np.repeat(np.arange(len(group)), counts)[at]
                 place = at - (np.cumsum(counts) - counts)[owner]
-                columns = (ids[done + owner], prints[done + owner], place.astype(np.int32), line.view(np.int64), simhash.view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "text_print", "place", "line", "simhash"])
+                columns = (ids[done + owner], prints[done + owner], place.astype(np.int32), line.view(np.int64), simhash.view(np.int64), sizes, flips, *odd)
+                listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), listed], names=["id", "text_print", "place", "line", "simhash", "words", "flips", *ODD, "runs"])
                 done += len(group)
 
     occurrences = stored(rows.where("id is not null and text is not null").mapInArrow(read, LINE_DDL), "lines")
-    first = F.min(F.struct("id", "place", "text_print")).alias("own")
-    lines = stored(occurrences.groupBy("line", "simhash").agg(first, F.count(F.lit(1)).alias("copies")), "distinct-lines")
-    groups = connected_components(_linked(rows, lines, similarity)).withColumnRenamed("node", "line")
+    first = F.min(F.struct("id", "place", "text_print", "words", "flips", *ODD)).alias("first")
+    lines = occurrences.groupBy("line", "simhash").agg(first, F.count(F.lit(1)).alias("copies"))
+    own = F.struct("first.id", "first.place", "first.text_print").alias("own")
+    lines = stored(lines.select("line", "simhash", own, "copies", *[f"first.{c}" for c in ("words", "flips", *ODD)]), "distinct-lines")
+    shared = stored(_shared_runs(occurrences), "shared-runs")
+    firsts = shared.where("line != first").select(F.col("first").alias("left"), F.col("line").alias("right")).distinct()
+    links = _linked(rows, lines, _pairs(lines).unionByName(_likely(firsts, lines, similarity)), similarity)
+    groups = connected_components(links).withColumnRenamed("node", "line")
     groups = stored(groups, "line-groups")
     grouped = lines.join(groups, "line")
     kept = grouped.groupBy("component").agg(F.min("own").alias("own"))

@@ -105,6 +105,20 @@ def test_repeated_lines_go(spark):
     assert got[3] == ("", 1) and got[4] == (None, 0) and got[5] == ("", 0)
 
 
+def test_lines_with_a_fifth_of_their_words_changed_go(spark):
+    rng = random.Random(12)
+    texts = []
+    for k in range(200):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([5, 6, 10, 20, 60]))]
+        changed = list(words)
+        for place in rng.sample(range(len(words)), len(words) // 5):
+            changed[place] = "other"
+        texts += [" ".join(words), " ".join(changed)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.drop_repeated_lines(df).where("lines_removed = 1").collect()}
+    assert removed <= set(range(1, 400, 2)) and len(removed) >= 196
+
+
 @pytest.mark.parametrize("large_group", [4, 1 << 12])
 def test_close_hashes_equal_brute_force(monkeypatch, large_group):
     monkeypatch.setattr(line_dedup, "LARGE_GROUP", large_group)

@@ -8,10 +8,10 @@ each choice of two blocks, and all pairs in such a group that are close enough a
 Lines with more changes still share short runs of words: each edit breaks at most three
 of the runs of three words.  Of these runs about ``RUNS`` are chosen by their hash, the
 same ones in lines of the same length, and lines that share one are brought together.
+Each is compared with the first of its group; then all lines of a group that are not yet
+connected are compared with each other.
 
-Pairs of lines whose edit similarity, counted in words, suffices are linked.  Lines with
-the same SimHash are compared with the first of them, which stands for them in all other
-comparisons.
+Pairs of lines whose edit similarity, counted in words, suffices are linked.
 
 Of each connected group of lines only the first occurrence stays, by document id and
 then by place.  Lines without words always stay.  Only hashes are shuffled to find the
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from reelflow.llm.components import connected_components
 from reelflow.llm.stored import stored
 from reelflow.llm.text_arrays import mix, slices, word_hashes
+from reelflow.llm.vector_blocks import block_number
 
 # Bits in which the hashes of linked lines may differ, and the blocks that are compared.
 DISTANCE = 3
@@ -52,6 +53,9 @@ SIMILARITY = 0.8
 RUNS = 12
 FEW_WORDS = 9
 
+# Lines of a large group that are compared with each other, or with as many others, in one go.
+RUN_BLOCK = 1024
+
 # Columns that tell for each of 256 groups of words whether a line has an odd number of them.
 ODD = ("odd0", "odd1", "odd2", "odd3")
 
@@ -254,6 +258,73 @@ def _likely(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(sized & near).select("left", "right")
 
 
+def _unconnected(shared: DataFrame, lines: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of lines with a common run that are in different groups of alike lines and
+    may be alike by their numbers of words."""
+    part = F.coalesce("component", "line").alias("part")
+    placed = shared.join(groups.toDF("line", "component"), "line", "left").select("run", "line", part)
+    placed = stored(placed, "grouped-runs")
+    # Two lines have been compared already.
+    sizes = placed.groupBy("run").agg(F.count(F.lit(1)).alias("size"), F.min("part").alias("low"), F.max("part").alias("high"))
+    open_runs = sizes.where("size > 2 and low != high").select("run", F.ceil(F.col("size") / RUN_BLOCK).cast("int").alias("blocks"))
+    known = lines.select("line", "words", "flips", *ODD)
+    rows = placed.join(stored(open_runs, "open-runs"), "run").join(known, "line")
+    rows = rows.withColumn("block", block_number(F.col("line"), F.col("blocks"), "line"))
+    # A line meets its own block and every other one.
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = ["run", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
+    columns = ["line", "part", "words", "flips", *ODD]
+    cells = rows.select(*cell, *columns).repartition("run", "first", "second").sortWithinPartitions("run", "first", "second")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in whole_groups(batches, ["run", "first", "second"]):
+            for left, right in likely_pairs(cell, similarity):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], names=["left", "right"])
+
+    return cells.mapInArrow(compare, "left long, right long").distinct()
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
+    """Columns of rows in order of ``keys``, cut only between groups of equal keys, with
+    the number of rows from each to the end of its group as ``behind``."""
+
+    def numbered(rows: dict[str, np.ndarray], new: np.ndarray) -> dict[str, np.ndarray]:
+        starts = np.flatnonzero(new)
+        sizes = np.diff(np.append(starts, len(new)))
+        return rows | {"behind": np.repeat(starts + sizes, sizes) - np.arange(len(new))}
+
+    rest: dict[str, np.ndarray] = {}
+    for batch in batches:
+        rows = {c: batch.column(c).to_numpy() for c in batch.schema.names}
+        rows = {c: np.concatenate([rest[c], v]) if rest else v for c, v in rows.items()}
+        new = np.ones(len(rows[keys[0]]), bool)
+        if not len(new):
+            continue
+        new[1:] = np.any([rows[k][1:] != rows[k][:-1] for k in keys], axis=0)
+        cut = np.flatnonzero(new)[-1]
+        if cut:
+            yield numbered({c: v[:cut] for c, v in rows.items()}, new[:cut])
+        rest = {c: v[cut:] for c, v in rows.items()}
+    if rest:
+        yield numbered(rest, np.arange(len(rest[keys[0]])) == 0)
+
+
+def likely_pairs(rows: dict[str, np.ndarray], similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of lines of the same group but different parts that may be alike."""
+    line, part, words, flips, behind = (rows[c] for c in ("line", "part", "words", "flips", "behind"))
+    at, step = np.arange(len(line)), 1
+    while len(at := at[behind[at] > step]):
+        to = at + step
+        sized = np.minimum(words[at], words[to]) >= similarity * np.maximum(words[at], words[to]) - 1e-9
+        a = at[sized & (part[at] != part[to])]
+        b = a + step
+        apart = sum(np.bitwise_count((rows[c][a] ^ rows[c][b]).view(np.uint64)).astype(np.int32) for c in ODD)
+        near = apart <= np.maximum(flips[a], flips[b])
+        if near.any():
+            yield line[a[near]], line[b[near]]
+        step += 1
+
+
 def _linked(rows: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs of lines that are similar enough, word by word."""
     pairs = stored(pairs.distinct(), "line-pairs")
@@ -310,8 +381,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, id_col:
     lines = stored(lines.select("line", "simhash", own, "copies", *[f"first.{c}" for c in ("words", "flips", *ODD)]), "distinct-lines")
     shared = stored(_shared_runs(occurrences), "shared-runs")
     firsts = shared.where("line != first").select(F.col("first").alias("left"), F.col("line").alias("right")).distinct()
-    links = _linked(rows, lines, _pairs(lines).unionByName(_likely(firsts, lines, similarity)), similarity)
-    groups = connected_components(links).withColumnRenamed("node", "line")
+    links = stored(_linked(rows, lines, _pairs(lines).unionByName(_likely(firsts, lines, similarity)), similarity), "first-links")
+    more = _linked(rows, lines, _unconnected(shared, lines, connected_components(links), similarity), similarity)
+    groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "line")
     groups = stored(groups, "line-groups")
     grouped = lines.join(groups, "line")
     kept = grouped.groupBy("component").agg(F.min("own").alias("own"))

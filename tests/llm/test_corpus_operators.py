@@ -119,6 +119,20 @@ def test_lines_with_a_fifth_of_their_words_changed_go(spark):
     assert removed <= set(range(1, 400, 2)) and len(removed) >= 196
 
 
+@pytest.mark.parametrize("block", [8, 1024])
+def test_rows_of_few_words_meet_all_others(spark, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "RUN_BLOCK", block)
+    rng = random.Random(13)
+    # Made-up table rows, mostly zeros, so that unlike ones have much in common.
+    rows = list(dict.fromkeys(tuple(rng.choices("0123", [6, 2, 2, 2], k=20)) for _ in range(150)))
+    rows += [(*row[:7], "4", *row[8:]) for row in rows[::5]]
+    df = spark.createDataFrame([(k, " ".join(row)) for k, row in enumerate(rows)], "doc_id long, text string")
+    pairs = [(a, b) for a, b in combinations(range(len(rows)), 2) if line_dedup.edit_similarity(list(rows[a]), list(rows[b])) >= 0.8]
+    groups = _groups(range(len(rows)), pairs)
+    removed = {r.doc_id for r in line_dedup.drop_repeated_lines(df).where("lines_removed = 1").collect()}
+    assert removed == {k for k in groups if groups[k] != k} and len(removed) >= 30
+
+
 @pytest.mark.parametrize("large_group", [4, 1 << 12])
 def test_close_hashes_equal_brute_force(monkeypatch, large_group):
     monkeypatch.setattr(line_dedup, "LARGE_GROUP", large_group)

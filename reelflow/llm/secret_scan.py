@@ -41,8 +41,10 @@ KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
 WINDOW = 24
 # Bits per character in a window: random hex digits average 3.3, random base64 digits
-# 4.3, and syllables or repeated patterns less.
-HEX_BITS, MIXED_BITS = 3.0, 4.0
+# 4.3, and syllables or repeated patterns less.  Random letters of one case with digits
+# average 4.1, hardly more than some names, but switch between letters and digits often.
+HEX_BITS, MIXED_BITS, ONE_CASE_BITS = 3.0, 4.0, 3.8
+ONE_CASE_SWITCHES = 4
 
 ALLOWED = (
     re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),
@@ -79,23 +81,29 @@ def window_bits(text: str, window: int = WINDOW) -> Iterator[tuple[int, float]]:
 
 def random_spans(text: str) -> list[tuple[int, int, float]]:
     """Joined windows of ``text`` whose entropy is that of random digits of their class."""
-    # How many lower-case letters, upper-case letters, digits and letters beyond f lie before each place.
-    low = up = digit = other = 0
-    before = [(0, 0, 0, 0)]
+    # How many lower-case letters, upper-case letters, digits, letters beyond f, and switches
+    # between a letter and a digit lie before each place.
+    low = up = digit = other = switch = 0
+    before = [(0, 0, 0, 0, 0)]
+    last = ""
     for char in text:
         low += char.islower()
         up += char.isupper()
         digit += char.isdigit()
         other += char not in "0123456789abcdefABCDEF"
-        before.append((low, up, digit, other))
+        switch += last.isalpha() and char.isdigit() or last.isdigit() and char.isalpha()
+        before.append((low, up, digit, other, switch))
+        last = char
     spans: list[tuple[int, int, float]] = []
     for start, bits in window_bits(text):
         end = start + WINDOW
-        lows, ups, digits, others = (b - a for a, b in zip(before[start], before[end]))
+        lows, ups, digits, others, switches = (b - a for a, b in zip(before[start], before[end]))
         if not others:
             random = digits and lows + ups and bits >= HEX_BITS
+        elif lows and ups:
+            random = digits and bits >= MIXED_BITS
         else:
-            random = digits and lows and ups and bits >= MIXED_BITS
+            random = switches >= ONE_CASE_SWITCHES and bits >= ONE_CASE_BITS
         if not random:
             continue
         if spans and start <= spans[-1][1]:

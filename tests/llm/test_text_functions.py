@@ -83,6 +83,21 @@ def test_harmless_strings_are_left_alone(harmless):
     assert secret_scan.findings(harmless) == []
 
 
+@pytest.mark.parametrize("digits", ["abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"])
+def test_random_keys_of_one_case_are_found(digits):
+    rng = random.Random(4)
+    keys = ["".join(rng.choices(digits, k=40)) for _ in range(500)]
+    assert sum(any(f[0] == "entropy" for f in secret_scan.findings(key)) for key in keys) >= 475
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["customer_address_line2_postcode", "monthly_report_2024q3_final_v2", "MAX_RETRIES_HTTP2_CONNECTION_V3", "sha256_of_utf8_encoded_documents", "internationalization18n2024"],
+)
+def test_names_with_numbers_are_left_alone(name):
+    assert secret_scan.findings(name) == []
+
+
 def test_languages(spark):
     words = {"en": "the cat and the dog went home with them", "de": "der hund und die katze gingen nach hause"}
     rng = random.Random(2)

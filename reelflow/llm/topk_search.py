@@ -28,8 +28,8 @@ SCALE = 1024
 LEVELS = 32
 QUERY_BLOCK, ROW_BLOCK = 256, 8192
 
-# Beyond this size of a component, scores might leave 64 bits.
-LARGEST = float(1 << 17)
+# Blocks whose scores might get larger are searched in whole numbers of any size.
+LARGEST_SCORE = float(1 << 59)
 
 # Rows left to score exactly, as a multiple of k, at which the search may stop.
 FEW = 8
@@ -98,14 +98,30 @@ class ImpactIndex:
         return [np.flatnonzero(column) for column in possible.T]
 
 
+def best_of_large(asked: np.ndarray, values: np.ndarray, asked_ids: np.ndarray, row_ids: np.ndarray, k: int) -> pa.RecordBatch:
+    """``best_of_block`` for scaled components of any size, row by row.  A score among the
+    best that does not fit 64 bits is an error."""
+    whole = np.vectorize(int, otypes=[object])
+    asked, values = whole(asked), whole(values)
+    found: list[tuple[int, int, int]] = []
+    for query_id, query in zip(asked_ids.tolist(), asked):
+        scored = sorted((-score, row_id) for score, row_id in zip(values @ query, row_ids.tolist()) if row_id != query_id)
+        found += [(query_id, row_id, -score) for score, row_id in scored[:k]]
+    return pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in range(3)], schema=FOUND)
+
+
 def best_of_block(queries: pa.StructArray, rows: pa.StructArray, k: int, scale: int) -> pa.RecordBatch:
     """The ``k`` best rows of a block for each query other than the row itself, and ties
     of the last by smaller id."""
     asked = matrix(queries.field("vector"))
     values = matrix(rows.field("vector"), asked.shape[1])
     asked = np.pad(asked, ((0, 0), (0, values.shape[1] - asked.shape[1])))
-    asked, values = (np.floor(scale * m).astype(np.int64) for m in (asked, values))
+    asked, values = (np.floor(scale * m) for m in (asked, values))
     asked_ids, row_ids = queries.field("id").to_numpy(), rows.field("id").to_numpy()
+    largest = [max(float(np.abs(m).max(initial=0)), 1.0) for m in (asked, values)]
+    if largest[0] * largest[1] * max(values.shape[1], 1) > LARGEST_SCORE:
+        return best_of_large(asked, values, asked_ids, row_ids, k)
+    asked, values = asked.astype(np.int64), values.astype(np.int64)
     index = ImpactIndex(values)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     # A query's own rows are found too and then left out.
@@ -130,14 +146,13 @@ def top_k(
     ``vectors`` with the largest scores (all, if fewer), without the query's own id; ties
     go to the smaller id.
 
-    Rows without an id take no part, nor do vectors that are null or hold null,
-    non-finite or huge (2^17 or more) components.  Shorter vectors are filled up with
-    zeros.
+    Rows without an id take no part, nor do vectors that are null or hold null or
+    non-finite components.  Shorter vectors are filled up with zeros.
     """
 
     def usable(table: DataFrame) -> DataFrame:
         rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("vector"))
-        return rows.where(F.col("id").isNotNull() & is_finite(F.col("vector"), LARGEST))
+        return rows.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
 
     rows, asked = usable(vectors), usable(queries)
     row_blocks = -(-rows.count() // ROW_BLOCK) or 1

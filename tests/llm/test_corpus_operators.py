@@ -70,6 +70,13 @@ def _document(rng, words):
     return " ".join(f"w{rng.randrange(500)}" for _ in range(words))
 
 
+def test_top_k_takes_large_components(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0**40, 1.0]), (3, [2.0**18, 5.0]), (4, [0.5, 0.5])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = topk_search.top_k(df, df.where("vec_id = 1"), k=2).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(2, 2**60), (3, 2**38)]
+
+
 def test_near_texts_equal_brute_force(spark):
     rng = random.Random(6)
     texts = {}

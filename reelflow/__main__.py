@@ -29,14 +29,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.config import RECOMMENDED_CONF
 from reelflow.plans import jobs
-from reelflow.plans.warehouse import export_warehouse, merge_backfill
+from reelflow.plans.warehouse import erase_users, export_warehouse, merge_backfill
 from reelflow.operators.logs import info_lines
 from reelflow.operators.plays import parse_plays
 from reelflow.sources.catalog_csv import read_catalog_file
 from reelflow.sources.lines import read_log_lines
+from reelflow.sources.rewrite import pack_files
 from reelflow.streaming import jobs as streams
 
-BATCH_JOBS = ("log_health", "catalog_quality", "genre_ranking", "binge_report", "warehouse_export", "backfill_merge")
+BATCH_JOBS = (
+    "log_health",
+    "catalog_quality",
+    "genre_ranking",
+    "binge_report",
+    "warehouse_export",
+    "backfill_merge",
+    "erase_users",
+    "pack_warehouse",
+)
 STREAM_JOBS = (
     "log_health_stream",
     "error_code_counts_stream",
@@ -130,8 +140,16 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             read_log_lines(spark, args.backfill),
             read_catalog_file(spark, args.catalog),
             args.output,
+            name=args.backfill,
         )
         print(f"--- warehouse at {args.output} merged ---")
+    elif args.job == "erase_users":
+        _need(args, "output", "user")
+        erase_users(spark, args.output, args.user)
+        print(f"--- users erased from {args.output} ---")
+    elif args.job == "pack_warehouse":
+        _need(args, "output")
+        _show("files per partition", pack_files(spark, args.output), args.rows)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -142,7 +160,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--catalog", help="catalog CSV export: text files or a Parquet table of lines")
     p.add_argument("--output", help="output folder: the sink of a sink job, or where report jobs store results")
     p.add_argument("--needle", default="503", help="text counted in error messages (log_health)")
-    p.add_argument("--user", type=int, action="append", help="user ids to list (binge_report)")
+    p.add_argument("--user", type=int, action="append", help="user ids to list (binge_report) or to erase (erase_users)")
     p.add_argument("--rows", type=int, default=10, help="rows to print per result")
     p.add_argument("--checkpoint", help="checkpoint folder of a streaming job (kept between runs)")
     p.add_argument("--store", help="play store folder of binge_counts_stream")

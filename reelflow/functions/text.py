@@ -53,3 +53,16 @@ def play_fields(line: Column) -> Column:
     Null when the line has no space.
     """
     return F.split(F.rtrim(message_of(line), F.lit("|")), PIPE)
+
+
+_LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case; other letters stay."""
+    return F.translate(text, _UPPER, _LOWER)
+
+
+def upper_ascii(text: Column) -> Column:
+    """``text`` with a-z in upper case; other letters stay."""
+    return F.translate(text, _LOWER, _UPPER)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.functions.timeparse import epoch_seconds, exact_time
@@ -227,3 +227,20 @@ def binge_hours(flagged: DataFrame) -> DataFrame:
 def binge_plays(flagged: DataFrame) -> DataFrame:
     """The flagged plays that are binges, as plays."""
     return flagged.where(F.col("is_binge")).select("user_id", "movie_id", "duration_watched", "timestamp")
+
+
+def next_titles(plays: DataFrame, catalog: DataFrame, k: int = 10, tz: str = "UTC") -> DataFrame:
+    """For each title the ``k`` titles that most viewers went on to in a binge: ``movie_id,
+    rank, next_movie_id, viewers``; ties go to the smaller id.
+
+    A viewer counts once per pair of titles.  Titles unknown to the catalog are not
+    suggested.  Only the best ``k`` of each task's pairs are sorted together.
+    """
+    flagged = _flagged_sequence(plays, MIN_GAP, MAX_GAP, tz)
+    moves = flagged.where(F.col("is_binge") & (F.col("_prev_movie") != F.col("movie_id")))
+    pairs = moves.select(F.col("_prev_movie").alias("movie_id"), F.col("movie_id").alias("next_movie_id"), "user_id").distinct()
+    counts = pairs.groupBy("movie_id", "next_movie_id").agg(F.count(F.lit(1)).alias("viewers"))
+    known = counts.join(catalog.select(F.col("id").alias("next_movie_id")), "next_movie_id", "left_semi")
+    order = Window.partitionBy("movie_id").orderBy(F.desc("viewers"), "next_movie_id")
+    ranked = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("movie_id", "rank", "next_movie_id", "viewers")

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from reelflow import schemas
 from reelflow.functions.price import price_decimal, price_number
+from reelflow.functions.text import PIPE, lower_ascii, upper_ascii
 
 GENRE_PLACEHOLDER = "-Unknown-"
 
+# A date written yyyy-MM-dd, and one written dd/MM/yyyy.
+DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_FIRST = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+
 
 def clean_price(catalog: DataFrame, column: str = "subscription_price") -> DataFrame:
     """Replace the price text with a double; unreadable prices become null."""
@@ -116,6 +121,45 @@ def clean_catalog(catalog: DataFrame, genre_placeholder: str = GENRE_PLACEHOLDER
     return distinct_rows(fill_genres(clean_price(catalog), genre_placeholder))
 
 
+def title_dimension(clean: DataFrame, genre_placeholder: str = GENRE_PLACEHOLDER) -> DataFrame:
+    """One whole row per non-null id: the version with the fewest missing fields.
+
+    Of equally complete versions the first one by its fields from left to right is kept,
+    missing ones last, so the choice does not depend on the order of the rows.
+    """
+    fields = [c for c in clean.columns if c != "id"]
+    missing = F.lit(0)
+    for c in fields:
+        unknown = F.col(c).isNull()
+        if c == "genres":
+            unknown = unknown | (F.col(c) == genre_placeholder)
+        missing = missing + unknown.cast("int")
+    order = [missing]
+    for c in fields:
+        order += [F.col(c).isNull(), F.col(c)]
+    best = F.min_by(F.struct(*clean.columns), F.struct(*[o.alias(f"o{k}") for k, o in enumerate(order)])).alias("best")
+    return clean.where(F.col("id").isNotNull()).groupBy("id").agg(best).select("best.*")
+
+
+def standard_titles(titles: DataFrame, genre_placeholder: str = GENRE_PLACEHOLDER) -> DataFrame:
+    """Titles with genres as a sorted list of lower-case names, release dates as dates and
+    countries in upper case; what cannot be read becomes null, and a title without genres
+    has the placeholder as its only one."""
+    names = F.transform(F.split("genres", PIPE), lambda g: lower_ascii(F.trim(g)))
+    named = F.array_sort(F.array_distinct(F.filter(names, lambda g: g != "")))
+    text = F.trim("release_date")
+    day_first = F.regexp_replace(text, DAY_FIRST, "$3-$2-$1")
+    released = F.when(day_first.rlike(DATE_SHAPE), day_first.try_cast("date"))
+    return titles.select(
+        "id",
+        "title",
+        F.when((F.size(named) > 0) & (F.col("genres") != genre_placeholder), named).otherwise(F.array(F.lit(genre_placeholder))).alias("genres"),
+        "subscription_price",
+        released.alias("release_date"),
+        F.nullif(upper_ascii(F.trim("country")), F.lit("")).alias("country"),
+    )
+
+
 def catalog_quality_summary(catalog: DataFrame, genre_placeholder: str = GENRE_PLACEHOLDER) -> DataFrame:
     """One summary row of the catalog-quality job, from a single shuffle.
 
@@ -137,19 +181,17 @@ def catalog_quality_summary(catalog: DataFrame, genre_placeholder: str = GENRE_P
     def nulls(column: str):
         return F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_copies"))), F.lit(0)).cast("bigint")
 
-    filled_genres = F.coalesce(F.col("genres"), F.lit(genre_placeholder))
-    summary = groups.agg(
+    filled = fill_genres(groups.withColumn("_raw_genres", F.col("genres")), genre_placeholder)
+    summary = filled.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("unique_rows"),
         nulls("id").alias("null_id"),
         nulls("title").alias("null_title"),
-        nulls("genres").alias("null_genres"),
+        nulls("_raw_genres").alias("null_genres"),
         nulls("subscription_price").alias("null_price"),
         nulls("release_date").alias("null_release_date"),
         nulls("country").alias("null_country"),
-        F.coalesce(F.sum(F.when(filled_genres.isNull(), F.col("_copies"))), F.lit(0))
-        .cast("bigint")
-        .alias("null_genres_after_fill"),
+        nulls("genres").alias("null_genres_after_fill"),
         F.sum("_sum_double").alias("total_double"),
         F.sum("_sum_decimal").cast("decimal(22,2)").alias("total_decimal"),
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.functions.text import first_labelled_field, level_of, message_of
+from reelflow.functions.text import PIPE, first_labelled_field, level_of, message_of
 from reelflow.functions.timeparse import exact_day, exact_time
 
 VALID_PREFIXES = ("[INFO]", "[ERROR]")
@@ -22,6 +22,10 @@ DEFAULT_NEEDLE = "503"
 CODE_LABEL = "Code:"
 PATH_LABEL = "Path:"
 UNKNOWN_CODE = "UNKNOWN"
+FRAME_LABEL = "at "
+
+# A run of ASCII letters and digits with at least one digit.
+VARIABLE_PART = "[A-Za-z]*[0-9][A-Za-z0-9]*"
 
 
 def is_valid_line(line: Column, prefixes: Sequence[str] = VALID_PREFIXES) -> Column:
@@ -93,6 +97,27 @@ def daily_error_code_counts(coded: DataFrame) -> DataFrame:
     return coded.groupBy(day.alias("day"), "code").agg(F.count(F.lit(1)).alias("error_count"))
 
 
+def message_pattern(message: Column) -> Column:
+    """The message without its variable parts: every run of ASCII letters and digits that
+    holds a digit becomes ``#``, and of the stack frames (``|`` fields that start ``at ``)
+    only the first stays."""
+    fields = F.split(message, PIPE)
+    frame = F.array_position(F.transform(fields, lambda f: f.startswith(FRAME_LABEL)), True)
+    kept = F.filter(fields, lambda f, place: ~f.startswith(FRAME_LABEL) | (place + 1 == frame))
+    return F.regexp_replace(F.array_join(kept, "|"), VARIABLE_PART, "#")
+
+
+def error_patterns(coded: DataFrame) -> DataFrame:
+    """Errors that differ only in numbers and ids, counted per (code, pattern), with the
+    first and last exact time of their messages."""
+    text = F.substring_index("message", "|", 1)
+    time = F.when(exact_time(text).isNotNull(), text)
+    # Exact times have the same order as their texts.
+    return coded.groupBy("code", message_pattern(F.col("message")).alias("pattern")).agg(
+        F.count(F.lit(1)).alias("error_count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")
+    )
+
+
 def log_level_counts(records: DataFrame) -> DataFrame:
     """``line_count`` per exact level text, so odd levels such as ``ERRORx`` show."""
     return records.groupBy("level").agg(F.count(F.lit(1)).alias("line_count"))

@@ -21,7 +21,7 @@ PLAY_FIELD_COUNT = 4
 PLAY_ORDER = ("user_id", "timestamp", "movie_id", "duration_watched")
 
 
-def _play_candidates(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def play_candidates(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines (and the ``keep`` columns) with their field count, play mark,
     timestamp and the three numbers.
 
@@ -44,7 +44,7 @@ def _play_candidates(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return staged.select(F.inline(F.array(parsed)))
 
 
-def _parsed():
+def parsed_play():
     """True for candidates that parse into a play."""
     return (
         (F.col("_n") == PLAY_FIELD_COUNT)
@@ -60,23 +60,29 @@ def parse_plays(info: DataFrame) -> DataFrame:
 
     One row per qualifying line; repeated lines give repeated rows.
     """
-    return _play_candidates(info).where(_parsed()).select("user_id", "movie_id", "duration_watched", "timestamp")
+    return play_candidates(info).where(parsed_play()).select("user_id", "movie_id", "duration_watched", "timestamp")
 
 
 def with_play_flag(lines: DataFrame, name: str = "is_play") -> DataFrame:
     """Adds ``name``: true for lines that parse into a play, every column kept."""
     others = tuple(c for c in lines.columns if c != "value")
-    flag = F.col("value").startswith(INFO_PREFIX) & _parsed()
-    return _play_candidates(lines, others).select(*lines.columns, F.coalesce(flag, F.lit(False)).alias(name))
+    flag = F.col("value").startswith(INFO_PREFIX) & parsed_play()
+    return play_candidates(lines, others).select(*lines.columns, F.coalesce(flag, F.lit(False)).alias(name))
 
 
 def play_title_or_null(info: DataFrame, with_minutes: bool = False) -> DataFrame:
     """One row per INFO line: its play's ``movie_id``, or null when it is not a
     play; with ``with_minutes`` also the play's ``duration_watched``."""
-    columns = [F.when(_parsed(), F.col("movie_id")).alias("movie_id")]
+    columns = [F.when(parsed_play(), F.col("movie_id")).alias("movie_id")]
     if with_minutes:
-        columns.append(F.when(_parsed(), F.col("duration_watched")).alias("duration_watched"))
-    return _play_candidates(info).select(*columns)
+        columns.append(F.when(parsed_play(), F.col("duration_watched")).alias("duration_watched"))
+    return play_candidates(info).select(*columns)
+
+
+def rejection_reason():
+    """Why a candidate that looks like a play fails to parse, otherwise null."""
+    reason = F.when(F.col("_n") != PLAY_FIELD_COUNT, F.lit("fields")).otherwise(F.lit("number"))
+    return F.when((F.col("_n") >= 3) & F.col("_is_play") & ~parsed_play(), reason)
 
 
 def rejected_play_lines(info: DataFrame) -> DataFrame:
@@ -86,10 +92,8 @@ def rejected_play_lines(info: DataFrame) -> DataFrame:
     ``Play:Movie_``.  ``reason`` is ``fields`` when the field count is not four,
     otherwise ``number``.
     """
-    staged = _play_candidates(info)
-    rejected = (F.col("_n") >= 3) & F.col("_is_play") & ~_parsed()
-    reason = F.when(F.col("_n") != PLAY_FIELD_COUNT, F.lit("fields")).otherwise(F.lit("number"))
-    return staged.where(rejected).select("value", reason.alias("reason"))
+    reasoned = play_candidates(info).select("value", rejection_reason().alias("reason"))
+    return reasoned.where(F.col("reason").isNotNull())
 
 
 def distinct_plays(plays: DataFrame) -> DataFrame:

@@ -94,6 +94,11 @@ def binge_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each title the titles that most viewers went on to in a binge."""
+    return ops.next_titles(load_plays(spark, data_dir), raw_catalog(spark, data_dir), k)
+
+
 # Epoch second of exact yyyy-MM-dd HH:mm:ss text read as UTC, else null.
 START_SECONDS_EXPR = """CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
        THEN CAST(epoch(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S')) AS BIGINT) END"""
@@ -263,3 +268,20 @@ FROM (SELECT *, ("""
     + """) IS NOT NULL AS start_hour_ok FROM flagged)
 GROUP BY ALL"""
 )
+
+NEXT_TITLES_SQL = (
+    "WITH "
+    + FLAGGED_CTE
+    + ","
+    + CATALOG_CTE
+    + """,
+pairs AS (
+  SELECT prev_movie AS movie_id, movie_id AS next_movie_id, count(DISTINCT user_id) AS viewers
+  FROM flagged
+  WHERE is_binge AND prev_movie <> movie_id AND movie_id IN (SELECT id FROM catalog WHERE id IS NOT NULL)
+  GROUP BY ALL
+)
+SELECT movie_id, CAST(row_number() OVER w AS INTEGER) AS rank, next_movie_id, viewers
+FROM pairs WINDOW w AS (PARTITION BY movie_id ORDER BY viewers DESC, next_movie_id)
+QUALIFY rank <= 10"""
+)

@@ -69,6 +69,12 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.clean_catalog(raw_catalog(spark, data_dir))
 
 
+def title_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per catalog id: its most complete version."""
+    return ops.title_dimension(ops.clean_catalog(raw_catalog(spark, data_dir)))
+
+
+
 # Catalog records from CSV lines: header and empty lines skipped; a line is kept
 # when its double quotes match and it has six fields (commas between quotes do not
 # count) and an empty or signed 64-bit integer id.
@@ -240,3 +246,34 @@ SELECT id, column_name, CAST(count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1
 FROM cells GROUP BY id, column_name
 HAVING count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) > 1"""
 )
+
+TITLE_DIMENSION_SQL = (
+    "WITH "
+    + CLEAN_CATALOG_CTE
+    + """
+SELECT * FROM clean_catalog WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+  (title IS NULL)::INT + (genres = '-Unknown-')::INT + (subscription_price IS NULL)::INT + (release_date IS NULL)::INT
+    + (country IS NULL)::INT,
+  title NULLS LAST, genres NULLS LAST, subscription_price NULLS LAST, release_date NULLS LAST, country NULLS LAST) = 1"""
+)
+
+# One standardised row per title: genre lists, dates and upper-case countries.
+STANDARD_TITLES_SQL = (
+    "WITH titles AS ("
+    + TITLE_DIMENSION_SQL
+    + r"""),
+read AS (
+  SELECT *, trim(release_date, ' ') AS day,
+         list_sort(list_distinct(list_filter(
+           [translate(trim(g, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') for g in string_split(genres, '|')],
+           lambda g: g <> ''))) AS names
+  FROM titles
+)
+SELECT id, title, CASE WHEN len(names) > 0 AND genres <> '-Unknown-' THEN names ELSE ['-Unknown-'] END AS genres, subscription_price,
+       CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(day AS DATE)
+            WHEN regexp_full_match(day, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            THEN try_cast(substr(day, 7, 4) || '-' || substr(day, 4, 2) || '-' || substr(day, 1, 2) AS DATE) END AS release_date,
+       nullif(translate(trim(country, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS country
+FROM read"""
+)

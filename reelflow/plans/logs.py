@@ -55,6 +55,11 @@ def error_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.error_code_counts(ops.coded_errors(log_lines(spark, data_dir)))
 
 
+def error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors that differ only in numbers and ids, with their first and last time."""
+    return ops.error_patterns(extract_error_code(spark, data_dir))
+
+
 def error_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error records per request path and code."""
     return ops.error_path_counts(ops.coded_errors(log_lines(spark, data_dir)))
@@ -232,3 +237,24 @@ SELECT day, hour, valid_lines, error_records, errors_503,
        CAST(((20000 * errors_503 + valid_lines) // (2 * valid_lines)) / 100.0 AS DOUBLE) AS pct_503
 FROM hourly"""
 )
+
+ERROR_PATTERNS_SQL = (
+    "WITH "
+    + CODED_CTE
+    + r""",
+fields AS (
+  SELECT code, string_split(message, '|') AS f, CASE
+      WHEN regexp_full_match(split_part(message, '|', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+       AND try_strptime(split_part(message, '|', 1), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+      THEN split_part(message, '|', 1) END AS time
+  FROM coded
+),
+kept AS (
+  SELECT code, time, regexp_replace(array_to_string(list_filter(f, lambda x, i: NOT starts_with(x, 'at ')
+           OR i = list_position(list_transform(f, lambda y: starts_with(y, 'at ')), true)), '|'),
+         '[A-Za-z]*[0-9][A-Za-z0-9]*', '#', 'g') AS pattern
+  FROM fields
+)
+SELECT code, pattern, count(*) AS error_count, min(time) AS first_time, max(time) AS last_time
+FROM kept GROUP BY code, pattern"""
+)

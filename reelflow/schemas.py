@@ -43,3 +43,8 @@ def warehouse_schema(catalog: T.StructType = CATALOG) -> T.StructType:
 
 WAREHOUSE = warehouse_schema(CATALOG)
 CLEAN_WAREHOUSE = warehouse_schema(CLEAN_CATALOG)
+
+# Warehouse rows as they lie in the files: rows appended by a stream also name the
+# micro-batch that wrote them.
+LOAD = T.StructField("load", T.StringType())
+STORED_WAREHOUSE = T.StructType([*WAREHOUSE, LOAD])

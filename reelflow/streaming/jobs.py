@@ -10,7 +10,7 @@ neither loses nor double-counts a line.
 * :func:`start_genre_watch_time` - minutes per genre against a static catalog,
   parsed once when the stream starts;
 * :func:`start_warehouse_export` - appends enriched plays to the partitioned Parquet
-  warehouse (the file sink commits each batch exactly once);
+  warehouse (rows name their batch, so one that was stopped part way is taken back);
 * :func:`start_binge_counts` - binge counts per user, exact even when plays arrive
   late: each batch appends its plays to a store bucketed by user and recomputes the
   users it touched from their stored plays.
@@ -21,6 +21,8 @@ The aggregating jobs write the current result to a Parquet table after every bat
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,7 @@ from reelflow.operators import logs as log_ops
 from reelflow.operators import plays as play_ops
 from reelflow.operators import viewing as viewing_ops
 from reelflow.plans.jobs import log_health_from_tallies
-from reelflow.sources.outputs import WAREHOUSE_PARTITIONS
+from reelflow.sources.rewrite import append_rows
 
 # Buckets of users in the binge play store; a batch rewrites the buckets it touches.
 USER_BUCKETS = 64
@@ -110,15 +112,22 @@ def start_warehouse_export(
     lines: DataFrame, catalog: DataFrame, path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Append arriving plays, joined to the static catalog and given their year, to
-    the Parquet warehouse at ``path`` partitioned by year and country."""
+    the Parquet warehouse at ``path`` partitioned by year and country.
+
+    The rows name the stream (by its checkpoint) and the micro-batch.  Only the first batch
+    after a start can be a repeated one; what an earlier attempt has written of it is
+    removed first.  While the stream is stopped, other jobs may change the warehouse.
+    """
     plays = play_ops.parse_plays(log_ops.info_lines(lines))
     rows = viewing_ops.with_year(viewing_ops.enrich_plays(plays, _static(catalog)))
-    # One task writes each partition of a batch, so a batch adds one file to it.
-    rows = rows.repartition(*WAREHOUSE_PARTITIONS)
-    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy(*WAREHOUSE_PARTITIONS).option(
-        "path", path
-    )
-    return _start(writer, checkpoint, available_now)
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint)
+    started = []
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_rows(batch, path, f"{stream}/{batch_id}", repeated=not started)
+        started.append(batch_id)
+
+    return _start(rows.writeStream.foreachBatch(append), checkpoint, available_now)
 
 
 def _static(table: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelflow.config import fresh_output_dir
 from reelflow.llm import (
     bpe_codec,
+    filter_audit,
     language_id,
     line_dedup,
     ngram_join,
@@ -134,3 +135,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``documents`` with only the first of all lines that are alike, and the number of
     lines removed from each."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

@@ -20,6 +20,7 @@ from reelflow.llm import (
     ngram_join,
     secret_scan,
     source_mixing,
+    token_alignment,
     token_counts,
     topk_search,
     vector_dedup,
@@ -140,3 +141,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove from each source, in every order."""
     return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how the tokens of two public tokenizers overlap, and how common its pairs
+    of tokens are among all documents."""
+    first, second = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), first, second)

@@ -5,10 +5,10 @@ Every stretch between two neighbouring cuts, of whichever tokenizer, lies in exa
 of each, so the links of a text are its stretches.  Where both cut, a group of tokens ends.
 
 A pair of token ids counts once for each document in which it is linked, over all documents.
-A first pass finds the pairs.  They are dealt to shards by their first id; each shard gets a
+Texts are encoded once and their ids stored.  A first pass finds the pairs.  They are dealt to shards by their first id; each shard gets a
 minimal perfect hash of its pairs, and the counts of each task are added into dense vectors
 indexed by that hash, a few at a time, until one vector is left for each shard.  A second pass
-aligns the texts again and looks the counts up, checking the key behind each number.
+aligns the tokens again and looks the counts up, checking the key behind each number.
 
 A shard holds at most as many pairs as its ids of the one vocabulary can form with those of
 the other.  The second pass holds ``TABLE_PAIRS`` pairs at a time and one shard at least; if
@@ -38,7 +38,7 @@ from reelflow.llm.perfect_hash import PerfectHash
 from reelflow.llm.stored import stored
 from reelflow.llm.text_arrays import slices
 
-SHARDS = 256
+SHARDS = 64
 TABLE_PAIRS = 1 << 22
 
 # Vectors added up at a time.
@@ -47,8 +47,10 @@ FAN_IN = 16
 # Pairs that a task of the first pass holds before it hands them on.
 PENDING_PAIRS = 1 << 20
 
-SLICE_CHARS = 1 << 18
+# Tokens aligned in one go, besides a text that has more by itself.
+SLICE_TOKENS = 1 << 19
 
+TOKENS_DDL = "id long, a binary, b binary"
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -64,7 +66,6 @@ def byte_letters() -> dict[str, int]:
 class Alignment:
     """Links of several texts in a row: for each the owner (number of its text) and ids."""
 
-    texts: int
     owner: np.ndarray
     a: np.ndarray
     b: np.ndarray
@@ -93,6 +94,7 @@ class Aligner:
         size = self.pieces.get_piece_size()
         self.bytes_b = [self._piece_bytes(k) for k in range(size)]
         self.lengths_a, self.lengths_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        self.packed_a, self.packed_b = (np.min_scalar_type(len(tokens)) for tokens in (self.bytes_a, self.bytes_b))
         # Each id as text, followed by one of the three signs or nothing.
         ids = range(max(len(self.bytes_a), size))
         self.written = [f"{k}{sign}" for k in ids for sign in (",", "|", ";", "")]
@@ -101,38 +103,44 @@ class Aligner:
         piece = self.pieces.id_to_piece(k)
         return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(k) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of both tokenizers, none if one of them changes the text."""
+    def encode(self, text: str | None) -> tuple[bytes, bytes]:
+        """Packed ids of both tokenizers, none if one of them changes the text."""
         if not text:
-            return [], []
+            return b"", b""
         whole = " " + text
-        a, b = self.encoding.encode_ordinary(whole), self.pieces.encode(text)
         data = whole.encode()
-        same = all(b"".join(map(tokens.__getitem__, ids)) == data for tokens, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        return (a, b) if same else ([], [])
-
-    def align(self, texts: list[str], write_groups: bool = False) -> Alignment:
-        encoded = [self.encode(t) for t in texts]
-        n_a, n_b = (np.array([len(e[k]) for e in encoded], np.int64) for k in (0, 1))
-        a, b = (np.fromiter((i for e in encoded for i in e[k]), np.int64, n.sum()) for k, n in ((0, n_a), (1, n_b)))
-        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
-        cuts = np.union1d(ends_a, ends_b)
-        in_a, in_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
-        owner_a = np.repeat(np.arange(len(texts)), n_a)
-        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        last_a = np.searchsorted(ends_a, common)
-        n_groups = np.bincount(owner_a[last_a], minlength=len(texts))
-        groups = self._groups(a, b, last_a, np.searchsorted(ends_b, common), n_a + n_b) if write_groups else []
-        return Alignment(len(texts), owner_a[in_a], a[in_a], b[in_b], n_a, n_b, n_groups, groups)
+        a, b = self.encoding.encode_to_numpy(whole), self.pieces.encode(text)
+        if self.lengths_a[a].sum() != len(data) or b"".join(map(self.bytes_b.__getitem__, b)) != data:
+            return b"", b""
+        return a.astype(self.packed_a).tobytes(), np.array(b, self.packed_b).tobytes()
+
+    def align(self, packed_a: list[bytes], packed_b: list[bytes], write_groups: bool = False) -> Alignment:
+        """Links of several texts, given by their packed ids."""
+        n_a, n_b = (
+            np.array([len(p) for p in packed], np.int64) // kind.itemsize for packed, kind in ((packed_a, self.packed_a), (packed_b, self.packed_b))
+        )
+        a, b = (np.frombuffer(b"".join(packed), kind).astype(np.int64) for packed, kind in ((packed_a, self.packed_a), (packed_b, self.packed_b)))
+        # Both tokenizers have as many bytes in each text, so all texts can be laid in a row.
+        ends = np.concatenate([np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])])
+        order = np.argsort(ends, kind="stable")
+        cuts = np.flatnonzero(np.diff(ends[order], prepend=-1))
+        of_a = order < len(a)
+        in_a = (np.cumsum(of_a) - of_a)[cuts]
+        in_b = cuts - in_a
+        owner = np.repeat(np.arange(len(n_a)), n_a)[in_a]
+        common = np.diff(np.append(cuts, len(ends))) == 2
+        n_groups = np.bincount(owner[common], minlength=len(n_a))
+        groups = self._groups(a, b, in_a[common], in_b[common], n_a + n_b) if write_groups else []
+        return Alignment(owner, a[in_a], b[in_b], n_a, n_b, n_groups, groups)
 
     def _groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, sizes: np.ndarray) -> list[str]:
         """For each text its groups, written as ``a1,a2|b1;a3|b2,b3``."""
-        written = np.empty(len(a) + len(b), np.int64)
-        # Behind the tokens of a group of the first tokenizer come those of the second.
-        before = np.append(0, last_b + 1)[np.searchsorted(last_a, np.arange(len(a)))]
-        through = (last_a + 1)[np.searchsorted(last_b, np.arange(len(b)))]
         signs_a, signs_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         signs_a[last_a], signs_b[last_b] = 1, 2
+        # Behind the tokens of a group of the first tokenizer come those of the second.
+        before = np.append(0, last_b + 1)[np.cumsum(signs_a) - signs_a]
+        through = (last_a + 1)[(np.cumsum(signs_b) - signs_b) // 2]
+        written = np.empty(len(a) + len(b), np.int64)
         written[np.arange(len(a)) + before] = 4 * a + signs_a
         written[np.arange(len(b)) + through] = 4 * b + signs_b
         ends = np.cumsum(sizes)
@@ -151,13 +159,38 @@ def _pairs(found: Alignment) -> np.ndarray:
     return found.a << 32 | found.b
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``SLICE_TOKENS`` tokens."""
+    sizes = np.array([len(a) + len(b) for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())], np.int64)
+    number = np.cumsum(sizes) // (4 * SLICE_TOKENS)
+    starts = np.flatnonzero(np.diff(number, prepend=-1))
+    for start, end in zip(starts, np.append(starts[1:], len(number))):
+        yield batch.slice(start, end - start)
+
+
+def encoded(documents: DataFrame, first: bytes, second: bytes) -> DataFrame:
+    """``id, a, b``: the packed ids of both tokenizers for each row of (id, text)."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(first, second)
+        for batch in batches:
+            done = 0
+            for group in slices(batch.column("text").to_pylist()):
+                a, b = zip(*map(aligner.encode, group))
+                part = batch.column("id").slice(done, len(group))
+                done += len(group)
+                yield pa.RecordBatch.from_arrays([part, pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["id", "a", "b"])
+
+    return documents.mapInArrow(encode, TOKENS_DDL)
+
+
 def _add_up(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Different pairs in order, and the sum of the counts of each."""
     keys, places = np.unique(np.concatenate(pairs), return_inverse=True)
     return keys, np.bincount(places, np.concatenate(counts), len(keys)).astype(np.int64)
 
 
-def linked_pairs(documents: DataFrame, first: bytes, second: bytes, text: str = "text") -> DataFrame:
+def linked_pairs(tokens: DataFrame, first: bytes, second: bytes) -> DataFrame:
     """``shard, task, pairs, counts``: pairs of ids and in how many documents of a task they
     are linked."""
 
@@ -175,15 +208,18 @@ def linked_pairs(documents: DataFrame, first: bytes, second: bytes, text: str =
         pairs, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         waiting = 0
         for batch in batches:
-            for group in slices(batch.column("text").to_pylist(), SLICE_CHARS):
-                found = aligner.align(group)
-                order = np.lexsort((_pairs(found), found.owner))
+            for part in _slices(batch):
+                found = aligner.align(part.column("a").to_pylist(), part.column("b").to_pylist())
+                # Sorted by pair first, so that equal pairs of a text lie side by side.
+                order = np.lexsort((found.owner, _pairs(found)))
                 owner, linked = found.owner[order], _pairs(found)[order]
                 fresh = np.ones(len(linked), bool)
                 fresh[1:] = (linked[1:] != linked[:-1]) | (owner[1:] != owner[:-1])
-                pairs.append(linked[fresh])
-                counts.append(np.ones(fresh.sum(), np.int64))
-                waiting += fresh.sum()
+                linked = linked[fresh]
+                starts = np.flatnonzero(np.diff(linked, prepend=-1))
+                pairs.append(linked[starts])
+                counts.append(np.diff(np.append(starts, len(linked))))
+                waiting += len(starts)
                 if waiting > PENDING_PAIRS:
                     known, totals = _add_up(pairs, counts)
                     pairs, counts, waiting = [known], [totals], 0
@@ -194,7 +230,7 @@ def linked_pairs(documents: DataFrame, first: bytes, second: bytes, text: str =
         if len(known):
             yield packed(known, totals)
 
-    return documents.select(F.col(text).alias("text")).mapInArrow(collect, "shard long, task long, pairs array<long>, counts array<long>")
+    return tokens.mapInArrow(collect, "shard long, task long, pairs array<long>, counts array<long>")
 
 
 def _hashes(linked: DataFrame) -> DataFrame:
@@ -281,37 +317,33 @@ class PairCounts:
         return counts[places], best[places]
 
 
-def _measured(documents: DataFrame, first: bytes, second: bytes, rows: list, earlier: bool, last: bool) -> DataFrame:
-    """``documents`` (id, text) with their measures; those of ``earlier`` shards are added, and
-    the text is kept unless this is the ``last`` pass."""
+def _measured(tokens: DataFrame, first: bytes, second: bytes, rows: list, earlier: bool, last: bool) -> DataFrame:
+    """``tokens`` with their measures; those of ``earlier`` shards are added, and the tokens
+    are kept unless this is the ``last`` pass."""
     tables = pickle.dumps(rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, known = _aligner(first, second), PairCounts.load(pickle.loads(tables))
         for batch in batches:
-            done = 0
-            for group in slices(batch.column("text").to_pylist(), SLICE_CHARS):
-                part = batch.slice(done, len(group))
-                done += len(group)
-                found = aligner.align(group, write_groups=last)
+            for part in _slices(batch):
+                found = aligner.align(part.column("a").to_pylist(), part.column("b").to_pylist(), write_groups=last)
                 counts, best = known.look_up(_pairs(found))
-                # Sums of integers, exact beyond 2^53 as well.
-                total, tops = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
+                total, tops = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows, np.int64)
                 np.add.at(total, found.owner, counts)
                 np.add.at(tops, found.owner, best)
                 if earlier:
                     total += part.column("count_sum").to_numpy()
                     tops += part.column("n_best").to_numpy()
-                links = np.bincount(found.owner, minlength=len(group))
+                links = np.bincount(found.owner, minlength=part.num_rows)
                 columns = dict(zip(MEASURES, (found.n_a, found.n_b, found.n_groups, links, tops, total)))
                 if last:
                     columns["groups_sha256"] = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in found.groups]
                 else:
-                    columns["text"] = part.column("text")
+                    columns |= {c: part.column(c) for c in "ab"}
                 yield pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, columns.values())], names=["id", *columns])
 
-    schema = "id long, " + ", ".join(f"{c} long" for c in MEASURES) + (", groups_sha256 string" if last else ", text string")
-    return documents.mapInArrow(measure, schema)
+    schema = "id long, " + ", ".join(f"{c} long" for c in MEASURES) + (", groups_sha256 string" if last else ", a binary, b binary")
+    return tokens.mapInArrow(measure, schema)
 
 
 def align_tokens(documents: DataFrame, first: bytes, second: bytes, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -323,6 +355,7 @@ def align_tokens(documents: DataFrame, first: bytes, second: bytes, id_col: str
     model; texts are encoded with a space before them, and special tokens as plain text.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = stored(encoded(rows, first, second), "encoded-documents")
     linked = stored(linked_pairs(rows, first, second), "linked-pairs")
     hashes = stored(_hashes(linked), "pair-hashes")
     counted = stored(hashes.join(_dense_counts(linked, hashes), "shard"), "pair-counts")
@@ -337,5 +370,5 @@ def align_tokens(documents: DataFrame, first: bytes, second: bytes, id_col: str
         tables = counted.where(F.col("shard").isin(shards)).collect()
         rows = _measured(rows, first, second, tables, earlier=k > 1, last=k == len(passes))
         if k < len(passes):
-            rows = stored(rows, "measured-documents")
+            rows = stored(rows, "measured-tokens")
     return rows.withColumnRenamed("id", id_col)

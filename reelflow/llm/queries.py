@@ -15,6 +15,7 @@ from reelflow.config import fresh_output_dir
 from reelflow.llm import (
     bpe_codec,
     filter_audit,
+    html_extraction,
     language_id,
     line_dedup,
     ngram_join,
@@ -148,3 +149,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     of tokens are among all documents."""
     first, second = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     return token_alignment.align_tokens(_table(spark, data_dir, "documents"), first, second)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extraction.extract_texts(_table(spark, data_dir, "pages"))

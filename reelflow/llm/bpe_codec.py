@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import types as T
 # How the vocabulary's training text was split into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pre-tokens remembered per Python worker, and the longest one that is remembered.
+# Pre-tokens remembered in a task, and the longest one that is remembered.
 CACHE_SIZE = 200_000
 CACHED_CHARS = 32
 
@@ -117,20 +116,11 @@ class Decoder:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
-def _encoder(rank_file: bytes, pattern: str) -> Encoder:
-    """One encoder per Python worker, so that remembered pre-tokens serve all its tasks."""
-    return Encoder(rank_file, pattern)
-
-
-@lru_cache(maxsize=1)
-def _decoder(rank_file: bytes) -> Decoder:
-    return Decoder(rank_file)
-
-
 def _replace_column(table: DataFrame, old: str | None, source: str, new: str, make: Callable) -> DataFrame:
     """``table`` with the binary column ``new``, computed from ``source`` a few rows at a
-    time, and without ``old``."""
+    time, and without ``old``.
+
+    Each task makes its own converter, so workers that go on to other work hold none."""
     kept = [c for c in table.columns if c != old]
     schema = T.StructType([*(table.schema[c] for c in kept), T.StructField(new, T.BinaryType())])
 
@@ -147,9 +137,9 @@ def _replace_column(table: DataFrame, old: str | None, source: str, new: str, ma
 
 def encode(documents: DataFrame, rank_file: bytes, text: str = "text", ids: str = "ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``documents`` with the packed token ids of each whole text in place of the text."""
-    return _replace_column(documents, text, text, ids, lambda: _encoder(rank_file, pattern).encode)
+    return _replace_column(documents, text, text, ids, lambda: Encoder(rank_file, pattern).encode)
 
 
 def decode(documents: DataFrame, rank_file: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``documents`` with the bytes that the packed token ids in ``ids`` stand for."""
-    return _replace_column(documents, None, ids, decoded, lambda: _decoder(rank_file).decode)
+    return _replace_column(documents, None, ids, decoded, lambda: Decoder(rank_file).decode)

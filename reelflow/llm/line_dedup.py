@@ -8,14 +8,14 @@ each choice of two blocks, and all pairs in such a group that are close enough a
 Lines with more changes still share short runs of words: each edit breaks at most three
 of the runs of three words.  Of these runs about ``RUNS`` are chosen by their hash, the
 same ones in lines of the same length, and lines that share one are brought together.
-Each is compared with the first of its group; then all lines of a group that are not yet
-connected are compared with each other.
+Each is compared with the first of its group; then lines of a group that are not yet connected
+are compared with each other there, and only links that connect them leave the task.
 
 Pairs of lines whose edit similarity, counted in words, suffices are linked.
 
 Of each connected group of lines only the first occurrence stays, by document id and
-then by place.  Lines without words always stay.  Only hashes are shuffled to find the
-repeats, and of the texts only the paired lines are compared.
+then by place.  Lines without words always stay.  To find the repeats, texts are read once, and
+lines are compared by the hashes of their words.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ ODD = ("odd0", "odd1", "odd2", "odd3")
 # square of the edits; beyond it every word is compared with every other.
 FEW_EDITS = 32
 
-LINE_DDL = "id long, text_print long, place int, line long, simhash long, words int, flips int, odd0 long, odd1 long, odd2 long, odd3 long, runs array<long>"
+LINE_DDL = "id long, text_print long, place int, line long, simhash long, words int, flips int, odd0 long, odd1 long, odd2 long, odd3 long, runs array<long>, hashes binary"
 
 
 def line_hashes(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,7 +118,7 @@ def chosen_runs(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nd
     return runs[order], line[order]
 
 
-def edit_similarity(left: list[str], right: list[str]) -> float:
+def edit_similarity(left: list, right: list) -> float:
     """One less the share of words to insert, delete or replace."""
     longest = max(len(left), len(right))
     if not longest:
@@ -141,7 +141,12 @@ def edit_similarity(left: list[str], right: list[str]) -> float:
     return 1 - int(row[-1]) / longest
 
 
-def alike(left: list[str], right: list[str], similarity: float) -> bool:
+def unpacked(hashes: bytes) -> list[int]:
+    """The words of a line, each as a number."""
+    return np.frombuffer(hashes, np.uint32).tolist()
+
+
+def alike(left: list, right: list, similarity: float) -> bool:
     """Whether ``edit_similarity`` is at least ``similarity``, quick for few edits."""
     n, m = len(left), len(right)
     longest = max(n, m, 1)
@@ -258,28 +263,26 @@ def _likely(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(sized & near).select("left", "right")
 
 
-def _unconnected(shared: DataFrame, lines: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of lines with a common run that are in different groups of alike lines and
-    may be alike by their numbers of words."""
+def _linked_groups(shared: DataFrame, lines: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Links that connect alike lines with a common run which are in different groups so far."""
     part = F.coalesce("component", "line").alias("part")
     placed = shared.join(groups.toDF("line", "component"), "line", "left").select("run", "line", part)
     placed = stored(placed, "grouped-runs")
     # Two lines have been compared already.
     sizes = placed.groupBy("run").agg(F.count(F.lit(1)).alias("size"), F.min("part").alias("low"), F.max("part").alias("high"))
     open_runs = sizes.where("size > 2 and low != high").select("run", F.ceil(F.col("size") / RUN_BLOCK).cast("int").alias("blocks"))
-    known = lines.select("line", "words", "flips", *ODD)
-    rows = placed.join(stored(open_runs, "open-runs"), "run").join(known, "line")
+    columns = ["words", "flips", *ODD, "hashes"]
+    rows = placed.join(stored(open_runs, "open-runs"), "run").join(lines.select("line", *columns), "line")
     rows = rows.withColumn("block", block_number(F.col("line"), F.col("blocks"), "line"))
     # A line meets its own block and every other one.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = ["run", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
-    columns = ["line", "part", "words", "flips", *ODD]
-    cells = rows.select(*cell, *columns).repartition("run", "first", "second").sortWithinPartitions("run", "first", "second")
+    cells = rows.select(*cell, "line", "part", *columns).repartition("run", "first", "second").sortWithinPartitions("run", "first", "second")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in whole_groups(batches, ["run", "first", "second"]):
-            for left, right in likely_pairs(cell, similarity):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], names=["left", "right"])
+            links = connecting_links(cell, similarity)
+            yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in zip(*links)] or [pa.array([], pa.int64())] * 2, names=["left", "right"])
 
     return cells.mapInArrow(compare, "left long, right long").distinct()
 
@@ -295,7 +298,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
 
     rest: dict[str, np.ndarray] = {}
     for batch in batches:
-        rows = {c: batch.column(c).to_numpy() for c in batch.schema.names}
+        rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in batch.schema.names}
         rows = {c: np.concatenate([rest[c], v]) if rest else v for c, v in rows.items()}
         new = np.ones(len(rows[keys[0]]), bool)
         if not len(new):
@@ -309,9 +312,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield numbered(rest, np.arange(len(rest[keys[0]])) == 0)
 
 
-def likely_pairs(rows: dict[str, np.ndarray], similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of lines of the same group but different parts that may be alike."""
-    line, part, words, flips, behind = (rows[c] for c in ("line", "part", "words", "flips", "behind"))
+def connecting_links(rows: dict[str, np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Links between alike lines of the same group, as many as it takes to connect them."""
+    line, words, flips, behind, hashes = (rows[c] for c in ("line", "words", "flips", "behind", "hashes"))
+    part = rows["part"].copy()
+    links, unlike = [], set()
     at, step = np.arange(len(line)), 1
     while len(at := at[behind[at] > step]):
         to = at + step
@@ -320,26 +325,31 @@ def likely_pairs(rows: dict[str, np.ndarray], similarity: float) -> Iterator[tup
         b = a + step
         apart = sum(np.bitwise_count((rows[c][a] ^ rows[c][b]).view(np.uint64)).astype(np.int32) for c in ODD)
         near = apart <= np.maximum(flips[a], flips[b])
-        if near.any():
-            yield line[a[near]], line[b[near]]
+        for i, j in zip(a[near].tolist(), b[near].tolist()):
+            ends = min(line[i], line[j]), max(line[i], line[j])
+            # Links found on the way may have connected the two; groups share many pairs.
+            if part[i] == part[j] or ends in unlike:
+                continue
+            if alike(unpacked(hashes[i]), unpacked(hashes[j]), similarity):
+                links.append(ends)
+                part[part == part[j]] = part[i]
+            else:
+                unlike.add(ends)
         step += 1
+    return links
 
 
-def _linked(rows: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+def _linked(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs of lines that are similar enough, word by word."""
     pairs = stored(pairs.distinct(), "line-pairs")
     named = pairs.select(F.explode(F.array("left", "right")).alias("line")).distinct()
-    places = lines.join(named, "line").groupBy("own.id", "own.text_print").agg(F.collect_list(F.struct("line", "own.place")).alias("wanted"))
-    found = rows.join(stored(places, "paired-lines"), ["id", "text_print"])
-    split = found.select(F.split("text", "\n").alias("lines"), F.col("wanted"))
-    texts = split.select(F.inline(F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), F.get("lines", w["place"]).alias("words")))))
-    texts = stored(texts.dropDuplicates(["line"]), "line-texts")
+    words = stored(lines.select("line", "hashes").join(named, "line"), "line-words")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([alike(a.lower().split(), b.lower().split(), similarity) for a, b in zip(left, right)], dtype=bool)
+        return pd.Series([alike(unpacked(a), unpacked(b), similarity) for a, b in zip(left, right)], dtype=bool)
 
-    both = pairs.join(texts.toDF("left", "left_words"), "left").join(texts.toDF("right", "right_words"), "right")
+    both = pairs.join(words.toDF("left", "left_words"), "left").join(words.toDF("right", "right_words"), "right")
     return both.where(similar("left_words", "right_words")).select("left", "right")
 
 
@@ -363,26 +373,29 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, id_col:
                 fresh[at[np.unique(line, return_index=True)[1]]] = True
                 runs, run_owner = chosen_runs(words[fresh[word_owner]], word_owner[fresh[word_owner]])
                 ends = np.append(np.searchsorted(run_owner, at), len(runs)).astype(np.int32)
-                sizes = np.array([len(texts[k].lower().split()) for k in at], np.int32)
-                most = np.maximum(sizes, np.bincount(word_owner, minlength=len(texts))[at])
-                flips = (2 * (1 - similarity) * most + 1e-6).astype(np.int32)
+                sizes = np.bincount(word_owner, minlength=len(texts))[at].astype(np.int32)
+                flips = (2 * (1 - similarity) * sizes + 1e-6).astype(np.int32)
+                short = (words[fresh[word_owner]] >> np.uint64(32)).astype(np.uint32)
+                offsets = np.append(0, np.cumsum(np.where(fresh[at], 4 * sizes, 0))).astype(np.int32)
+                hashes = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(short)])
                 odd = [c.view(np.int64) for c in odd_words(words, word_owner)]
                 owner = np.repeat(np.arange(len(group)), counts)[at]
                 place = at - (np.cumsum(counts) - counts)[owner]
                 columns = (ids[done + owner], prints[done + owner], place.astype(np.int32), line.view(np.int64), simhash.view(np.int64), sizes, flips, *odd)
                 listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), listed], names=["id", "text_print", "place", "line", "simhash", "words", "flips", *ODD, "runs"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), listed, hashes], names=["id", "text_print", "place", "line", "simhash", "words", "flips", *ODD, "runs", "hashes"])
                 done += len(group)
 
     occurrences = stored(rows.where("id is not null and text is not null").mapInArrow(read, LINE_DDL), "lines")
     first = F.min(F.struct("id", "place", "text_print", "words", "flips", *ODD)).alias("first")
-    lines = occurrences.groupBy("line", "simhash").agg(first, F.count(F.lit(1)).alias("copies"))
+    # Of copies read together only one has the hashes; for the others they are empty.
+    lines = occurrences.groupBy("line", "simhash").agg(first, F.count(F.lit(1)).alias("copies"), F.max("hashes").alias("hashes"))
     own = F.struct("first.id", "first.place", "first.text_print").alias("own")
-    lines = stored(lines.select("line", "simhash", own, "copies", *[f"first.{c}" for c in ("words", "flips", *ODD)]), "distinct-lines")
+    lines = stored(lines.select("line", "simhash", own, "copies", "hashes", *[f"first.{c}" for c in ("words", "flips", *ODD)]), "distinct-lines")
     shared = stored(_shared_runs(occurrences), "shared-runs")
     firsts = shared.where("line != first").select(F.col("first").alias("left"), F.col("line").alias("right")).distinct()
-    links = stored(_linked(rows, lines, _pairs(lines).unionByName(_likely(firsts, lines, similarity)), similarity), "first-links")
-    more = _linked(rows, lines, _unconnected(shared, lines, connected_components(links), similarity), similarity)
+    links = stored(_linked(lines, _pairs(lines).unionByName(_likely(firsts, lines, similarity)), similarity), "first-links")
+    more = _linked_groups(shared, lines, connected_components(links), similarity)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "line")
     groups = stored(groups, "line-groups")
     grouped = lines.join(groups, "line")

@@ -14,8 +14,8 @@ are compared with each other there, and only links that connect them leave the t
 Pairs of lines whose edit similarity, counted in words, suffices are linked.
 
 Of each connected group of lines only the first occurrence stays, by document id and
-then by place.  Lines without words always stay.  To find the repeats, texts are read once, and
-lines are compared by the hashes of their words.
+then by place.  Lines without words always stay.  Only hashes are shuffled to find the
+repeats, and the words of paired lines alone are read again, as hashes.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ ODD = ("odd0", "odd1", "odd2", "odd3")
 # square of the edits; beyond it every word is compared with every other.
 FEW_EDITS = 32
 
-LINE_DDL = "id long, text_print long, place int, line long, simhash long, words int, flips int, odd0 long, odd1 long, odd2 long, odd3 long, runs array<long>, hashes binary"
+LINE_DDL = "id long, text_print long, place int, line long, simhash long, words int, flips int, odd0 long, odd1 long, odd2 long, odd3 long, runs array<long>"
 
 
 def line_hashes(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -263,7 +263,7 @@ def _likely(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(sized & near).select("left", "right")
 
 
-def _linked_groups(shared: DataFrame, lines: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+def _linked_groups(rows: DataFrame, shared: DataFrame, lines: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """Links that connect alike lines with a common run which are in different groups so far."""
     part = F.coalesce("component", "line").alias("part")
     placed = shared.join(groups.toDF("line", "component"), "line", "left").select("run", "line", part)
@@ -271,13 +271,15 @@ def _linked_groups(shared: DataFrame, lines: DataFrame, groups: DataFrame, simil
     # Two lines have been compared already.
     sizes = placed.groupBy("run").agg(F.count(F.lit(1)).alias("size"), F.min("part").alias("low"), F.max("part").alias("high"))
     open_runs = sizes.where("size > 2 and low != high").select("run", F.ceil(F.col("size") / RUN_BLOCK).cast("int").alias("blocks"))
-    columns = ["words", "flips", *ODD, "hashes"]
-    rows = placed.join(stored(open_runs, "open-runs"), "run").join(lines.select("line", *columns), "line")
-    rows = rows.withColumn("block", block_number(F.col("line"), F.col("blocks"), "line"))
+    columns = ["words", "flips", *ODD]
+    unsettled = stored(placed.join(stored(open_runs, "open-runs"), "run"), "unsettled-lines")
+    words = _words(rows, lines, unsettled.select("line").distinct())
+    joined = unsettled.join(lines.select("line", *columns), "line").join(words, "line")
+    placed = joined.withColumn("block", block_number(F.col("line"), F.col("blocks"), "line"))
     # A line meets its own block and every other one.
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = ["run", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
-    cells = rows.select(*cell, "line", "part", *columns).repartition("run", "first", "second").sortWithinPartitions("run", "first", "second")
+    cells = placed.select(*cell, "line", "part", *columns, "hashes").repartition("run", "first", "second").sortWithinPartitions("run", "first", "second")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in whole_groups(batches, ["run", "first", "second"]):
@@ -339,11 +341,33 @@ def connecting_links(rows: dict[str, np.ndarray], similarity: float) -> list[tup
     return links
 
 
-def _linked(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+def _words(rows: DataFrame, lines: DataFrame, named: DataFrame) -> DataFrame:
+    """``line, hashes``: the words of the ``named`` lines, read from the first text with each."""
+    places = lines.join(named, "line").groupBy("own.id", "own.text_print").agg(F.collect_list(F.struct("line", "own.place")).alias("wanted"))
+    found = rows.join(stored(places, "wanted-lines"), ["id", "text_print"])
+    split = found.select(F.split("text", "\n").alias("lines"), F.col("wanted"))
+    texts = split.select(F.inline(F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), F.get("lines", w["place"]).alias("text")))))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for group in slices(batch.column("text").to_pylist()):
+                words, owner = word_hashes(group)
+                packed = (words >> np.uint64(32)).astype(np.uint32)
+                ends = np.searchsorted(owner, np.arange(len(group) + 1))
+                hashes = pa.array([packed[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("line").slice(done, len(group)), hashes], names=["line", "hashes"])
+                done += len(group)
+
+    # Rows equal in id and text give their lines more than once.
+    return stored(texts.mapInArrow(read, "line long, hashes binary").dropDuplicates(["line"]), "line-words")
+
+
+def _linked(rows: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs of lines that are similar enough, word by word."""
     pairs = stored(pairs.distinct(), "line-pairs")
     named = pairs.select(F.explode(F.array("left", "right")).alias("line")).distinct()
-    words = stored(lines.select("line", "hashes").join(named, "line"), "line-words")
+    words = _words(rows, lines, named)
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -375,27 +399,23 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, id_col:
                 ends = np.append(np.searchsorted(run_owner, at), len(runs)).astype(np.int32)
                 sizes = np.bincount(word_owner, minlength=len(texts))[at].astype(np.int32)
                 flips = (2 * (1 - similarity) * sizes + 1e-6).astype(np.int32)
-                short = (words[fresh[word_owner]] >> np.uint64(32)).astype(np.uint32)
-                offsets = np.append(0, np.cumsum(np.where(fresh[at], 4 * sizes, 0))).astype(np.int32)
-                hashes = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(short)])
                 odd = [c.view(np.int64) for c in odd_words(words, word_owner)]
                 owner = np.repeat(np.arange(len(group)), counts)[at]
                 place = at - (np.cumsum(counts) - counts)[owner]
                 columns = (ids[done + owner], prints[done + owner], place.astype(np.int32), line.view(np.int64), simhash.view(np.int64), sizes, flips, *odd)
                 listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), listed, hashes], names=["id", "text_print", "place", "line", "simhash", "words", "flips", *ODD, "runs", "hashes"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), listed], names=["id", "text_print", "place", "line", "simhash", "words", "flips", *ODD, "runs"])
                 done += len(group)
 
     occurrences = stored(rows.where("id is not null and text is not null").mapInArrow(read, LINE_DDL), "lines")
     first = F.min(F.struct("id", "place", "text_print", "words", "flips", *ODD)).alias("first")
-    # Of copies read together only one has the hashes; for the others they are empty.
-    lines = occurrences.groupBy("line", "simhash").agg(first, F.count(F.lit(1)).alias("copies"), F.max("hashes").alias("hashes"))
+    lines = occurrences.groupBy("line", "simhash").agg(first, F.count(F.lit(1)).alias("copies"))
     own = F.struct("first.id", "first.place", "first.text_print").alias("own")
-    lines = stored(lines.select("line", "simhash", own, "copies", "hashes", *[f"first.{c}" for c in ("words", "flips", *ODD)]), "distinct-lines")
+    lines = stored(lines.select("line", "simhash", own, "copies", *[f"first.{c}" for c in ("words", "flips", *ODD)]), "distinct-lines")
     shared = stored(_shared_runs(occurrences), "shared-runs")
     firsts = shared.where("line != first").select(F.col("first").alias("left"), F.col("line").alias("right")).distinct()
-    links = stored(_linked(lines, _pairs(lines).unionByName(_likely(firsts, lines, similarity)), similarity), "first-links")
-    more = _linked_groups(shared, lines, connected_components(links), similarity)
+    links = stored(_linked(rows, lines, _pairs(lines).unionByName(_likely(firsts, lines, similarity)), similarity), "first-links")
+    more = _linked_groups(rows, shared, lines, connected_components(links), similarity)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "line")
     groups = stored(groups, "line-groups")
     grouped = lines.join(groups, "line")

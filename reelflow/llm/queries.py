@@ -82,11 +82,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     shaped = F.filter("found", lambda f: f["kind"] != "entropy")
     return found.select(
         "doc_id",
-        *[
-            secret_scan.count_kind(F.col("found"), kind).alias(f"n_{kind}") for kind in secret_scan.KINDS
-        ],
+        *[secret_scan.count_kind(F.col("found"), kind).alias(f"n_{kind}") for kind in secret_scan.KINDS if kind != "entropy"],
         F.sha2(secret_scan.span_list(shaped), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("found")).alias("spans"),
+        secret_scan.count_kind(F.col("found"), "entropy").alias("n_entropy"),
     )
 
 

@@ -48,3 +48,6 @@ CLEAN_WAREHOUSE = warehouse_schema(CLEAN_CATALOG)
 # micro-batch that wrote them.
 LOAD = T.StructField("load", T.StringType())
 STORED_WAREHOUSE = T.StructType([*WAREHOUSE, LOAD])
+
+# The copy for outside readers: a pseudonym in place of the user.
+SHARED_WAREHOUSE = T.StructType([T.StructField("viewer", T.StringType()), *WAREHOUSE.fields[1:]])

@@ -6,6 +6,8 @@
 * :mod:`reelflow.operators.viewing` - the catalog join and genre, year and country
   reports;
 * :mod:`reelflow.operators.binge` - pauses between plays and binge reports;
+* :mod:`reelflow.operators.recommend`, :mod:`reelflow.operators.churn` - titles to
+  suggest to viewers, and who is likely to leave;
 * :mod:`reelflow.operators.sequence` - the per-user play order, split for users
   with very many plays.
 """

@@ -1,11 +1,14 @@
 """Audience reports against brute force, with a shared account that holds half the plays.
 All plays and errors are made up for the tests."""
 
+import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
 
-from reelflow.operators import concurrency, returning
+import pytest
+
+from reelflow.operators import churn, concurrency, recommend, returning
 
 SHARED = 1
 
@@ -72,7 +75,66 @@ def test_next_play_after_each_error(spark):
     assert any(r.next_play is None for r in got)
 
 
+@pytest.mark.parametrize(("block", "part"), [(512, 1 << 22), (4, 50)])
+def test_titles_for_each_viewer(spark, monkeypatch, block, part):
+    monkeypatch.setattr(recommend, "BLOCK_TITLES", block)
+    monkeypatch.setattr(recommend, "PART_VIEWINGS", part)
+    rng = random.Random(7)
+    # One shared account has seen nearly everything.
+    viewings = [(SHARED, m) for m in range(1, 30)] + [(rng.randrange(2, 25), int(30 * rng.random() ** 2)) for _ in range(200)]
+    plays = spark.createDataFrame(viewings + [(30, 99), (None, 3)], "user_id long, movie_id long")
+    catalog = spark.createDataFrame([(m,) for m in [*range(28), 3, None]], "id long")
+    seen = {}
+    for user, title in viewings:
+        if title < 28:
+            seen.setdefault(user, set()).add(title)
+    audience = {m: {u for u in seen if m in seen[u]} for m in range(28)}
+    expected = []
+    for user, own in seen.items():
+        scores = {}
+        for m in set(range(28)) - own:
+            if audience[m]:
+                scores[m] = round(sum(len(audience[a] & audience[m]) / math.sqrt(len(audience[a]) * len(audience[m])) for a in own), 6)
+        best = sorted((-s, m) for m, s in scores.items() if s > 0)[:5]
+        expected += [(user, rank, m, -s) for rank, (s, m) in enumerate(best, 1)]
+    got = [tuple(r) for r in recommend.recommend_titles(plays, catalog, 5).collect()]
+    assert sorted(r[:3] for r in got) == sorted(r[:3] for r in expected)
+    assert [r[3] for r in sorted(got)] == pytest.approx([r[3] for r in sorted(expected)], abs=2e-6)
+
+
+def _habits(spark, weeks):
+    """Made-up viewers: those with an odd number leave for good at some Wednesday."""
+    rng, rows = random.Random(8), []
+    for user in range(300):
+        last = 7 * rng.randrange(1, weeks + 1) + 2 if user % 2 else 7 * weeks + 7
+        rows += [(user, 1, 30, 1440 * day + rng.randrange(1440)) for day in range(last) if rng.random() < 0.7]
+    return _frame(spark, rows)
+
+
+def test_risk_that_viewers_stay_away(spark):
+    plays, cutoff = _habits(spark, 6), _text(6 * 7 * 1440)
+    risks = {r.user_id: r.risk for r in churn.viewer_churn(plays, cutoff).collect()}
+    before, after = (
+        {r.user_id for r in plays.where(f"length(timestamp) = 19 and timestamp {test}").select("user_id").distinct().collect()}
+        for test in (f"< '{cutoff}' and timestamp >= '{_text(5 * 7 * 1440)}'", f">= '{cutoff}'")
+    )
+    assert set(risks) == before
+    away = [u for u in risks if u not in after]
+    pairs = [(risks[a], risks[b]) for a in away for b in risks if b in after]
+    assert sum(a > b for a, b in pairs) >= 0.8 * len(pairs) > 0
+    assert abs(sum(risks.values()) / len(risks) - len(away) / len(risks)) < 0.15
+    known = churn.viewer_churn(plays.where(f"timestamp < '{cutoff}'"), cutoff).collect()
+    assert {r.user_id: r.risk for r in known} == pytest.approx(risks, abs=1e-6)
+
+
+def test_risk_without_earlier_weeks(spark):
+    plays = _frame(spark, [(1, 1, 5, 0), (2, 1, 5, 9 * 1440)])
+    assert [tuple(r) for r in churn.viewer_churn(plays, _text(1440)).where("user_id < 3").collect()] == [(1, 0.5)]
+
+
 def test_reports_without_plays(spark):
     none = _frame(spark, []).limit(0)
+    catalog = spark.createDataFrame([(1,)], "id long")
+    assert churn.viewer_churn(none).count() == recommend.recommend_titles(none, catalog).count() == 0
     assert concurrency.daily_peak_plays(none).count() == concurrency.shared_accounts(none).count() == 0
     assert returning.viewer_retention(none).count() == 0

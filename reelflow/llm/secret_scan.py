@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -79,12 +81,14 @@ def window_bits(text: str, window: int = WINDOW) -> Iterator[tuple[int, float]]:
             yield k - window + 1, bits - total / window
 
 
-def random_spans(text: str) -> list[tuple[int, int, float]]:
-    """Joined windows of ``text`` whose entropy is that of random digits of their class."""
-    # How many lower-case letters, upper-case letters, digits, letters beyond f, and switches
-    # between a letter and a digit lie before each place.
+def window_classes(text: str) -> Iterator[tuple[int, ...]]:
+    """For each window how many lower-case letters, upper-case letters, digits, characters
+    beyond hex digits, and switches between a letter and a digit it has.
+
+    The last counts the step into the window.  Only the counts of one window are held.
+    """
     low = up = digit = other = switch = 0
-    before = [(0, 0, 0, 0, 0)]
+    before = deque([(0, 0, 0, 0, 0)], WINDOW + 1)
     last = ""
     for char in text:
         low += char.islower()
@@ -92,12 +96,18 @@ def random_spans(text: str) -> list[tuple[int, int, float]]:
         digit += char.isdigit()
         other += char not in "0123456789abcdefABCDEF"
         switch += last.isalpha() and char.isdigit() or last.isdigit() and char.isalpha()
-        before.append((low, up, digit, other, switch))
+        now = (low, up, digit, other, switch)
+        before.append(now)
         last = char
+        if len(before) > WINDOW:
+            yield tuple(b - a for a, b in zip(before[0], now))
+
+
+def random_spans(text: str) -> list[tuple[int, int, float]]:
+    """Joined windows of ``text`` whose entropy is that of random digits of their class."""
     spans: list[tuple[int, int, float]] = []
-    for start, bits in window_bits(text):
+    for (start, bits), (lows, ups, digits, others, switches) in zip(window_bits(text), window_classes(text)):
         end = start + WINDOW
-        lows, ups, digits, others, switches = (b - a for a, b in zip(before[start], before[end]))
         if not others:
             random = digits and lows + ups and bits >= HEX_BITS
         elif lows and ups:
@@ -125,13 +135,16 @@ def findings(text: str | None) -> list[tuple[str, int, int, float]]:
     found = [("assign", *m.span(), peak_bits(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     found += [("access", *m.span(), peak_bits(m[0])) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     found += [("hex", *m.span(), peak_bits(m[0])) for m in HEX_RUN.finditer(text)]
-    known = [(start, end) for _, start, end, _ in found]
+    # Ends of known findings in order of their starts, each with those before it.
+    known = sorted((start, end) for _, start, end, _ in found)
+    starts, ends = [start for start, _ in known], list(accumulate((end for _, end in known), max))
     for m in CANDIDATE.finditer(text):
         if any(a.fullmatch(m[0]) for a in ALLOWED):
             continue
         for start, end, bits in random_spans(m[0]):
             start, end = start + m.start(), end + m.start()
-            if not any(a < end and start < b for a, b in known):
+            earlier = bisect_left(starts, end)
+            if not earlier or ends[earlier - 1] <= start:
                 found.append(("entropy", start, end, bits))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 

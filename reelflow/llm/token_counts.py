@@ -12,6 +12,8 @@ Behind such a pair the state no longer depends on what came before.  A long text
 cut into chunks; a chunk's map from entry state to exit state is therefore its short
 ``head`` up to the first such pair, then a constant count and exit state.  These maps
 compose associatively, and an inclusive prefix scan over them gives the text's count.
+A text without such a pair (one letter, spaces or dashes for millions of characters) keeps
+its chunks as heads; they are read on from the state before them.
 
 Null texts count as empty, and the empty text has no tokens.
 """
@@ -32,6 +34,9 @@ MAX_STATES = 400_000
 # The last token of an empty prefix, and of one that ends in bytes without a piece.
 START = -1
 
+# Key of the state before any text: no piece is open.
+FRESH = ((), START)
+
 
 class State(dict):
     """A state: its transitions ``character -> (tokens added, next state)``.
@@ -55,12 +60,12 @@ class State(dict):
 
 @dataclass(frozen=True)
 class ChunkMap:
-    """What a chunk does to any entry state: read ``head``; then, if ``exit`` is set,
-    add ``tokens`` and continue in ``exit``."""
+    """What a chunk does to any entry state: read the texts of ``head``; then, if ``exit``
+    is set, add ``tokens`` and continue in the state with that key."""
 
-    head: str
+    head: tuple[str, ...]
     tokens: int = 0
-    exit: State | None = None
+    exit: tuple | None = None
 
 
 class TokenCounter:
@@ -110,7 +115,6 @@ class TokenCounter:
 
     def _reset(self) -> None:
         self.states: dict[tuple, State] = {}
-        self.start = self._state((), START)
 
     def _state(self, open_pieces: tuple, last: int) -> State:
         key = (open_pieces, last)
@@ -158,51 +162,52 @@ class TokenCounter:
             return len(char.encode("utf-8", "replace")), self._state((), START)
         return added, self._state(tuple((n, b, c - added) for n, b, c in grown), token)
 
-    def run(self, state: State, text: str) -> tuple[int, State]:
+    def run(self, entry: tuple, texts: tuple[str, ...]) -> tuple[int, tuple]:
+        """Tokens added by reading ``texts`` from a state, and where that ends."""
         total = 0
-        for char in text:
-            added, state = state[char]
-            total += added
-        return total, state
+        for text in texts:
+            if len(self.states) > MAX_STATES:
+                self._reset()
+            state = self._state(*entry)
+            for char in text:
+                added, state = state[char]
+                total += added
+            entry = state.open, state.last
+        return total, entry
 
     def chunk_map(self, text: str) -> ChunkMap:
         for k in range(1, len(text)):
             if text[k - 1 : k + 1] not in self.neighbours:
-                return ChunkMap(text[:k], *self.run(self.start, text[k:]))
-        return ChunkMap(text)
+                return ChunkMap((text[:k],), *self.run(FRESH, (text[k:],)))
+        return ChunkMap((text,))
 
     def compose(self, first: ChunkMap, second: ChunkMap) -> ChunkMap:
         """The map of both chunks read one after the other."""
         if first.exit is None:
-            joined = self.chunk_map(first.head + second.head)
-            if second.exit is None or joined.exit is None:
-                return joined if second.exit is None else ChunkMap(joined.head, second.tokens, second.exit)
-            return ChunkMap(joined.head, joined.tokens + second.tokens, second.exit)
-        head, state = self.run(first.exit, second.head)
-        if second.exit is None:
-            return ChunkMap(first.head, first.tokens + head, state)
-        return ChunkMap(first.head, first.tokens + head + second.tokens, second.exit)
+            return ChunkMap(first.head + second.head, second.tokens, second.exit)
+        added, state = self.run(first.exit, second.head)
+        return ChunkMap(first.head, first.tokens + added + second.tokens, state if second.exit is None else second.exit)
 
     def scan(self, maps: list[ChunkMap]) -> list[ChunkMap]:
-        """Inclusive prefix scan: doubling steps, each of independent compositions."""
-        reach = 1
-        while reach < len(maps):
-            maps = maps[:reach] + [self.compose(maps[k - reach], maps[k]) for k in range(reach, len(maps))]
-            reach *= 2
-        return maps
+        """Inclusive prefix scan: neighbours are joined, the half as many maps are scanned,
+        and the places between are filled in."""
+        if len(maps) < 2:
+            return maps
+        joined = self.scan([self.compose(a, b) for a, b in zip(maps[::2], maps[1::2])])
+        between = [self.compose(a, b) for a, b in zip(joined, maps[2::2])]
+        found = [maps[0]]
+        for k in range(1, len(maps)):
+            found.append(joined[k // 2] if k % 2 else between[k // 2 - 1])
+        return found
 
     def count(self, text: str | None, chunk_chars: int = CHUNK_CHARS) -> int:
         if not text:
             return 0
-        if len(self.states) > MAX_STATES:
-            self._reset()
         text = SPACE + text.replace(" ", SPACE)
-        if len(text) <= chunk_chars:
-            return self.run(self.start, text)[0]
         chunks = [text[k : k + chunk_chars] for k in range(0, len(text), chunk_chars)]
-        whole = self.scan([self.chunk_map(c) for c in chunks])[-1]
-        head, _ = self.run(self.start, whole.head)
-        return head + whole.tokens
+        # The state before the first chunk is known.
+        first = ChunkMap((), *self.run(FRESH, (chunks[0],)))
+        return self.scan([first, *map(self.chunk_map, chunks[1:])])[-1].tokens
 
 
 @lru_cache(maxsize=2)

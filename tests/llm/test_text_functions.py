@@ -35,6 +35,22 @@ def test_token_counts_equal_the_library():
         assert counter.count(text, chunk_chars=3) == expected
 
 
+@pytest.mark.parametrize("text", ["a" * 10**6, " " * 10**6, "-" * 10**6 + " end " + "ab" * 10**5])
+def test_long_texts_without_a_break_are_counted(text):
+    model = tokenizer_file("piece_bpe_32k.model")
+    expected = len(sentencepiece.SentencePieceProcessor(model_proto=model).encode(text))
+    counter = token_counts.TokenCounter(model)
+    assert counter.count(text) == expected == counter.count(text, chunk_chars=1000)
+
+
+def test_states_are_bounded_inside_a_text(monkeypatch):
+    monkeypatch.setattr(token_counts, "MAX_STATES", 50)
+    model = tokenizer_file("piece_bpe_32k.model")
+    text = " ".join(_random_texts(300))
+    expected = len(sentencepiece.SentencePieceProcessor(model_proto=model).encode(text))
+    assert token_counts.TokenCounter(model).count(text, chunk_chars=20) == expected
+
+
 def test_byte_bpe_equals_the_library_and_decodes():
     content = tokenizer_file("byte_bpe_50k.tiktoken")
     encoder, decoder = bpe_codec.Encoder(content), bpe_codec.Decoder(content)
@@ -121,3 +137,12 @@ def test_shingles_equal_sets_of_words():
     assert sets[0] == sets[1] and sets[2] == sets[5] == set()
     assert [len(s) for s in sets] == [2, 2, 0, 1, 4, 0]
     assert len(sets[0] & sets[4]) == 2
+
+
+def test_a_long_embedded_file_is_scanned():
+    """One string of a million random characters, as of a file in base64."""
+    rng = random.Random(14)
+    text = "x " + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=10**6))
+    found = secret_scan.findings(text)
+    assert all(kind in ("entropy", "assign", "hex", "access") for kind, *_ in found)
+    assert sum(end - start for kind, start, end, _ in found if kind == "entropy") >= 0.99 * 10**6

@@ -110,28 +110,37 @@ def best_of_large(asked: np.ndarray, values: np.ndarray, asked_ids: np.ndarray,
     return pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in range(3)], schema=FOUND)
 
 
-def best_of_block(queries: pa.StructArray, rows: pa.StructArray, k: int, scale: int) -> pa.RecordBatch:
-    """The ``k`` best rows of a block for each query other than the row itself, and ties
-    of the last by smaller id."""
-    asked = matrix(queries.field("vector"))
-    values = matrix(rows.field("vector"), asked.shape[1])
-    asked = np.pad(asked, ((0, 0), (0, values.shape[1] - asked.shape[1])))
-    asked, values = (np.floor(scale * m) for m in (asked, values))
-    asked_ids, row_ids = queries.field("id").to_numpy(), rows.field("id").to_numpy()
-    largest = [max(float(np.abs(m).max(initial=0)), 1.0) for m in (asked, values)]
-    if largest[0] * largest[1] * max(values.shape[1], 1) > LARGEST_SCORE:
-        return best_of_large(asked, values, asked_ids, row_ids, k)
-    asked, values = asked.astype(np.int64), values.astype(np.int64)
-    index = ImpactIndex(values)
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    # A query's own rows are found too and then left out.
-    own = int(np.unique(row_ids[np.isin(row_ids, asked_ids)], return_counts=True)[1].max(initial=0))
-    for query_id, query, possible in zip(asked_ids, asked, index.search(asked, k + own)):
-        possible = possible[row_ids[possible] != query_id]
-        scores = values[possible] @ query
-        best = np.lexsort((row_ids[possible], -scores))[:k]
-        found.append((np.full(len(best), query_id), row_ids[possible][best], scores[best]))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=FOUND)
+class RowBlock:
+    """A block of rows, indexed once for all queries."""
+
+    def __init__(self, rows: pa.StructArray, scale: int):
+        self.ids = rows.field("id").to_numpy()
+        self.scale = scale
+        self.scaled = np.floor(scale * matrix(rows.field("vector")))
+        self.largest = max(float(np.abs(self.scaled).max(initial=0)), 1.0)
+        self.index: ImpactIndex | None = None
+
+    def best(self, queries: pa.StructArray, k: int) -> pa.RecordBatch:
+        """The ``k`` best rows for each query other than the row itself, and ties of the
+        last by smaller id."""
+        width = self.scaled.shape[1]
+        # What only one of two vectors has is multiplied by zero.
+        asked = np.floor(self.scale * matrix(queries.field("vector"), width)[:, :width])
+        asked_ids = queries.field("id").to_numpy()
+        if max(float(np.abs(asked).max(initial=0)), 1.0) * self.largest * max(width, 1) > LARGEST_SCORE:
+            return best_of_large(asked, self.scaled, asked_ids, self.ids, k)
+        if self.index is None:
+            self.index = ImpactIndex(self.scaled.astype(np.int64))
+        asked, values = asked.astype(np.int64), self.index.values
+        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        # A query's own rows are found too and then left out.
+        own = int(np.unique(self.ids[np.isin(self.ids, asked_ids)], return_counts=True)[1].max(initial=0))
+        for query_id, query, possible in zip(asked_ids, asked, self.index.search(asked, k + own)):
+            possible = possible[self.ids[possible] != query_id]
+            scores = values[possible] @ query
+            best = np.lexsort((self.ids[possible], -scores))[:k]
+            found.append((np.full(len(best), query_id), self.ids[possible][best], scores[best]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=FOUND)
 
 
 def top_k(
@@ -159,18 +168,24 @@ def top_k(
     query_blocks = -(-asked.count() // QUERY_BLOCK) or 1
     placed = rows.withColumn("row_block", block_number(F.col("id"), row_blocks, "row"))
     posed = asked.withColumn("query_block", block_number(F.col("id"), query_blocks, "query"))
-    # Every block of queries goes to every block of rows.
-    sent = pack(posed, ["query_block"], ["id", "vector"], "queries").withColumn(
+    # Every block of queries goes to every block of rows, which comes before them.
+    sent = pack(posed, ["query_block"], ["id", "vector"], "vectors").withColumn(
         "row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1)))
     )
-    pairs = pack(placed, ["row_block"], ["id", "vector"], "rows").join(sent, "row_block").select("queries", "rows")
+    indexed = pack(placed, ["row_block"], ["id", "vector"], "vectors").withColumn("query_block", F.lit(-1))
+    both = indexed.unionByName(sent).repartition(row_blocks, "row_block").sortWithinPartitions("row_block", "query_block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, block = None, None
         for batch in batches:
-            for row in range(batch.num_rows):
-                yield best_of_block(members(batch, "queries", row), members(batch, "rows", row), k, scale)
-
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+            places = zip(batch.column("row_block").to_pylist(), batch.column("query_block").to_pylist())
+            for row, (row_block, query_block) in enumerate(places):
+                if query_block < 0:
+                    number, block = row_block, RowBlock(members(batch, "vectors", row), scale)
+                elif row_block == number:  # else no row fell into this block
+                    yield block.best(members(batch, "vectors", row), k)
+
+    found = both.mapInArrow(search, "query_id long, vec_id long, score long")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

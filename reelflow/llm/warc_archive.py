@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +37,11 @@ ARCHIVE_BYTES = 1 << 30
 # Records no further apart than the gap are fetched together, up to the size of a read.
 READ_GAP, READ_BYTES = 64 << 10, 8 << 20
 
-# Bytes of records that one task reads.
-TASK_BYTES = 16 << 20
+# Bytes of records that one task reads, one read after the other.
+TASK_BYTES = 256 << 20
+
+# Names that Spark's readers use for stores which pyarrow knows by another.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 INDEX = pa.schema(
     [
@@ -153,6 +157,12 @@ def with_record_types(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> D
     )
 
 
+def archive_uri(folder: str) -> str:
+    """A path or URI as pyarrow wants it, from one that Spark's writers take."""
+    scheme, colon, rest = folder.partition("://")
+    return SCHEMES.get(scheme, scheme) + colon + rest
+
+
 def write_archives(
     pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES
 ) -> DataFrame:
@@ -160,9 +170,7 @@ def write_archives(
     that all executors reach, and return the index of their records."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = fs.FileSystem.from_uri(archive_uri(folder))
         archive, name, offset = None, "", 0
         for batch in batches:
             notes = []
@@ -206,9 +214,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` (or any selection of it) lists, read from ``folder``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = fs.FileSystem.from_uri(archive_uri(folder))
         name, archive = None, None
         for batch in batches:
             places = zip(*(column.to_pylist() for column in batch.columns))

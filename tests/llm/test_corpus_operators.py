@@ -55,7 +55,10 @@ def test_near_vectors_equal_brute_force(spark):
     assert vector_dedup.near_vectors(df.limit(0)).count() == 0
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize(("row_block", "query_block"), [(8192, 256), (6, 4), (1, 100)])
+def test_top_k_equals_brute_force(spark, monkeypatch, row_block, query_block):
+    monkeypatch.setattr(topk_search, "ROW_BLOCK", row_block)
+    monkeypatch.setattr(topk_search, "QUERY_BLOCK", query_block)
     rows, df = _vectors(spark)
     values = {i: np.floor(1024 * np.array(v, float)).astype(int) for i, v, _ in [*rows[:38], rows[39], rows[42]]}
     expected = set()
@@ -77,6 +80,13 @@ def test_top_k_takes_large_components(spark):
     assert [(r.vec_id, r.score) for r in got] == [(2, 2**60), (3, 2**38)]
 
 
+def test_top_k_of_unequal_lengths(spark):
+    df = spark.createDataFrame([(1, [1.0]), (2, [1.0, 2.0]), (3, []), (4, [3.0, 1.0, 5.0])], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score >> 20) for r in topk_search.top_k(df, df).collect()}
+    assert got[1, 1] == (4, 3) and got[1, 2] == (2, 1) and got[1, 3] == (3, 0)
+    assert got[2, 1] == (4, 5) and got[4, 1] == (2, 5) and len(got) == 12
+
+
 def test_near_texts_equal_brute_force(spark):
     rng = random.Random(6)
     texts = {}
@@ -234,3 +244,8 @@ def test_pipeline_stages_keep_the_columns(spark):
         if name == "near_duplicates":
             assert {r.doc_id for r in docs.collect()} == set(range(30))
     assert docs.where("not decodes").count() == 0 and docs.count() > 0
+
+
+@pytest.mark.parametrize(("given", "wanted"), [("s3a://bucket/a", "s3://bucket/a"), ("/data/a", "/data/a"), ("hdfs://host/a", "hdfs://host/a")])
+def test_archives_lie_where_spark_writes(given, wanted):
+    assert warc_archive.archive_uri(given) == wanted

@@ -43,6 +43,13 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def own_columns(sorted_lines: DataFrame) -> DataFrame:
+    """The same lines, with null in all columns that their kind does not have."""
+    columns = [c for c in sorted_lines.columns if c != "kind"]
+    kinds = {c: [kind for kind, own in KIND_COLUMNS.items() if c in own] for c in columns}
+    return sorted_lines.select("kind", *[F.when(F.col("kind").isin(kinds[c]), F.col(c)).alias(c) for c in columns])
+
+
 def lines_of_kind(sorted_lines: DataFrame, kind: str) -> DataFrame:
     """The lines of one kind with the columns of that kind."""
     return sorted_lines.where(F.col("kind") == kind).select(*KIND_COLUMNS[kind])

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.config import fresh_output_dir
 from reelflow.operators import catalog as catalog_ops
-from reelflow.operators.ingest import KIND_COLUMNS, lines_of_kind, sort_lines
+from reelflow.operators.ingest import KIND_COLUMNS, lines_of_kind, own_columns, sort_lines
 from reelflow.plans.catalog import STANDARD_TITLES_SQL
 from reelflow.plans.inputs import catalog_lines, log_lines
 from reelflow.plans.plays import PLAYS_CTE
@@ -18,12 +17,20 @@ from reelflow.sources.catalog_csv import malformed_catalog_lines, read_catalog_c
 from reelflow.sources.table_sets import open_table, replace_tables
 
 
+def stored_kinds(lines: DataFrame) -> DataFrame:
+    """The sorted lines, written out once.  As Parquet, each table later reads its own columns
+    only, in tasks of a bounded size however large the parts of the log were."""
+    spark, folder = lines.sparkSession, fresh_output_dir(lines.sparkSession, "log-kinds")
+    kinds = own_columns(sort_lines(lines))
+    kinds.write.parquet(folder)
+    return spark.read.schema(kinds.schema).parquet(folder)
+
+
 def ingest_log(lines: DataFrame, path: str) -> None:
     """Store the log as five tables, one for each kind of line, replacing those of earlier
     runs as a whole.  Lines are read and parsed once."""
-    kinds = sort_lines(lines).persist(StorageLevel.DISK_ONLY)
+    kinds = stored_kinds(lines)
     replace_tables(lines.sparkSession, path, {kind: lines_of_kind(kinds, kind) for kind in KIND_COLUMNS})
-    kinds.unpersist()
 
 
 def log_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -53,7 +53,9 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Per document its packed token ids, their number, and whether they decode to it."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    decoded = bpe_codec.decode(bpe_codec.encode(docs.select("doc_id", "source", "text", digest.alias("digest")), ranks), ranks)
+    # Stored in between, so that no task needs a process for encoding and one for decoding at once.
+    encoded = stored(bpe_codec.encode(docs.select("doc_id", "source", "text", digest.alias("digest")), ranks), "token-ids")
+    decoded = bpe_codec.decode(encoded, ranks)
     same = F.sha2("decoded", 256) == F.col("digest")
     return decoded.select("doc_id", "source", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", same.alias("decodes"))
 

@@ -59,6 +59,24 @@ def test_a_play_too_long_for_64_bits_never_ends(spark):
     assert [r.peak_plays for r in concurrency.daily_peak_plays(df).orderBy("day").collect()] == [1, 2]
 
 
+def test_peaks_keep_the_text_of_their_time(spark):
+    # The first and last readable times, and one that the session's zone skips.
+    times = ["0001-01-01 00:00:00", "1969-12-31 23:59:59", "2026-03-29 02:30:00", "9999-12-31 23:59:59"]
+    df = spark.createDataFrame([(1, 1, 1, t) for t in times], "user_id long, movie_id long, duration_watched long, timestamp string")
+    got = concurrency.daily_peak_plays(df).selectExpr("string(day)", "peak_plays", "peak_time").collect()
+    assert sorted(map(tuple, got)) == [(t[:10], 1, t) for t in times]
+
+
+@pytest.mark.parametrize("by", [[]])
+def test_plays_are_summed_once_for_the_sweep(spark, by):
+    running = concurrency.running_plays(_frame(spark, _plays()), by)
+    running.collect()
+    plan = running._jdf.queryExecution().executedPlan().toString()
+    final = plan[: plan.index("== Initial Plan ==")]
+    # Text would be summed by sorting all rows, and another shuffle would sum the plays again.
+    assert "SortAggregate" not in final and final.count("Generate inline(array(struct(second") == 1
+
+
 def test_next_play_after_each_error(spark):
     rng = random.Random(6)
     errors = [(rng.choice([SHARED, SHARED, 2, 3, 8]), rng.randrange(4200), rng.randrange(3)) for _ in range(200)]

@@ -67,7 +67,7 @@ def test_peaks_keep_the_text_of_their_time(spark):
     assert sorted(map(tuple, got)) == [(t[:10], 1, t) for t in times]
 
 
-@pytest.mark.parametrize("by", [[]])
+@pytest.mark.parametrize("by", [[], ["user_id"]])
 def test_plays_are_summed_once_for_the_sweep(spark, by):
     running = concurrency.running_plays(_frame(spark, _plays()), by)
     running.collect()

@@ -150,6 +150,20 @@ def test_rows_of_few_words_meet_all_others(spark, monkeypatch, block):
     assert removed == {k for k in groups if groups[k] != k} and len(removed) >= 30
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_alike_lines_give_no_more_links_than_connect_them(monkeypatch, few):
+    monkeypatch.setattr(line_dedup, "FEW_TEXTS", few)
+    rng = random.Random(14)
+    # Made-up lines around a common passage: some are copies with changes, others only quote it.
+    passage = [f"p{k}" for k in range(30)]
+    texts = [[*passage, *rng.choices("abcdefgh", k=rng.randrange(30))] for _ in range(60)] + [[]]
+    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if line_dedup.edit_similarity(texts[a], texts[b]) >= 0.8]
+    groups = _groups(range(len(texts)), pairs)
+    links = list(line_dedup.connecting_links([" ".join(t) for t in texts], list(range(len(texts))), 0.8))
+    assert _groups(range(len(texts)), links) == groups
+    assert len(links) == len(texts) - len(set(groups.values())) < len(pairs)
+
+
 @pytest.mark.parametrize("large_group", [4, 1 << 12])
 def test_close_hashes_equal_brute_force(monkeypatch, large_group):
     monkeypatch.setattr(line_dedup, "LARGE_GROUP", large_group)
